@@ -20,8 +20,8 @@ def col_(c: str | Column) -> Column:
 
 
 def code_key(c: str | Column) -> Column:
-    """Text code compared ignoring case and trailing spaces (``' ahv '`` ~ ``'AHV'``
-    only after leading spaces too are absent; leading spaces are significant)."""
+    """Text code compared ignoring case and trailing spaces: ``'ahv '`` equals
+    ``'AHV'``; leading spaces stay significant."""
     return F.upper(F.rtrim(col_(c)))
 
 

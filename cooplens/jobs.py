@@ -9,11 +9,25 @@ snapshot (the business date of the last weekly load).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cooplens.functions.rules import LENDING_SINCE
 from cooplens.operators.relational import as_date, latest_snapshot
 from cooplens.plans import fresh_money as fm
+from cooplens.plans import ingest as ing
+from cooplens.plans import ledger as led
+from cooplens.plans import lending as lend
+from cooplens.plans import members as mem
+from cooplens.plans import outflows as out
+from cooplens.plans import quality as qa
+from cooplens.plans import restatement as rst
+from cooplens.plans import runoff as ro
+from cooplens.schemas import source_schema
+from cooplens.session import ensure_checkpoint_dir, scratch_path
+from cooplens.sources.sinks import VersionedTable, append_once, max_value
 from cooplens.sources.tables import read_table
 
 
@@ -79,8 +93,6 @@ def fresh_money_by_branch(spark, tables_dir, as_of=None, excluded_users=fm.DEFAU
 def member_statement(spark, tables_dir, person=None, start=None, end=None):
     """Defaults: the first person code of the latest snapshot, from the first
     day of that snapshot's year to the snapshot date."""
-    from pyspark.sql import functions as F
-
     accounts = read_table(spark, tables_dir, "accounts")
     end = report_date(spark, tables_dir, end)
     start = as_date(start) if start else end.replace(month=1, day=1)
@@ -88,3 +100,298 @@ def member_statement(spark, tables_dir, person=None, start=None, end=None):
         person = (accounts.where(F.col("dw_fechacarga") == F.lit(end))
                   .agg(F.min("codigopersona")).first()[0])
     return fm.member_statement(*_fresh_inputs(spark, tables_dir), person, start, end)
+
+
+# --- risk outflows ---------------------------------------------------------
+
+def risk_outflows(spark, tables_dir, snap=None):
+    snap = report_date(spark, tables_dir, snap)
+    t = {n: read_table(spark, tables_dir, n) for n in ("movements", "accounts", "persons", "transfers")}
+    return out.risk_outflows(t["movements"], t["accounts"], t["persons"], t["transfers"], snap)
+
+
+def first_outflow_branch(spark, tables_dir, day=None):
+    """Default day: the latest snapshot date; the snapshot is the latest one on
+    or before the day."""
+    accounts = read_table(spark, tables_dir, "accounts")
+    day = report_date(spark, tables_dir, day)
+    snap = latest_snapshot(accounts, day)
+    return out.first_outflow_branch(read_table(spark, tables_dir, "movements"), accounts,
+                                    read_table(spark, tables_dir, "persons"), day, snap)
+
+
+def outflow_totals_by_branch(spark, tables_dir, snap=None):
+    snap = report_date(spark, tables_dir, snap)
+    return out.outflow_totals_by_branch(read_table(spark, tables_dir, "movements"),
+                                        read_table(spark, tables_dir, "accounts"),
+                                        read_table(spark, tables_dir, "persons"), snap)
+
+
+# --- lending ---------------------------------------------------------------
+
+def daily_disbursements(spark, tables_dir, as_of=None, since=LENDING_SINCE):
+    as_of = report_date(spark, tables_dir, as_of)
+    return lend.daily_disbursements(read_table(spark, tables_dir, "loans"), as_of, since)
+
+
+def mtd_average_ticket(spark, tables_dir, as_of=None, since=LENDING_SINCE):
+    return lend.mtd_average_ticket(daily_disbursements(spark, tables_dir, as_of, since))
+
+
+def mtd_weighted_rate(spark, tables_dir, as_of=None, since=LENDING_SINCE):
+    return lend.mtd_weighted_rate(daily_disbursements(spark, tables_dir, as_of, since))
+
+
+def new_member_loan_flags(spark, tables_dir, as_of=None, months=lend.NEW_MEMBER_MONTHS):
+    as_of = report_date(spark, tables_dir, as_of)
+    return lend.flag_new_member_loans(read_table(spark, tables_dir, "loans"),
+                                      read_table(spark, tables_dir, "members"), as_of, months)
+
+
+def new_member_share(spark, tables_dir, as_of=None, since=LENDING_SINCE):
+    as_of = report_date(spark, tables_dir, as_of)
+    return lend.new_member_share(new_member_loan_flags(spark, tables_dir, as_of), as_of, since)
+
+
+def management_kpis(spark, tables_dir, as_of=None, since=LENDING_SINCE):
+    as_of = report_date(spark, tables_dir, as_of)
+    return lend.management_kpis(read_table(spark, tables_dir, "loans"),
+                                read_table(spark, tables_dir, "members"), as_of, since)
+
+
+def disbursements_by_product(spark, tables_dir, as_of=None):
+    as_of = report_date(spark, tables_dir, as_of)
+    return lend.disbursements_by_product(read_table(spark, tables_dir, "loans"), as_of)
+
+
+# --- loan run-off ----------------------------------------------------------
+
+def instalment_settlement(spark, tables_dir):
+    return ro.instalment_settlement(read_table(spark, tables_dir, "loan_schedule"),
+                                    read_table(spark, tables_dir, "instalment_payments"))
+
+
+def payment_loan_codes(spark, tables_dir):
+    return ro.payment_loan_codes(read_table(spark, tables_dir, "instalment_payments"),
+                                 read_table(spark, tables_dir, "loan_schedule"))
+
+
+def runoff_summary(spark, tables_dir):
+    return ro.runoff_summary(read_table(spark, tables_dir, "loan_schedule"))
+
+
+def amortisation_matrix(spark, tables_dir, as_of=None, horizon_days=ro.RUNOFF_HORIZON_DAYS):
+    as_of = report_date(spark, tables_dir, as_of)
+    return ro.amortisation_matrix(read_table(spark, tables_dir, "loan_schedule"), as_of,
+                                  horizon_days)
+
+
+def overdue_loans(spark, tables_dir, as_of=None):
+    as_of = report_date(spark, tables_dir, as_of)
+    return ro.overdue_loans(read_table(spark, tables_dir, "loan_schedule"), as_of)
+
+
+def payment_delay_profile(spark, tables_dir):
+    return ro.payment_delay_profile(read_table(spark, tables_dir, "loan_schedule"),
+                                    read_table(spark, tables_dir, "instalment_payments"))
+
+
+def loan_due_months(spark, tables_dir):
+    return ro.loan_due_months(read_table(spark, tables_dir, "loan_schedule"))
+
+
+# --- membership ------------------------------------------------------------
+
+def _members_inputs(spark, tables_dir):
+    return tuple(read_table(spark, tables_dir, t) for t in ("persons", "members", "resignations"))
+
+
+def member_lifecycle(spark, tables_dir, as_of=None, since=LENDING_SINCE):
+    as_of = report_date(spark, tables_dir, as_of)
+    return mem.member_lifecycle(*_members_inputs(spark, tables_dir), as_of, since)
+
+
+def member_lifecycle_basic(spark, tables_dir, as_of=None, since=LENDING_SINCE):
+    as_of = report_date(spark, tables_dir, as_of)
+    return mem.member_lifecycle(*_members_inputs(spark, tables_dir), as_of, since, basic=True)
+
+
+def resignation_status(spark, tables_dir, as_of=None):
+    as_of = report_date(spark, tables_dir, as_of)
+    return mem.resignation_status(*_members_inputs(spark, tables_dir),
+                                  read_table(spark, tables_dir, "codes"), as_of)
+
+
+def monthly_member_flows(spark, tables_dir, as_of=None, since=LENDING_SINCE):
+    as_of = report_date(spark, tables_dir, as_of)
+    return mem.monthly_member_flows(read_table(spark, tables_dir, "members"),
+                                    read_table(spark, tables_dir, "resignations"), as_of, since)
+
+
+def member_status_history(spark, tables_dir):
+    return mem.member_status_history(read_table(spark, tables_dir, "members"))
+
+
+# --- load validation -------------------------------------------------------
+
+TOTALS_TABLES = {"movements": "dw_fechacarga", "accounts": "dw_fechacarga",
+                 "loans": "dw_fechacarga", "transfers": "fechasolicitudtruncada",
+                 "instalment_payments": "fechacancelacion"}
+PROFILE_TABLES = {**TOTALS_TABLES, "loan_schedule": "fecini"}
+
+
+def control_totals(spark, tables_dir, tables=None):
+    tables = tables or TOTALS_TABLES
+    return qa.control_totals({n: (read_table(spark, tables_dir, n), d) for n, d in tables.items()})
+
+
+def control_totals_wide(spark, tables_dir, table="movements"):
+    df = read_table(spark, tables_dir, table)
+    totals = qa.control_totals_of(df, table, TOTALS_TABLES[table])
+    return qa.control_totals_wide(totals, table, qa.wide_measures(df))
+
+
+def profile_table(spark, tables_dir, table="movements", date_col="dw_fechacarga"):
+    return qa.profile_table(read_table(spark, tables_dir, table), date_col)
+
+
+def profile_tables(spark, tables_dir, tables=None):
+    tables = tables or PROFILE_TABLES
+    return qa.profile_tables({n: (read_table(spark, tables_dir, n), d) for n, d in tables.items()})
+
+
+def load_completeness(spark, tables_dir, as_of=None, date_col="dw_fechacarga",
+                      first="2024-01-01"):
+    as_of = report_date(spark, tables_dir, as_of)
+    return qa.load_completeness(read_table(spark, tables_dir, "movements"), date_col, as_of, first)
+
+
+def repeated_rows_audit(spark, tables_dir):
+    names = ("persons", "members", "resignations", "accounts", "movements", "transfers", "loans",
+             "instalment_payments")
+    return qa.repeated_rows_audit({n: read_table(spark, tables_dir, n) for n in names})
+
+
+def orphan_movements(spark, tables_dir):
+    return qa.orphan_movements(read_table(spark, tables_dir, "movements"),
+                               read_table(spark, tables_dir, "accounts"))
+
+
+def late_load_report(spark, tables_dir, max_lag=1):
+    return qa.late_load_report(read_table(spark, tables_dir, "movements"), max_lag)
+
+
+def snapshot_gaps(spark, tables_dir):
+    keys = {"persons": "codigopersona", "accounts": "numerocuenta", "members": "codigopersona",
+            "loans": "codigosolicitud"}
+    return qa.snapshot_gaps({n: (read_table(spark, tables_dir, n), k) for n, k in keys.items()})
+
+
+def account_snapshot_changes(spark, tables_dir):
+    return qa.account_snapshot_changes(read_table(spark, tables_dir, "accounts"))
+
+
+def balance_totals_by_product(spark, tables_dir):
+    return qa.balance_totals_by_product(read_table(spark, tables_dir, "accounts"))
+
+
+def approx_daily_active_accounts(spark, tables_dir):
+    return qa.approx_daily_active_accounts(read_table(spark, tables_dir, "movements"))
+
+
+def approx_amount_quantiles(spark, tables_dir):
+    return qa.approx_amount_quantiles(read_table(spark, tables_dir, "movements"))
+
+
+def top_accounts_by_volume(spark, tables_dir, top=20):
+    return qa.top_accounts_by_volume(read_table(spark, tables_dir, "movements"), top)
+
+
+# --- restatement -----------------------------------------------------------
+
+def default_run_time(spark, tables_dir):
+    """Processing time of a run: 06:00 the morning after the latest snapshot."""
+    day = report_date(spark, tables_dir)
+    return dt.datetime.combine(day + dt.timedelta(days=1), dt.time(6, 0))
+
+
+def restatement_log(spark, tables_dir, now=None, last_id=0):
+    now = now or default_run_time(spark, tables_dir)
+    return rst.restatement_log(read_table(spark, tables_dir, "fresh_deposits"),
+                               read_table(spark, tables_dir, "fresh_deposits_consolidated"),
+                               now, last_id)
+
+
+def apply_restatement(spark, tables_dir, now=None):
+    now = now or default_run_time(spark, tables_dir)
+    return rst.apply_restatement(read_table(spark, tables_dir, "fresh_deposits"),
+                                 read_table(spark, tables_dir, "fresh_deposits_consolidated"), now)
+
+
+def restate_fresh_money(spark, current: VersionedTable, consolidated: DataFrame, log_path: str,
+                        now: dt.datetime) -> dict:
+    """The full restatement run: log the changed deposits, then publish the
+    updated table as a new version.  Both steps read the same old version;
+    a retry with the same ``now`` logs nothing twice."""
+    old = current.read()
+    last_id = max_value(spark, log_path, "id", 0)
+    log = rst.restatement_log(old, consolidated, now, last_id)
+    logged = append_once(log, log_path, "fecha_actualizacion", now)
+    version = current.write(rst.apply_restatement(old, consolidated, now))
+    return {"logged": logged, "version": version,
+            "repeated_keys": rst.repeated_consolidated_keys(consolidated)}
+
+
+# --- ledger and reference data --------------------------------------------
+
+def load_sample(spark, tables_dir, load_date=None, n=20):
+    load_date = report_date(spark, tables_dir, load_date)
+    return led.load_sample(read_table(spark, tables_dir, "movements"), load_date, n)
+
+
+def reload_code_dictionary(spark, tables_dir):
+    return led.reload_code_dictionary(read_table(spark, tables_dir, "codes"))
+
+
+def movement_sequence_numbers(spark, tables_dir, start=0):
+    return led.movement_sequence_numbers(read_table(spark, tables_dir, "movements"), start)
+
+
+def decoded_movements(spark, tables_dir, start=None, end=None):
+    """Default range: the week ending at the latest snapshot."""
+    end = report_date(spark, tables_dir, end)
+    start = as_date(start) if start else end - dt.timedelta(days=6)
+    return led.decoded_movements(read_table(spark, tables_dir, "movements"),
+                                 read_table(spark, tables_dir, "codes"), start, end)
+
+
+def orphan_account_owners(spark, tables_dir):
+    working = read_table(spark, tables_dir, "transfers").select("numerocuenta", "codigosocio")
+    return led.orphan_account_owners(working, read_table(spark, tables_dir, "accounts"),
+                                     read_table(spark, tables_dir, "persons"))
+
+
+# --- ingest ----------------------------------------------------------------
+
+def ingest_movements(spark, tables_dir, fact_path=None, quarantine_path=None):
+    """Load the delivered movements into a fact folder (by default a fresh
+    folder under the session's shared checkpoint folder) and return the
+    loaded rows as read back from it."""
+    ensure_checkpoint_dir(spark)
+    fact_path = fact_path or scratch_path(spark, f"movement_fact_{uuid.uuid4().hex[:8]}")
+    quarantine_path = quarantine_path or fact_path + "_quarantine"
+    raw = ing.read_movement_files(spark, f"{tables_dir.rstrip('/')}/movements.parquet")
+    ing.ingest_movements(raw, fact_path, quarantine_path)
+    return spark.read.parquet(fact_path).select(*source_schema("movements").fieldNames())
+
+
+def movement_quarantine(spark, tables_dir):
+    return ing.movement_quarantine(read_table(spark, tables_dir, "movements"))
+
+
+def load_account_snapshots(spark, tables_dir, path=None):
+    ensure_checkpoint_dir(spark)
+    path = path or scratch_path(spark, f"account_snapshots_{uuid.uuid4().hex[:8]}")
+    accounts = read_table(spark, tables_dir, "accounts")
+    ing.load_account_snapshots(accounts, path)
+    return spark.read.parquet(path).select(*accounts.columns)

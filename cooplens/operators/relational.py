@@ -82,7 +82,7 @@ def code_lookup(codes: DataFrame, table: int) -> dict[int, str | None]:
     :data:`MAX_LOOKUP_ROWS` and raises if a code table is larger than that.
     """
     rows = (codes.where(F.col("tblcodtab") == table)
-            .select("tblcodarg", "tbldescri").distinct()
+            .select("tblcodarg", "tbldescri")
             .limit(MAX_LOOKUP_ROWS + 1).collect())
     if len(rows) > MAX_LOOKUP_ROWS:
         raise ValueError(f"code table {table} exceeds {MAX_LOOKUP_ROWS} rows")
@@ -146,3 +146,36 @@ def keys_repeated(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys that occur on more than one row, with their row count."""
     return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("Filas"))
             .where(F.col("Filas") > 1))
+
+
+def sequential_ids(df: DataFrame, order: Sequence[Column | str], id_col: str = "id",
+                   start: int = 0) -> DataFrame:
+    """Number rows ``start+1 .. start+n`` without gaps in a total ``order``,
+    as an identity column would, without funnelling the data into one task.
+
+    The rows are range-partitioned and sorted on ``order`` and the result
+    is checkpointed to the session's reliable checkpoint folder, so the
+    partition layout is fixed even if executors are lost.  Each row's id
+    is then its partition's offset (the running count of the earlier
+    partitions, a table with one row per partition) plus its position
+    inside the partition, read from ``monotonically_increasing_id``.
+    """
+    from cooplens.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    ranged = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    fixed = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    fixed = (fixed.withColumn("_part", F.shiftright(F.col("_mid"), 33))
+             .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))))
+    counts = fixed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    from pyspark.sql import Window
+
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One row per partition: a size bounded by the partition count.
+    numbered = fixed.join(F.broadcast(offsets), "_part")
+    return numbered.select(
+        (F.lit(start) + F.col("_offset") + F.col("_pos") + F.lit(1)).cast("bigint").alias(id_col),
+        *[c for c in df.columns],
+    )
