@@ -268,11 +268,20 @@ def balance_totals_by_product(accounts: DataFrame) -> DataFrame:
                  F.count_distinct("codigopersona").alias("Titulares")))
 
 
-def approx_daily_active_accounts(movements: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct accounts per day and branch."""
+def approx_daily_active_accounts(movements: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct accounts per day and branch from an HLL sketch.
+
+    The DataSketches HLL sketch keeps an exact list of hashed values while a
+    group is small and switches to HLL registers (relative error about
+    ``1.04 / sqrt(2**lg_config_k)``) once it grows, so small branches are
+    counted exactly and large ones cost a fixed-size sketch; partial
+    sketches merge map-side, so no (day, branch, account) triple is
+    shuffled.
+    """
+    sketch = F.hll_sketch_agg("numerocuenta", lg_config_k)
     return (movements.groupBy(F.to_date("fechamovimiento").alias("Fecha"),
                               F.col("codigoagencia").alias("Agencia"))
-            .agg(F.approx_count_distinct("numerocuenta", rsd).alias("Cuentas")))
+            .agg(F.hll_sketch_estimate(sketch).alias("Cuentas")))
 
 
 def approx_amount_quantiles(movements: DataFrame, accuracy: int = 10000) -> DataFrame:
