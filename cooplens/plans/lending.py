@@ -25,9 +25,19 @@ LOAN_GRAIN = ("codigosolicitud",)
 MEMBER_GRAIN = ("codigopersona",)
 
 
+LOAN_COLUMNS = ("codigosolicitud", "dw_codigosocio", "dw_producto", "dw_monedadescri",
+                "montodesembolso", "fechadesembolso", "tasaadicional")
+
+
 def loan_snapshot(loans: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """Loans of one snapshot, identical rows once."""
-    return snapshot(loans, as_of, LOAN_GRAIN)
+    """Loans of one snapshot, identical rows once.
+
+    Rows agreeing on (loan code, load date) are copies, so distinct
+    projected rows are distinct loans; the hash-based distinct is cheaper
+    than a keyed one here because every consumer aggregates or re-joins on
+    another key anyway.
+    """
+    return snapshot(loans.select(*LOAN_COLUMNS, "dw_fechacarga"), as_of).drop("dw_fechacarga")
 
 
 def _disbursed_between(loans: DataFrame, since: dt.date, as_of: dt.date) -> DataFrame:
@@ -87,8 +97,7 @@ def flag_new_member_loans(loans: DataFrame, members: DataFrame, as_of: dt.date |
     member side is reduced to one row per member code before the join.
     """
     as_of = as_date(as_of)
-    joined = (snapshot(members.select("codigopersona", "codigosocio", "fechaingresocoop",
-                                      "dw_fechacarga"), as_of, MEMBER_GRAIN)
+    joined = (members.where(F.col("dw_fechacarga") == F.lit(as_of))
               .groupBy("codigosocio").agg(F.min("fechaingresocoop").alias("_ingreso")))
     limit = F.add_months(F.col("_ingreso"), months)
     loans_ = loan_snapshot(loans, as_of)
@@ -127,17 +136,43 @@ def new_member_share(flagged: DataFrame, as_of: dt.date | str,
 
 def management_kpis(loans: DataFrame, members: DataFrame, as_of: dt.date | str,
                     since: dt.date | str = LENDING_SINCE) -> DataFrame:
-    """The dashboard's long table ``(Fecha, MONEDA, nombre, valor, FechaActualizacion)``."""
-    as_of = as_date(as_of)
-    metrics = month_to_date_metrics(daily_disbursements(loans, as_of, since))
-    metrics = metrics.withColumn("p", F.lit(0).cast("decimal(38,6)"))
-    long = metrics.unpivot(["Fecha", "MONEDA"], ["ticket_ponderado", "monto_por_tasa", "p"],
-                           "nombre", "valor")
-    share = (new_member_share(flag_new_member_loans(loans, members, as_of), as_of, since)
-             .select("Fecha", "MONEDA", F.lit("desembolsosNuevosSocios").alias("nombre"),
-                     F.col("desembolsosNuevosSocios").alias("valor")))
-    return (long.unionByName(share)
-            .withColumn("FechaActualizacion", F.lit(as_of))
+    """The dashboard's long table ``(Fecha, MONEDA, nombre, valor, FechaActualizacion)``.
+
+    One scan of the loan snapshot and one aggregation per day and
+    currency feed all four metrics: the new-member amount is a
+    conditional sum next to the totals, and both month-to-date ratios
+    share one window over the (small) daily table.
+    """
+    as_of, since = as_date(as_of), as_date(since)
+    flagged = _disbursed_between(
+        flag_new_member_loans(loans, members, as_of).withColumnRenamed("MONEDA", "dw_monedadescri"),
+        since, as_of)
+    is_new = F.col("NuevoSocio") == "Si"
+    daily = (flagged.groupBy(F.col("fechadesembolso").alias("Fecha"),
+                             F.col("dw_monedadescri").alias("MONEDA"))
+             .agg(F.sum("montodesembolso").alias("Monto"),
+                  F.count(F.lit(1)).alias("Cantidad"),
+                  F.sum(F.col("montodesembolso") * F.col("tasaadicional")).alias("MontoPorTasa"),
+                  F.sum(F.when(is_new, F.col("montodesembolso"))).alias("_nuevo"),
+                  F.count_if(is_new).alias("_n")))
+    w = _month_to_date()
+    share = (F.when(F.col("_n") == 0, F.lit(None))
+             .when(F.col("MONEDA").isNull(), F.lit(None))
+             .when(F.col("Monto") == 0, F.lit(0))
+             .otherwise(_ratio6(F.col("_nuevo"), F.col("Monto"))).cast("decimal(38,6)"))
+    wide = daily.select(
+        "Fecha", "MONEDA",
+        _ratio6(F.sum("Monto").over(w), F.sum("Cantidad").over(w)).alias("ticket_ponderado"),
+        _ratio6(F.sum("MontoPorTasa").over(w), F.sum("Monto").over(w)).alias("monto_por_tasa"),
+        F.lit(0).cast("decimal(38,6)").alias("p"),
+        share.alias("desembolsosNuevosSocios"),
+        (F.col("_n") > 0).alias("_has_new"))
+    long = wide.unpivot(["Fecha", "MONEDA", "_has_new"],
+                        ["ticket_ponderado", "monto_por_tasa", "p", "desembolsosNuevosSocios"],
+                        "nombre", "valor")
+    long = long.where((F.col("nombre") != "desembolsosNuevosSocios") | F.col("_has_new"))
+    return (long.select("Fecha", "MONEDA", "nombre", "valor",
+                        F.lit(as_of).alias("FechaActualizacion"))
             .distinct())
 
 
