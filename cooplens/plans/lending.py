@@ -96,6 +96,15 @@ def flag_new_member_loans(loans: DataFrame, members: DataFrame, as_of: dt.date |
     A member with several join dates counts from the earliest one.  The
     member side is reduced to one row per member code before the join.
     """
+    return _with_new_member_flags(loans, members, as_of, months).select(
+        "codigosolicitud", "dw_codigosocio",
+        F.col("dw_monedadescri").alias("MONEDA"),
+        "montodesembolso", "fechadesembolso", "NuevoSocio", "DiasRestantes")
+
+
+def _with_new_member_flags(loans: DataFrame, members: DataFrame, as_of: dt.date | str,
+                           months: int = NEW_MEMBER_MONTHS) -> DataFrame:
+    """Every snapshot loan column plus ``NuevoSocio`` and ``DiasRestantes``."""
     as_of = as_date(as_of)
     joined = (members.where(F.col("dw_fechacarga") == F.lit(as_of))
               .groupBy("codigosocio").agg(F.min("fechaingresocoop").alias("_ingreso")))
@@ -104,9 +113,7 @@ def flag_new_member_loans(loans: DataFrame, members: DataFrame, as_of: dt.date |
     rows = loans_.join(joined, loans_["dw_codigosocio"] == joined["codigosocio"], "left")
     matched = F.col("codigosocio").isNotNull()
     return rows.select(
-        "codigosolicitud", "dw_codigosocio",
-        F.col("dw_monedadescri").alias("MONEDA"),
-        "montodesembolso", "fechadesembolso",
+        *LOAN_COLUMNS,
         F.when(matched & (F.col("fechadesembolso") <= limit), F.lit("Si"))
          .otherwise(F.lit("No")).alias("NuevoSocio"),
         F.when(matched, F.datediff(limit, F.col("fechadesembolso"))).alias("DiasRestantes"),
@@ -144,9 +151,7 @@ def management_kpis(loans: DataFrame, members: DataFrame, as_of: dt.date | str,
     share one window over the (small) daily table.
     """
     as_of, since = as_date(as_of), as_date(since)
-    flagged = _disbursed_between(
-        flag_new_member_loans(loans, members, as_of).withColumnRenamed("MONEDA", "dw_monedadescri"),
-        since, as_of)
+    flagged = _disbursed_between(_with_new_member_flags(loans, members, as_of), since, as_of)
     is_new = F.col("NuevoSocio") == "Si"
     daily = (flagged.groupBy(F.col("fechadesembolso").alias("Fecha"),
                              F.col("dw_monedadescri").alias("MONEDA"))
