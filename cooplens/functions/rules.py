@@ -39,6 +39,9 @@ SEVERANCE_SERVICE = 103  # CTS
 TERM_DEPOSIT_SERVICE = 102  # DPF
 OUTFLOW_PRODUCTS = ("AHV", "CDE", "AHC", "AHP", "AHF", "CDJ", "CDP")
 
+# Exchange-rate type whose daily average converts dollar outflows to soles.
+OUTFLOW_RATE_TYPE = 3
+
 # Code tables of the code dictionary.
 CODE_TABLE_MOVEMENT_TYPE = 15
 CODE_TABLE_PAYMENT_METHOD = 21

@@ -110,6 +110,14 @@ def risk_outflows(spark, tables_dir, snap=None):
     return out.risk_outflows(t["movements"], t["accounts"], t["persons"], t["transfers"], snap)
 
 
+def outflows_in_soles(spark, tables_dir, rates=None, snap=None):
+    """Risk outflows converted to soles; ``rates`` defaults to the folder's
+    ``exchange_rates`` table."""
+    if rates is None:
+        rates = read_table(spark, tables_dir, "exchange_rates")
+    return out.outflows_in_soles(risk_outflows(spark, tables_dir, snap), rates)
+
+
 def first_outflow_branch(spark, tables_dir, day=None):
     """Default day: the latest snapshot date; the snapshot is the latest one on
     or before the day."""

@@ -22,7 +22,7 @@ from cooplens.functions.expressions import (
     payment_method_label,
     time_of_day_rounded,
 )
-from cooplens.functions.rules import NATURAL_PERSON, OUTFLOW_PRODUCTS
+from cooplens.functions.rules import NATURAL_PERSON, OUTFLOW_PRODUCTS, OUTFLOW_RATE_TYPE
 from cooplens.operators.relational import as_date, first_per_group, snapshot
 from cooplens.plans.fresh_money import ACCOUNT_GRAIN, PERSON_GRAIN, entered_between
 
@@ -143,6 +143,49 @@ def outflow_totals_by_branch(movements: DataFrame, accounts: DataFrame, persons:
                  F.count_distinct("codigopersona").alias("Personas")))
 
 
+
+def daily_rate(rates: DataFrame, rate_type: int = OUTFLOW_RATE_TYPE) -> DataFrame:
+    """One average rate per date for one rate type.
+
+    Repeated identical rows count once.  Two different averages for the
+    same date and type make the rate ambiguous, and the plan raises when
+    such a date is read, as the report's scalar lookup would.
+    """
+    per_day = (rates.where(F.col("codigotipocambio") == rate_type)
+               .groupBy("fecha")
+               .agg(F.min("promedio").alias("_lo"), F.max("promedio").alias("_hi")))
+    rate = F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(
+        F.raise_error(F.concat(F.lit("several exchange rates on "), F.col("fecha").cast("string"))))
+    return per_day.select(F.col("fecha").alias("_fecha"),
+                          rate.cast("decimal(15,3)").alias("TIPOCAMBIO"))
+
+
+def outflows_in_soles(outflows: DataFrame, rates: DataFrame,
+                      rate_type: int = OUTFLOW_RATE_TYPE) -> DataFrame:
+    """Risk outflows with their amount in soles.
+
+    Soles rows keep their amount; dollar rows are multiplied by the
+    average rate of ``rate_type`` on the outflow's own date and rounded
+    half up to cents.  A dollar row whose date has no rate keeps a NULL
+    amount in soles rather than being dropped.
+
+    The rate side has one row per calendar date after its aggregation
+    (a few hundred rows a year, whatever the size of the outflows), so
+    broadcasting it is safe and the outflows are never shuffled for it.
+    """
+    per_day = F.broadcast(daily_rate(rates, rate_type))
+    joined = outflows.join(per_day, outflows["FECHA"] == per_day["_fecha"], "left")
+    soles = F.col("MONEDA") == "S"
+    converted = F.round(F.col("IMPORTE") * F.col("TIPOCAMBIO"), 2)
+    return joined.select(
+        *OUTFLOW_COLUMNS,
+        F.when(soles, F.lit(None).cast("decimal(15,3)")).otherwise(F.col("TIPOCAMBIO"))
+         .alias("TIPOCAMBIO"),
+        F.when(soles, F.col("IMPORTE")).otherwise(converted).cast("decimal(18,2)")
+         .alias("IMPORTESOLES"),
+    )
+
+
 _TELLER_SQL = """
 WITH p AS (SELECT max(dw_fechacarga) AS snap FROM accounts),
 a AS (SELECT DISTINCT * FROM accounts WHERE dw_fechacarga = (SELECT snap FROM p)),

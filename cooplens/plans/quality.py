@@ -390,31 +390,6 @@ SELECT Fecha,
 FROM t WHERE TableName = 'movements' GROUP BY Fecha
 """
 
-_MOVEMENT_TOTALS = """
-  UNPIVOT (
-    SELECT dw_fechacarga AS Fecha,
-           CAST(sum(CAST(importe1 AS DECIMAL(36,2))) AS DECIMAL(38,2)) AS IMPORTE1,
-           CAST(sum(CAST(periodocaja AS DECIMAL(36,2))) AS DECIMAL(38,2)) AS PERIODOCAJA,
-           CAST(sum(CAST(numerocaja AS DECIMAL(36,2))) AS DECIMAL(38,2)) AS NUMEROCAJA,
-           CAST(sum(CAST(formapago AS DECIMAL(36,2))) AS DECIMAL(38,2)) AS FORMAPAGO,
-           CAST(sum(CAST(tipomovimiento AS DECIMAL(36,2))) AS DECIMAL(38,2)) AS TIPOMOVIMIENTO,
-           CAST(sum(CAST(estado AS DECIMAL(36,2))) AS DECIMAL(38,2)) AS ESTADO,
-           CAST(sum(CAST(codigoagencia AS DECIMAL(36,2))) AS DECIMAL(38,2)) AS CODIGOAGENCIA,
-           CAST(count(*) AS DECIMAL(38,2)) AS QTY
-    FROM {source} GROUP BY dw_fechacarga
-  ) ON COLUMNS(* EXCLUDE (Fecha)) INTO NAME ColumnsName VALUE Valor
-"""
-
-CONTROL_TOTALS_COMPARE_SQL = (
-    "WITH a AS (" + _MOVEMENT_TOTALS.format(source="movements") + "), "
-    "b AS (" + _MOVEMENT_TOTALS.format(source="(SELECT DISTINCT * FROM movements)") + ")"
-    """
-SELECT coalesce(a.Fecha, b.Fecha) AS Fecha, coalesce(a.ColumnsName, b.ColumnsName) AS ColumnsName,
-       a.Valor AS Origen, b.Valor AS Copia, CAST(a.Valor - b.Valor AS DECIMAL(38,2)) AS Diferencia
-FROM a FULL JOIN b ON a.Fecha = b.Fecha AND a.ColumnsName = b.ColumnsName
-WHERE a.Valor IS DISTINCT FROM b.Valor
-""")
-
 PROFILE_TABLE_SQL = """
 SELECT dw_fechacarga AS Fecha, sum(importe1) AS SUM_IMPORTE1, count(periodocaja) AS COUNT_PERIODOCAJA,
        count(numerocaja) AS COUNT_NUMEROCAJA, count(formapago) AS COUNT_FORMAPAGO,

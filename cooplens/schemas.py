@@ -69,6 +69,15 @@ SOURCE_DDL: dict[str, str] = {
     ),
 }
 
+# Reference tables that the extracts do not carry but some reports read.
+REFERENCE_DDL: dict[str, str] = {
+    # Daily exchange rates, soles per dollar, one row per date and rate type.
+    "exchange_rates": (
+        "fecha DATE, codigotipocambio INT, compra DECIMAL(15,3), venta DECIMAL(15,3), "
+        "promedio DECIMAL(15,3)"
+    ),
+}
+
 # Tables the pipelines publish.
 AUDIT_LOG_DDL = (
     "id BIGINT NOT NULL, codcippersona STRING, fechaapertura DATE, "

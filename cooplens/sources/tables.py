@@ -12,7 +12,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cooplens.schemas import SOURCE_DDL, source_schema
+from cooplens.schemas import REFERENCE_DDL, SOURCE_DDL, ddl_schema, source_schema
 
 
 def table_path(folder: str, name: str) -> str:
@@ -26,6 +26,8 @@ def read_table(spark: SparkSession, folder: str, name: str, declared: bool = Tru
     reader = spark.read
     if declared and name in SOURCE_DDL:
         reader = reader.schema(source_schema(name))
+    elif declared and name in REFERENCE_DDL:
+        reader = reader.schema(ddl_schema(REFERENCE_DDL[name]))
     return reader.parquet(table_path(folder, name))
 
 
