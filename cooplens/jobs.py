@@ -361,6 +361,15 @@ def reload_code_dictionary(spark, tables_dir):
     return led.reload_code_dictionary(read_table(spark, tables_dir, "codes"))
 
 
+def ingest_support_workbooks(spark, workbooks_dir, sheet=None):
+    """The support table from every ``.xlsx`` workbook under ``workbooks_dir``
+    (first sheet unless ``sheet`` names one)."""
+    from cooplens.sources.workbooks import read_workbooks
+
+    sheets = read_workbooks(spark, workbooks_dir, led.SUPPORT_COLUMNS, sheet)
+    return led.load_support_rows(sheets)
+
+
 def movement_sequence_numbers(spark, tables_dir, start=0):
     return led.movement_sequence_numbers(read_table(spark, tables_dir, "movements"), start)
 
