@@ -223,3 +223,19 @@ LEFT JOIN (SELECT codigosolicitud, string_agg(mes, ', ' ORDER BY mes) AS Meses
            GROUP BY codigosolicitud) m ON m.codigosolicitud IS NOT DISTINCT FROM s.codigosolicitud
 GROUP BY s.codigosolicitud, m.Meses
 """
+
+AMORTISATION_MATRIX_SQL = """
+SELECT codigosolicitud, COLUMNS('^[0-9]{4}-[0-9]{2}$') FROM (
+  PIVOT (
+    SELECT origen, codigosocio, codigosolicitud, nrocuotasatrasadas, saldo_sbs,
+           totalcapitalvencido_sbs, amortizacion,
+           CASE WHEN strftime(fecini, '%Y-%m') IN (
+                  SELECT DISTINCT strftime(fecini, '%Y-%m') FROM loan_schedule
+                  WHERE fecini BETWEEN (SELECT max(dw_fechacarga) FROM accounts)
+                                   AND last_day((SELECT max(dw_fechacarga) FROM accounts) + 479))
+                THEN strftime(fecini, '%Y-%m') ELSE 'fuera' END AS mes
+    FROM loan_schedule)
+  ON mes USING sum(amortizacion)
+  GROUP BY origen, codigosocio, codigosolicitud, nrocuotasatrasadas, saldo_sbs, totalcapitalvencido_sbs
+)
+"""
