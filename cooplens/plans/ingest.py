@@ -63,6 +63,20 @@ def movement_quarantine(raw: DataFrame) -> DataFrame:
             .select("numerocaja", "numerocuenta", "dw_fechacarga", "Motivo"))
 
 
+def clustered_for_write(rows: DataFrame, parts: list[str], tie: str) -> DataFrame:
+    """Rows range-partitioned on the output partition columns plus a
+    fine-grained column, into ``spark.sql.shuffle.partitions`` tasks.
+
+    Each task then writes a contiguous run of output partitions, so small
+    partitions (late loads) share a task and few files, while a large one
+    (a day's on-time load) is split across several tasks instead of
+    landing in one.  The explicit task count keeps adaptive execution
+    from coalescing the write into a single task.
+    """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(n, *parts, tie)
+
+
 def ingest_movements(raw: DataFrame, fact_path: str, quarantine_path: str) -> DataFrame:
     """Load a delivery: write valid rows to the fact (partitioned by accounting
     date and load date) and rejected rows to the quarantine table, each
@@ -70,8 +84,7 @@ def ingest_movements(raw: DataFrame, fact_path: str, quarantine_path: str) -> Da
     valid = valid_movements(raw)
     parts = ["fecha", "dw_fechacarga"]
     rows = valid.withColumn("fecha", F.to_date("fechamovimiento"))
-    # Cluster rows by output partition so each task writes few, large files.
-    write_partitions(rows.repartition(*parts), fact_path, parts)
+    write_partitions(clustered_for_write(rows, parts, "numerocaja"), fact_path, parts)
     write_partitions(movement_quarantine(raw).withColumn("carga", F.col("dw_fechacarga")),
                      quarantine_path, ["carga"])
     return valid
