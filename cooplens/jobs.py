@@ -25,9 +25,15 @@ from cooplens.plans import outflows as out
 from cooplens.plans import quality as qa
 from cooplens.plans import restatement as rst
 from cooplens.plans import runoff as ro
-from cooplens.schemas import source_schema
+from cooplens.schemas import CONTROL_TOTALS_DDL, INDICATORS_DDL, source_schema
 from cooplens.session import ensure_checkpoint_dir, scratch_path
-from cooplens.sources.sinks import VersionedTable, append_once, max_value
+from cooplens.sources.sinks import (
+    VersionedTable,
+    append_by_name,
+    append_new_keys,
+    append_once,
+    max_value,
+)
 from cooplens.sources.tables import read_table
 
 
@@ -412,3 +418,42 @@ def load_account_snapshots(spark, tables_dir, path=None):
     accounts = read_table(spark, tables_dir, "accounts")
     ing.load_account_snapshots(accounts, path)
     return spark.read.parquet(path).select(*accounts.columns)
+
+
+# --- publishing runs -------------------------------------------------------
+#
+# The jobs above return lazy reports.  A scheduled run publishes them with
+# one of these functions, each a single write that leaves the previous
+# state readable if the run stops midway.
+
+def publish_report(spark, tables_dir, target, job=fresh_money_report, **params) -> int:
+    """Replace the published table at ``target`` with ``job``'s result.
+
+    The result becomes the table's next committed version; readers keep
+    seeing the previous version until the commit.  Returns the version.
+    """
+    return VersionedTable(spark, target).write(job(spark, tables_dir, **params))
+
+
+def record_control_totals(spark, tables_dir, history_path, tables=None) -> None:
+    """Append this load's control totals to the control-totals history.
+
+    Rows are keyed by (table, date, measure); a rerun over dates already
+    recorded appends nothing twice.
+    """
+    from cooplens.sources.sinks import conform
+
+    totals = conform(control_totals(spark, tables_dir, tables), CONTROL_TOTALS_DDL)
+    append_new_keys(totals, history_path, ["TableName", "Fecha", "ColumnsName"])
+
+
+def load_indicators(staged, indicator_path) -> None:
+    """Classify staged sustainability indicators and append them to the
+    indicator table by column name with its declared types."""
+    append_by_name(led.classify_indicators(staged), indicator_path, INDICATORS_DDL)
+
+
+def purge_readings(readings: VersionedTable, description: str, year: int) -> int:
+    """Delete one description's readings of one year from a readings table,
+    writing the remaining rows as the table's next version."""
+    return readings.write(led.purge_indicator_readings(readings.read(), description, year))

@@ -105,3 +105,45 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .parquet(path))
+
+
+def conform(df: DataFrame, ddl: str) -> DataFrame:
+    """``df`` shaped as the table declared by ``ddl``, matching columns by name.
+
+    Names match ignoring case, each value is cast to the declared type and
+    a declared column that ``df`` lacks becomes a typed NULL, as an
+    ``INSERT INTO t (columns) SELECT ...`` would fill it.  A column of
+    ``df`` that the table does not declare is an error.
+    """
+    from pyspark.sql.types import StructType
+
+    declared = StructType.fromDDL(ddl)
+    given = {c.lower(): c for c in df.columns}
+    extra = set(given) - {f.name.lower() for f in declared.fields}
+    if extra:
+        raise ValueError(f"columns not in the target table: {sorted(extra)}")
+    return df.select(*[
+        (F.col(given[f.name.lower()]) if f.name.lower() in given else F.lit(None))
+        .cast(f.dataType).alias(f.name)
+        for f in declared.fields])
+
+
+def append_by_name(df: DataFrame, path: str, ddl: str) -> None:
+    """Append ``df`` to the table at ``path`` by column name with declared types."""
+    conform(df, ddl).write.mode("append").parquet(path)
+
+
+def append_new_keys(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows of ``df`` whose ``keys`` the table at ``path`` does not
+    hold yet, so rerunning the same batch appends nothing twice.
+
+    The existing keys are anti-joined lazily (the table's files are listed
+    when the plan is built, before the new files are written).
+    """
+    spark = df.sparkSession
+    try:
+        existing = spark.read.parquet(path).select(*keys)
+        df = df.join(existing, [df[k].eqNullSafe(existing[k]) for k in keys], "left_anti")
+    except AnalysisException:
+        pass
+    df.write.mode("append").parquet(path)

@@ -82,3 +82,49 @@ def test_restatement_run_logs_then_updates_and_retries_safely(spark, scratch):
     assert updated["C1"].fecha_proceso == now and updated["C2"].df == D("50.00")
     again = jobs.restate_fresh_money(spark, table, consolidated, log_path, now)
     assert not again["logged"] and spark.read.parquet(log_path).count() == 1
+
+
+def test_publish_report_replaces_the_table_in_one_commit(spark, scratch, sf001):
+    target = os.path.join(scratch, "outflows")
+    assert jobs.publish_report(spark, sf001, target, jobs.risk_outflows) == 1
+    first = VersionedTable(spark, target).read()
+    assert jobs.publish_report(spark, sf001, target, jobs.risk_outflows) == 2
+    again = VersionedTable(spark, target).read()
+    assert first.count() == again.count() == jobs.risk_outflows(spark, sf001).count()
+    assert again.columns == jobs.risk_outflows(spark, sf001).columns
+
+
+def test_control_totals_history_appends_each_total_once(spark, scratch, sf001):
+    history = os.path.join(scratch, "history")
+    tables = {"loans": "dw_fechacarga"}
+    jobs.record_control_totals(spark, sf001, history, tables)
+    jobs.record_control_totals(spark, sf001, history, tables)
+    stored = spark.read.parquet(history)
+    assert stored.count() == jobs.control_totals(spark, sf001, tables).count()
+    assert [f.simpleString() for f in stored.schema.fields] == [
+        "TableName:string", "Fecha:date", "ColumnsName:string", "Valor:decimal(38,2)"]
+
+
+def test_indicators_are_appended_by_name_with_declared_types(spark, scratch):
+    path = os.path.join(scratch, "indicators")
+    staged = spark.createDataFrame([("Huella", "HC-1", 7)], "INICIATIVA string, IdIndicador string, n long")
+    jobs.load_indicators(staged, path)
+    jobs.load_indicators(staged, path)
+    rows = spark.read.parquet(path).collect()
+    assert len(rows) == 2
+    assert rows[0].asDict() == {"idindicador": "HC-1", "iniciativa": "Huella", "descripcion": None,
+                                "indicador": None, "unidad_requerida": None, "responsable": None,
+                                "tipoindicador": None, "periodicidad": None, "prioridad": None,
+                                "n": 7, "Grupo": "Huella 1"}
+
+
+def test_purge_writes_a_new_version_and_keeps_the_old_one(spark, scratch):
+    readings = VersionedTable(spark, os.path.join(scratch, "readings"))
+    readings.write(spark.createDataFrame(
+        [("A*", dt.date(2024, 1, 1)), ("A*", dt.date(2023, 1, 1)), ("B", dt.date(2024, 1, 1))],
+        "descripcion string, fecha date"))
+    old = readings.read()
+    assert jobs.purge_readings(readings, "A*", 2024) == 2
+    assert sorted((r.descripcion, r.fecha.year) for r in readings.read().collect()) == [
+        ("A*", 2023), ("B", 2024)]
+    assert old.count() == 3
