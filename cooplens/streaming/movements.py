@@ -11,10 +11,10 @@ allowance, and keep small result tables up to date:
 * the deduplicated movement fact itself (append-only, exactly once);
 * hourly teller outflows per branch and payment method.
 
-Aggregated results are merged into a versioned table by key in each
-micro-batch (``update`` output mode), so late rows update the days or
-windows they belong to and a replayed micro-batch writes the same
-values again.  Progress lives in the query's checkpoint folder, so a
+Aggregated results are merged by key into a month-partitioned table in
+each micro-batch (``update`` output mode), rewriting only the months the
+batch touches, so late rows update the days or windows they belong to
+and a replayed micro-batch writes the same values again.  Progress lives in the query's checkpoint folder, so a
 restart neither loses nor double counts rows.
 """
 
@@ -25,6 +25,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from cooplens.functions.expressions import code_key, contains_any_ignore_case, first_letter
 from cooplens.functions.rules import (
@@ -37,7 +38,7 @@ from cooplens.functions.rules import (
     TERM_DEPOSIT_SERVICE,
 )
 from cooplens.schemas import source_schema
-from cooplens.sources.sinks import VersionedTable
+from cooplens.sources.sinks import write_partitions
 
 #: Event-time lateness accepted before deduplication state is dropped.
 #: Movements load at most 30 days after their accounting date.
@@ -127,29 +128,64 @@ def hourly_teller_outflows(stream: DataFrame, lateness: str = "30 days") -> Data
                     "Importe", "Movimientos"))
 
 
-def upsert_into(table: VersionedTable, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+#: Partition column of the upserted result tables: the month of the row's
+#: date or window, so a micro-batch rewrites only the months it touches.
+MONTH_PARTITION = "_mes"
+
+
+def upsert_into(table_path: str, keys: Sequence[str], period: str
+                ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that merges each micro-batch of updated rows
-    into ``table`` by ``keys`` (replacing rows with the same key)."""
+    into the result table at ``table_path`` by ``keys``.
+
+    The table is partitioned by the month of its ``period`` column.  Only
+    the months present in the batch are read, merged (rows with an updated
+    key are replaced, keys compared null-safely) and written back with a
+    dynamic partition overwrite; the rest of the table is not touched.
+    The merged rows are checkpointed first, so the write no longer reads
+    the partitions it replaces.  Replaying a batch after a failure writes
+    the same values again.
+    """
+    keys = list(keys)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.dropDuplicates(list(keys))
-        current = table.current()
+        spark = batch.sparkSession
+        updates = (batch.dropDuplicates(keys)
+                   .withColumn(MONTH_PARTITION, F.date_format(F.col(period), "yyyy-MM")))
+        months = [r[0] for r in updates.select(MONTH_PARTITION).distinct().collect()]
+        if not months:
+            return
+        merged = updates
+        try:
+            current = spark.read.parquet(table_path)
+        except AnalysisException:
+            current = None
         if current is not None:
-            kept = table.read().join(updates.select(*keys), list(keys), "left_anti")
-            updates = kept.unionByName(updates)
-        table.write(updates)
+            touched = current.where(F.col(MONTH_PARTITION).isin(months))
+            cond = [touched[k].eqNullSafe(updates[k]) for k in keys]
+            kept = touched.join(updates.select(*keys), cond, "left_anti")
+            merged = kept.unionByName(updates)
+        write_partitions(merged.checkpoint(eager=True), table_path, [MONTH_PARTITION])
 
     return merge
 
 
-def run_upserting(result: DataFrame, table_path: str, checkpoint: str, keys: Sequence[str]
-                  ) -> StreamingQuery:
+def read_upserted(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current rows of a result table kept by :func:`run_upserting`."""
+    return spark.read.parquet(table_path).drop(MONTH_PARTITION)
+
+
+def run_upserting(result: DataFrame, table_path: str, checkpoint: str, keys: Sequence[str],
+                  period: str) -> StreamingQuery:
     """Run an aggregating stream to completion of the available files, merging
-    updated rows into the versioned table at ``table_path``."""
-    table = VersionedTable(result.sparkSession, table_path)
+    updated rows by ``keys`` into the month-partitioned table at ``table_path``
+    (``period`` is the date or window column that picks the month)."""
+    from cooplens.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(result.sparkSession)
     return (result.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(upsert_into(table, keys))
+            .foreachBatch(upsert_into(table_path, keys, period))
             .trigger(availableNow=True)
             .start())
 

@@ -8,7 +8,6 @@ import os
 import time
 
 from builders import frame, movement
-from cooplens.sources.sinks import VersionedTable
 from cooplens.streaming import movements as sm
 
 
@@ -44,8 +43,24 @@ def test_load_monitor_updates_a_day_when_late_rows_arrive(spark, scratch):
     _land(spark, landing, "b", [late, movement(4, dt.datetime(2024, 1, 19, 9))], 50)
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     stream = sm.read_movement_stream(spark, landing, files_per_batch=1)
-    sm.run_upserting(sm.load_monitor(stream), out, ckpt, ["Fecha"]).awaitTermination()
+    sm.run_upserting(sm.load_monitor(stream), out, ckpt, ["Fecha"], "Fecha").awaitTermination()
     rows = {r.Fecha: (r.Filas, r.Tardias, r.UltimaCarga)
-            for r in VersionedTable(spark, out).read().collect()}
+            for r in sm.read_upserted(spark, out).collect()}
     assert rows[dt.date(2024, 1, 2)] == (3, 1, dt.date(2024, 1, 20))
     assert rows[dt.date(2024, 1, 19)] == (1, 0, dt.date(2024, 1, 20))
+
+
+def test_upsert_rewrites_only_the_months_a_batch_touches(spark, scratch):
+    path = os.path.join(scratch, "daily")
+    merge = sm.upsert_into(path, ["Fecha", "Moneda"], "Fecha")
+    schema = "Fecha date, Moneda string, Filas long"
+    merge(spark.createDataFrame([(dt.date(2024, 1, 5), "S", 1), (dt.date(2024, 2, 5), "S", 2),
+                                 (dt.date(2024, 2, 6), None, 3)], schema), 0)
+    january = os.path.join(path, "_mes=2024-01")
+    before = sorted(os.listdir(january))
+    merge(spark.createDataFrame([(dt.date(2024, 2, 5), "S", 20), (dt.date(2024, 2, 6), None, 30),
+                                 (dt.date(2024, 3, 1), "D", 4)], schema), 1)
+    assert sorted(os.listdir(january)) == before
+    rows = sorted((r.Fecha, r.Moneda or "", r.Filas) for r in sm.read_upserted(spark, path).collect())
+    assert rows == [(dt.date(2024, 1, 5), "S", 1), (dt.date(2024, 2, 5), "S", 20),
+                    (dt.date(2024, 2, 6), "", 30), (dt.date(2024, 3, 1), "D", 4)]
