@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cooplens.functions.rules import PAYMENT_METHOD_LABELS
@@ -98,9 +98,17 @@ def movement_direction(c: str | Column) -> Column:
     return F.when(t % 2 == 1, F.lit("ENTRADA")).when(t % 2 == 0, F.lit("SALIDA"))
 
 
-def null_safe_not_in(c: str | Column, values: Iterable[object]) -> Column:
+def null_safe_not_in(c: str | Column, values: Iterable[object] | DataFrame) -> Column:
     """``c NOT IN (values)`` with SQL semantics: a NULL among the values makes
-    every row fail; a NULL ``c`` passes only when ``values`` is empty."""
+    every row fail; a NULL ``c`` passes only when ``values`` is empty.
+
+    ``values`` is a literal list or a one-column DataFrame (a maintained
+    exclusion list such as the support table's keys); the DataFrame form is
+    planned as a null-aware anti join, which Spark runs with the list
+    broadcast, so it suits short lists only.
+    """
+    if isinstance(values, DataFrame):
+        return ~col_(c).isin(values.select(values.columns[0]))
     values = list(values)
     if not values:
         return F.lit(True)

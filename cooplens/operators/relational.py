@@ -24,12 +24,17 @@ MAX_LOOKUP_ROWS = 5000
 
 
 def as_date(value: dt.date | str) -> dt.date:
-    """Accept ``date`` or ISO text for date parameters."""
+    """Accept a ``date``, ISO text (``2024-06-30``) or day-first text
+    (``30/06/2024``, as the core banking system writes dates) for date
+    parameters."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
         return value
-    return dt.date.fromisoformat(str(value))
+    text = str(value).strip()
+    if "/" in text:
+        return dt.datetime.strptime(text, "%d/%m/%Y").date()
+    return dt.date.fromisoformat(text)
 
 
 def snapshot(

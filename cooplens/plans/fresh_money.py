@@ -124,14 +124,16 @@ def fresh_money_report(
     persons: DataFrame,
     codes: DataFrame,
     as_of: dt.date | str,
-    excluded_users: Sequence[str | None] = DEFAULT_EXCLUDED_USERS,
+    excluded_users: Sequence[str | None] | DataFrame = DEFAULT_EXCLUDED_USERS,
     with_branch: bool = False,
 ) -> DataFrame:
     """Weekly fresh-money report: the seven days ending at ``as_of``.
 
     One row per distinct output tuple (14 columns).  ``excluded_users``
-    follows ``NOT IN`` semantics: a NULL in the list empties the report
-    and a NULL user passes only when the list is empty.  With
+    (a list, or a one-column DataFrame such as
+    ``cooplens.plans.ledger.support_keys`` of the support table) follows
+    ``NOT IN`` semantics: a NULL in the list empties the report and a NULL
+    user passes only when the list is empty.  With
     ``with_branch`` the movement's branch is kept as ``Agencia`` (it is
     determined by the till number, so the row count is unchanged).
     """

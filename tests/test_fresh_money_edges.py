@@ -82,3 +82,18 @@ def test_period_extract_keeps_repeated_rows(spark):
     out = fm.fresh_money_for_period(*_inputs(spark, [same, same]), AS_OF, 202401,
                                     dt.date(2024, 1, 1), AS_OF)
     assert out.count() == 2
+
+
+def test_support_table_keys_exclude_users_with_not_in_semantics(spark):
+    from cooplens.plans.ledger import support_keys
+
+    moves = [movement(1, dt.datetime(2024, 1, 25, 10, 0), codigousuario="U0001"),
+             movement(2, dt.datetime(2024, 1, 25, 11, 0), codigousuario="U0002")]
+    schema = "comentario string, key string"
+    support = spark.createDataFrame([("Dinero fresco", "U0001"), ("Dash Gerencial", "U0002")], schema)
+    out = fm.fresh_money_report(*_inputs(spark, moves), AS_OF, support_keys(support))
+    assert [r.NumeroCaja for r in out.collect()] == [2]
+    with_null = support.unionByName(spark.createDataFrame([("Dinero fresco", None)], schema))
+    assert fm.fresh_money_report(*_inputs(spark, moves), AS_OF, support_keys(with_null)).count() == 0
+    empty = support.where("comentario = 'nada'")
+    assert fm.fresh_money_report(*_inputs(spark, moves), AS_OF, support_keys(empty)).count() == 2
