@@ -202,26 +202,42 @@ def late_load_report(movements: DataFrame, max_lag: int = 1) -> DataFrame:
         F.count(F.lit(1)).alias("Filas"), F.sum("importe1").alias("Importe"))
 
 
+def consecutive_dates(df: DataFrame, date_col: str) -> DataFrame:
+    """The distinct snapshot dates of ``df`` with the previous and next one
+    (``_anterior``, ``_siguiente``).  One row per load date, so the result
+    is a few hundred rows whatever the table size and is safe to
+    broadcast; the window over it runs in one task by design."""
+    order = Window.orderBy(date_col)
+    dates = df.select(date_col).where(F.col(date_col).isNotNull()).distinct()
+    return dates.select(date_col, F.lag(date_col).over(order).alias("_anterior"),
+                        F.lead(date_col).over(order).alias("_siguiente"))
+
+
 def snapshot_gaps(tables: Mapping[str, tuple[DataFrame, str]],
                   date_col: str = "dw_fechacarga") -> DataFrame:
     """Keys present in a snapshot but absent from the table's next snapshot.
 
-    The next-date mapping is built from the table's distinct load dates
-    (one row per week); presence is an anti join on (key, next date).
+    Each table is shuffled once, by key: every key's snapshot dates are
+    then ordered by a window inside its partition, and a gap is a date
+    whose next own date is not the table's next snapshot date (a key has
+    at most one row per snapshot, so no partition can grow with a hot
+    key).  The next-date mapping is a broadcast of one row per date.
     """
     parts = []
     for name, (df, key) in tables.items():
         present = (df.where(F.col(key).isNotNull() & F.col(date_col).isNotNull())
-                   .select(F.col(key).cast("string").alias("Clave"),
-                           F.col(date_col).alias("Fecha")).distinct())
-        dates = present.select("Fecha").distinct()
-        nexts = dates.select("Fecha", F.lead("Fecha").over(Window.orderBy("Fecha")).alias("Siguiente"))
-        nexts = nexts.where(F.col("Siguiente").isNotNull())
-        candidates = present.join(nexts, "Fecha", "inner")
-        seen = present.select("Clave", F.col("Fecha").alias("Siguiente"))
-        gaps = candidates.join(seen, ["Clave", "Siguiente"], "left_anti")
-        last = present.groupBy("Clave").agg(F.max("Fecha").alias("_ultima"))
-        parts.append(gaps.join(last, "Clave", "inner").select(
+                   .select(F.col(key).cast("string").alias("Clave"), F.col(date_col).alias("Fecha")))
+        per_key = present.repartition("Clave").dropDuplicates(["Clave", "Fecha"])
+        own = Window.partitionBy("Clave").orderBy("Fecha")
+        keyed = per_key.select(
+            "Clave", "Fecha",
+            F.lead("Fecha").over(own).alias("_propia"),
+            F.max("Fecha").over(Window.partitionBy("Clave")).alias("_ultima"))
+        nexts = (consecutive_dates(present, "Fecha").where(F.col("_siguiente").isNotNull())
+                 .select("Fecha", F.col("_siguiente").alias("Siguiente")))
+        gaps = keyed.join(F.broadcast(nexts), "Fecha", "inner").where(
+            ~F.col("_propia").eqNullSafe(F.col("Siguiente")))
+        parts.append(gaps.select(
             F.lit(name).alias("TableName"), "Clave", "Fecha", "Siguiente",
             (F.col("_ultima") > F.col("Siguiente")).alias("Regreso")))
     out = parts[0]
@@ -231,30 +247,46 @@ def snapshot_gaps(tables: Mapping[str, tuple[DataFrame, str]],
 
 
 def account_snapshot_changes(accounts: DataFrame) -> DataFrame:
-    """Accounts opened, vanished or changed between consecutive snapshots."""
-    state = accounts.groupBy("numerocuenta", "dw_fechacarga").agg(
-        F.min("saldoimporte1").alias("saldo"), F.min("productocodigo").alias("producto"))
-    dates = state.select("dw_fechacarga").distinct()
-    pairs = dates.select(F.col("dw_fechacarga").alias("_prev"),
-                         F.lead("dw_fechacarga").over(Window.orderBy("dw_fechacarga")).alias("Fecha"))
-    pairs = pairs.where(F.col("Fecha").isNotNull())
-    before = state.join(pairs, state["dw_fechacarga"] == pairs["_prev"], "inner").select(
-        "numerocuenta", "Fecha", F.col("saldo").alias("SaldoAntes"),
-        F.col("producto").alias("_prod_antes"), F.lit(True).alias("_antes"))
-    later = pairs.select(F.col("Fecha").alias("dw_fechacarga"))
-    after = state.join(later, "dw_fechacarga", "left_semi").select(
-        "numerocuenta", F.col("dw_fechacarga").alias("Fecha"),
-        F.col("saldo").alias("SaldoDespues"), F.col("producto").alias("_prod_despues"),
-        F.lit(True).alias("_despues"))
-    both = before.join(after, ["numerocuenta", "Fecha"], "full")
-    had_before = F.col("_antes").isNotNull()
-    has_after = F.col("_despues").isNotNull()
-    change = (F.when(~had_before, F.lit("NUEVA"))
-              .when(~has_after, F.lit("BAJA"))
-              .when(~F.col("SaldoAntes").eqNullSafe(F.col("SaldoDespues"))
-                    | ~F.col("_prod_antes").eqNullSafe(F.col("_prod_despues")), F.lit("CAMBIO")))
-    return (both.withColumn("Cambio", change).where(F.col("Cambio").isNotNull())
-            .select("Fecha", "numerocuenta", "Cambio", "SaldoAntes", "SaldoDespues"))
+    """Accounts opened, vanished or changed between consecutive snapshots.
+
+    The accounts are shuffled once, by account number.  Inside each
+    partition a window gives every (account, snapshot) row its own
+    previous and next snapshot; comparing them with the table's previous
+    and next snapshot dates (a broadcast of one row per date) tells
+    whether the account is new, changed, or gone at the next date.  Each
+    row yields at most two change rows, emitted by one ``explode``.
+    """
+    state = (accounts.repartition("numerocuenta")
+             .groupBy("numerocuenta", "dw_fechacarga")
+             .agg(F.min("saldoimporte1").alias("saldo"), F.min("productocodigo").alias("producto")))
+    own = Window.partitionBy("numerocuenta").orderBy("dw_fechacarga")
+    rows = state.select(
+        "numerocuenta", "dw_fechacarga", "saldo", "producto",
+        F.lag("dw_fechacarga").over(own).alias("_prev_propia"),
+        F.lag("saldo").over(own).alias("_saldo_antes"),
+        F.lag("producto").over(own).alias("_prod_antes"),
+        F.lead("dw_fechacarga").over(own).alias("_next_propia"))
+    rows = rows.join(F.broadcast(consecutive_dates(accounts, "dw_fechacarga")), "dw_fechacarga")
+    saldo_type = accounts.schema["saldoimporte1"].dataType
+
+    def change(fecha, cambio, antes, despues) -> F.Column:
+        return F.struct(fecha.alias("Fecha"), F.lit(cambio).alias("Cambio"),
+                        antes.cast(saldo_type).alias("SaldoAntes"),
+                        despues.cast(saldo_type).alias("SaldoDespues"))
+
+    follows = F.col("_prev_propia").eqNullSafe(F.col("_anterior"))
+    differs = (~F.col("saldo").eqNullSafe(F.col("_saldo_antes"))
+               | ~F.col("producto").eqNullSafe(F.col("_prod_antes")))
+    here = (F.when(F.col("_anterior").isNotNull() & ~follows,
+                   change(F.col("dw_fechacarga"), "NUEVA", F.lit(None), F.col("saldo")))
+            .when(F.col("_anterior").isNotNull() & follows & differs,
+                  change(F.col("dw_fechacarga"), "CAMBIO", F.col("_saldo_antes"), F.col("saldo"))))
+    gone = F.when(F.col("_siguiente").isNotNull()
+                  & ~F.col("_next_propia").eqNullSafe(F.col("_siguiente")),
+                  change(F.col("_siguiente"), "BAJA", F.col("saldo"), F.lit(None)))
+    events = F.filter(F.array(here, gone), lambda e: e.isNotNull())
+    return (rows.select("numerocuenta", F.explode(events).alias("e"))
+            .select("e.Fecha", "numerocuenta", "e.Cambio", "e.SaldoAntes", "e.SaldoDespues"))
 
 
 def balance_totals_by_product(accounts: DataFrame) -> DataFrame:

@@ -45,3 +45,25 @@ def test_top_accounts_limit_runs_before_the_shuffle(spark, sf001):
 def test_control_totals_aggregate_partially_before_the_shuffle(spark, sf001):
     plan = plan_text(jobs.control_totals(spark, sf001))
     assert plan.count("partial_sum") >= len(jobs.TOTALS_TABLES) - 1
+
+
+def _shuffles_without_adaptive(spark, df_builder) -> list[str]:
+    """Hash shuffles of the final plan with adaptive execution off."""
+    keep = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = df_builder()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", keep)
+    return re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
+
+
+def test_snapshot_changes_shuffle_the_accounts_once(spark, sf001):
+    keys = _shuffles_without_adaptive(spark, lambda: jobs.account_snapshot_changes(spark, sf001))
+    assert keys.count("numerocuenta") == 1
+    assert set(keys) <= {"numerocuenta", "dw_fechacarga"}
+
+
+def test_snapshot_gaps_shuffle_each_table_once_by_key(spark, sf001):
+    keys = _shuffles_without_adaptive(spark, lambda: jobs.snapshot_gaps(spark, sf001))
+    assert keys.count("Clave") == 4
