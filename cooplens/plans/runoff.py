@@ -133,18 +133,21 @@ def payment_delay_profile(schedule: DataFrame, payments: DataFrame) -> DataFrame
 
 
 def loan_due_months(schedule: DataFrame) -> DataFrame:
-    """Per loan, its distinct due months as one ordered, comma-separated string.
+    """Per loan, its distinct due months as one ordered, comma-separated string,
+    and its number of distinct instalments.
 
-    Months are first reduced to distinct (loan, month) pairs, so the
-    string aggregate sees at most one value per month of a loan's term.
+    One aggregation per loan: the month set is collected map-side as a set
+    (at most one value per month of the loan's term), so the shuffle
+    carries small sets, not instalment rows.  A loan without due dates has
+    a NULL month list.
     """
-    months = (schedule.where(F.col("fecini").isNotNull())
-              .select("codigosolicitud", month_key("fecini").alias("mes")).distinct())
-    joined = months.groupBy("codigosolicitud").agg(
-        F.array_join(F.array_sort(F.collect_list("mes")), ", ").alias("Meses"))
-    counts = schedule.groupBy("codigosolicitud").agg(F.count_distinct("n").alias("Cuotas"))
-    return counts.join(joined, "codigosolicitud", "left").select(
-        "codigosolicitud", "Meses", "Cuotas")
+    per_loan = schedule.groupBy("codigosolicitud").agg(
+        F.array_sort(F.collect_set(month_key("fecini"))).alias("_meses"),
+        F.count_distinct("n").alias("Cuotas"))
+    return per_loan.select(
+        "codigosolicitud",
+        F.when(F.size("_meses") > 0, F.array_join("_meses", ", ")).alias("Meses"),
+        "Cuotas")
 
 
 INSTALMENT_SETTLEMENT_SQL = """
