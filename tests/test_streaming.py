@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import time
 
 from builders import frame, movement
@@ -16,7 +17,7 @@ def _land(spark, folder, name, rows, age):
     frame(spark, "movements", rows).coalesce(1).write.parquet(path + ".d")
     for f in os.listdir(path + ".d"):
         if f.endswith(".parquet"):
-            os.replace(os.path.join(path + ".d", f), path + ".parquet")
+            shutil.copyfile(os.path.join(path + ".d", f), path + ".parquet")
             os.utime(path + ".parquet", (time.time() - age, time.time() - age))
 
 
