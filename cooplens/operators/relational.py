@@ -80,17 +80,19 @@ def scalar(df: DataFrame) -> object:
     return rows[0][0]
 
 
-def code_lookup(codes: DataFrame, table: int) -> dict[int, str | None]:
+def code_lookup(codes: DataFrame, table: int) -> dict[int, str | None] | None:
     """Fetch one code table of the dictionary as a Python mapping.
 
-    The dictionary is a fixed reference table; the fetch is bounded by
-    :data:`MAX_LOOKUP_ROWS` and raises if a code table is larger than that.
+    The fetch is bounded: at most :data:`MAX_LOOKUP_ROWS` + 1 rows reach
+    the driver, and ``None`` is returned when the code table is larger
+    than that, so callers fall back to a join (see :func:`with_code_text`).
+    A code listed twice takes its smallest non-NULL text.
     """
     rows = (codes.where(F.col("tblcodtab") == table)
             .select("tblcodarg", "tbldescri")
             .limit(MAX_LOOKUP_ROWS + 1).collect())
     if len(rows) > MAX_LOOKUP_ROWS:
-        raise ValueError(f"code table {table} exceeds {MAX_LOOKUP_ROWS} rows")
+        return None
     lookup: dict[int, str | None] = {}
     for code, text in sorted(rows, key=lambda r: (r[0] is None, r[0], r[1] is None, r[1])):
         if code is not None and code not in lookup:
@@ -112,6 +114,28 @@ def decode(c: str | Column, lookup: dict[int, str | None]) -> Column:
     return F.try_element_at(F.create_map(*pairs), col_(c))
 
 
+def with_code_text(df: DataFrame, codes: DataFrame, table: int, code_col: str, out_col: str,
+                   rstrip: bool = False) -> DataFrame:
+    """``df`` plus ``out_col``, the dictionary text of ``code_col`` in code table
+    ``table`` (NULL for unknown codes; trailing spaces removed with ``rstrip``).
+
+    A code table within :data:`MAX_LOOKUP_ROWS` (checked by a bounded
+    fetch) becomes a literal map in the expression, with no join.  A larger
+    one is reduced to one text per code and left-joined, and the planner
+    decides from its measured size whether to broadcast it.
+    """
+    lookup = code_lookup(codes, table)
+    if lookup is not None:
+        if rstrip:
+            lookup = {k: (v.rstrip() if v is not None else None) for k, v in lookup.items()}
+        return df.withColumn(out_col, decode(code_col, lookup))
+    text = F.min("tbldescri")
+    texts = (codes.where(F.col("tblcodtab") == table)
+             .groupBy(F.col("tblcodarg").alias("_code"))
+             .agg((F.rtrim(text) if rstrip else text).alias(out_col)))
+    return df.join(texts, df[code_col] == texts["_code"], "left").drop("_code")
+
+
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                     payload: Sequence[str]) -> DataFrame:
     """The row with the smallest ``order`` tuple of each group.

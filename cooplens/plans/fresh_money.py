@@ -49,11 +49,10 @@ from cooplens.functions.rules import (
 )
 from cooplens.operators.relational import (
     as_date,
-    code_lookup,
-    decode,
     keys_repeated,
     latest_snapshot,
     snapshot,
+    with_code_text,
 )
 
 ACCOUNT_GRAIN = ("numerocuenta",)
@@ -148,7 +147,7 @@ def fresh_money_report(
         | F.col("tablaservicio").isin(SEVERANCE_SERVICE, TERM_DEPOSIT_SERVICE))
     joined = _with_owner(moves, accts, person_snapshot(persons, as_of))
     fresh = joined.where(savings_rule() | severance_rule() | term_deposit_rule())
-    methods = code_lookup(codes, CODE_TABLE_PAYMENT_METHOD)
+    fresh = with_code_text(fresh, codes, CODE_TABLE_PAYMENT_METHOD, "formapago", "_formapago")
     out = fresh.select(
         F.col("cip").alias("CodSocio"),
         F.col("nombrecompleto").alias("NombreCompleto"),
@@ -158,7 +157,7 @@ def fresh_money_report(
         F.col("periodocaja").alias("PeriodoCaja"),
         F.col("numerocaja").alias("NumeroCaja"),
         F.col("observacion").alias("Observacion"),
-        decode("formapago", methods).alias("FormaPago"),
+        F.col("_formapago").alias("FormaPago"),
         payment_method_label("formapago").alias("FormaPagoFinal"),
         F.col("fechausuario").alias("FechaUsuario"),
         F.col("codigousuario").alias("CODIGOUSUARIO"),
@@ -196,7 +195,7 @@ def fresh_money_for_period(
              .where(contains_any_ignore_case("observacion", FRESH_MONEY_MEMO_PATTERNS)))
     accts = account_snapshot(accounts, snap).where(code_key("productocodigo") == SAVINGS_PRODUCT)
     joined = _with_owner(moves, accts, person_snapshot(persons, snap))
-    methods = code_lookup(codes, CODE_TABLE_PAYMENT_METHOD)
+    joined = with_code_text(joined, codes, CODE_TABLE_PAYMENT_METHOD, "formapago", "_formapago")
     return joined.select(
         F.col("codigopersona").alias("CodSocio"),
         F.col("nombrecompleto").alias("NombreCompleto"),
@@ -206,7 +205,7 @@ def fresh_money_for_period(
         F.col("periodocaja").alias("PeriodoCaja"),
         F.col("numerocaja").alias("NumeroCaja"),
         F.col("observacion").alias("Observacion"),
-        decode("formapago", methods).alias("FormaPago"),
+        F.col("_formapago").alias("FormaPago"),
         payment_method_label("formapago").alias("FormaPagoFinal"),
         F.col("fechausuario").alias("FechaUsuario"),
     )
@@ -234,7 +233,7 @@ def fresh_money_rolling(
              .where(contains_any_ignore_case("observacion", FRESH_MONEY_MEMO_PATTERNS)))
     accts = account_snapshot(accounts, as_of).where(code_key("productocodigo") == SAVINGS_PRODUCT)
     joined = _with_owner(moves, accts, person_snapshot(persons, as_of))
-    methods = code_lookup(codes, CODE_TABLE_PAYMENT_METHOD)
+    joined = with_code_text(joined, codes, CODE_TABLE_PAYMENT_METHOD, "formapago", "_formapago")
     return joined.select(
         F.col("codigopersona").alias("CodSocio"),
         F.col("nombrecompleto").alias("NombreCompleto"),
@@ -244,7 +243,7 @@ def fresh_money_rolling(
         F.col("periodocaja").alias("PeriodoCaja"),
         F.col("numerocaja").alias("NumeroCaja"),
         F.col("observacion").alias("Observacion"),
-        decode("formapago", methods).alias("FormaPago"),
+        F.col("_formapago").alias("FormaPago"),
         payment_method_label("formapago").alias("FormaPagoFinal"),
         F.col("fechausuario").alias("FechaUsuario"),
         F.col("codigousuario").alias("CODIGOUSUARIO"),
@@ -320,11 +319,11 @@ def member_statement(
                              & entered_between(start, end, "fechamovimiento")
                              & F.col("tipomovimiento").isNotNull()
                              & (F.col("tipomovimiento") != 5)))
-    kinds = code_lookup(codes, CODE_TABLE_MOVEMENT_TYPE)
     tipo = (F.when(F.col("tipomovimiento").isin(1, 3, 5, 7), F.lit("ENTRADA"))
             .when(F.col("tipomovimiento").isin(2, 4, 6, 8), F.lit("SALIDA"))
             .otherwise(F.lit(" ")))
     rows = moves.join(own, "numerocuenta", "inner").join(cip, "codigopersona", "left")
+    rows = with_code_text(rows, codes, CODE_TABLE_MOVEMENT_TYPE, "tipomovimiento", "_tipo")
     return rows.select(
         F.col("cip").alias("CIP"),
         F.col("numerocuenta").alias("NUMEROCUENTA"),
@@ -333,7 +332,7 @@ def member_statement(
         F.col("importe1").alias("IMPORTE"),
         tipo.alias("TIPO"),
         first_letter("monedadescri").alias("MONEDA"),
-        decode("tipomovimiento", kinds).alias("DESCRIPCION"),
+        F.col("_tipo").alias("DESCRIPCION"),
         F.col("observacion").alias("OBSERVACION"),
     ).orderBy("FECHAMOVIMIENTO", "NUMEROCAJA")
 

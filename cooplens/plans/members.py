@@ -24,7 +24,7 @@ from cooplens.functions.rules import (
     MEMBER_RETIRED,
     RESIGNATION_DONE_STATES,
 )
-from cooplens.operators.relational import as_date, code_lookup, decode, snapshot
+from cooplens.operators.relational import as_date, snapshot, with_code_text
 
 PERSON_GRAIN = ("codigopersona",)
 NO_INFO = "Sin informacion"
@@ -114,14 +114,14 @@ def resignation_status(persons: DataFrame, members: DataFrame, resignations: Dat
               .where(F.col("cip").isNotNull() & (F.col("codigoagencia") != BACK_OFFICE_BRANCH)))
     kept = members.where(F.col("situacion") != MEMBER_EXCLUDED).select("codigopersona")
     people = people.join(kept, "codigopersona", "left_semi")
-    states = code_lookup(codes, CODE_TABLE_RESIGNATION_STATE)
     reqs = resignations.select("codigopersona", "estadorenuncia").distinct()
     rows = people.join(reqs, "codigopersona", "left")
+    rows = with_code_text(rows, codes, CODE_TABLE_RESIGNATION_STATE, "estadorenuncia", "_estado")
     return rows.select(
         F.col("cip").alias("CIP"),
         F.col("nombrecompleto").alias("NOMBRE"),
         F.col("codigopersona").alias("CODIGOPERSONA"),
-        decode("estadorenuncia", states).alias("ESTADORENUNCIA"),
+        F.col("_estado").alias("ESTADORENUNCIA"),
         F.lit(None).cast("date").alias("FECHAAPROBACION"),
         F.lit(None).cast("string").alias("USUARIO"),
     ).distinct()
