@@ -47,7 +47,7 @@ def test_code_reload_numbers_in_code_order(spark):
 def test_large_code_tables_are_joined_with_the_same_result(spark, sf001, monkeypatch):
     import cooplens.jobs as jobs
     from cooplens.operators import relational
-    from conftest import rows_bag
+    from checking import rows_bag
 
     inline = {n: rows_bag(getattr(jobs, n)(spark, sf001).collect())
               for n in ("decoded_movements", "resignation_status", "fresh_money_report")}

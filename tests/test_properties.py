@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import cooplens.jobs as jobs
-from conftest import rows_bag
+from checking import rows_bag
 from cooplens.functions.expressions import null_safe_not_in
 from cooplens.operators.relational import first_per_group, sequential_ids
 from cooplens.sources.tables import read_table
