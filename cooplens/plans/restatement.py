@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cooplens.operators.relational import keys_repeated, sequential_ids
@@ -28,9 +28,14 @@ def repeated_consolidated_keys(consolidated: DataFrame) -> DataFrame:
 
 
 def _restated(consolidated: DataFrame) -> DataFrame:
-    """Consolidated rows with a unique key and a non-zero difference."""
-    unique = consolidated.join(repeated_consolidated_keys(consolidated).drop("Filas"),
-                               list(KEY), "left_anti")
+    """Consolidated rows with a unique key and a non-zero difference.
+
+    Key multiplicity is a count over a window on the key, so the
+    consolidated figures are scanned and shuffled once (by key, which a
+    following join on the key reuses).
+    """
+    per_key = F.count(F.lit(1)).over(Window.partitionBy(*KEY))
+    unique = consolidated.withColumn("_n", per_key).where(F.col("_n") == 1)
     return unique.where(F.col("diferencia") != 0).select(
         *KEY, *[F.col(m).alias(f"{m}_actualizado") for m in MEASURES],
         F.lit(True).alias("_restated"))
