@@ -28,14 +28,25 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-_DOC_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
-_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
-
 #: Rows handed back to Spark per Arrow batch.
 BATCH_ROWS = 10_000
 
 
+def _local(tag: str) -> str:
+    """Element or attribute name without its namespace, so transitional and
+    strict workbooks (which use different namespace URIs) read alike."""
+    return tag.rsplit("}", 1)[-1]
+
+
+def _children(el: ET.Element, name: str) -> list[ET.Element]:
+    return [c for c in el if _local(c.tag) == name]
+
+
+def _child(el: ET.Element, name: str) -> ET.Element | None:
+    found = _children(el, name)
+    return found[0] if found else None
+
+
 def _column_index(ref: str) -> int:
     """Zero-based column of a cell reference such as ``C12``."""
     n = 0
@@ -50,32 +61,60 @@ def _text_of(item: ET.Element) -> str:
     """Text of a string item: plain ``t`` or rich-text runs, without phonetic hints."""
     parts = []
     for child in item:
-        if child.tag == f"{_MAIN}t":
+        name = _local(child.tag)
+        if name == "t":
             parts.append(child.text or "")
-        elif child.tag == f"{_MAIN}r":
-            t = child.find(f"{_MAIN}t")
+        elif name == "r":
+            t = _child(child, "t")
             parts.append(t.text or "" if t is not None else "")
     return "".join(parts)
 
 
-def _shared_strings(z: zipfile.ZipFile) -> list[str]:
-    if "xl/sharedStrings.xml" not in z.namelist():
+def _relationships(z: zipfile.ZipFile, part: str) -> list[tuple[str, str, str]]:
+    """``(id, type, archive path)`` of the relationships of ``part``."""
+    folder, _, name = part.rpartition("/")
+    rels_path = f"{folder}/_rels/{name}.rels" if folder else f"_rels/{name}.rels"
+    if rels_path not in z.namelist():
+        return []
+    out = []
+    for r in ET.fromstring(z.read(rels_path)):
+        target = r.get("Target", "")
+        path = target.lstrip("/") if target.startswith("/") else (
+            f"{folder}/{target}" if folder else target)
+        out.append((r.get("Id"), r.get("Type", ""), path))
+    return out
+
+
+def _workbook_part(z: zipfile.ZipFile) -> str:
+    for _, kind, path in _relationships(z, ""):
+        if kind.endswith("/officeDocument"):
+            return path
+    return "xl/workbook.xml"
+
+
+def _shared_strings(z: zipfile.ZipFile, book_part: str) -> list[str]:
+    """The shared-string table: the part the workbook's relationships name,
+    else ``sharedStrings.xml`` beside the workbook part, else none."""
+    parts = [p for _, kind, p in _relationships(z, book_part) if kind.endswith("/sharedStrings")]
+    folder = book_part.rpartition("/")[0]
+    parts.append(f"{folder}/sharedStrings.xml" if folder else "sharedStrings.xml")
+    present = [p for p in parts if p in z.namelist()]
+    if not present:
         return []
-    root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-    return [_text_of(si) for si in root.findall(f"{_MAIN}si")]
+    root = ET.fromstring(z.read(present[0]))
+    return [_text_of(si) for si in _children(root, "si")]
 
 
-def _sheet_part(z: zipfile.ZipFile, sheet: str | None) -> tuple[str, str]:
+def _sheet_part(z: zipfile.ZipFile, book_part: str, sheet: str | None) -> tuple[str, str]:
     """(sheet name, archive path) of the named sheet, or of the first one."""
-    book = ET.fromstring(z.read("xl/workbook.xml"))
-    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-    targets = {r.get("Id"): r.get("Target") for r in rels.findall(f"{_PKG_REL}Relationship")}
-    for s in book.find(f"{_MAIN}sheets"):
+    book = ET.fromstring(z.read(book_part))
+    targets = {rid: path for rid, _, path in _relationships(z, book_part)}
+    sheets = _child(book, "sheets")
+    for s in (sheets if sheets is not None else []):
         name = s.get("name")
         if sheet is None or name.strip().lower() == sheet.strip().lower():
-            target = targets[s.get(f"{_DOC_REL}id")]
-            path = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
-            return name, path
+            rid = next(v for k, v in s.attrib.items() if _local(k) == "id" and k != "sheetId")
+            return name, targets[rid]
     raise ValueError(f"workbook has no sheet named {sheet!r}")
 
 
@@ -92,9 +131,9 @@ def _number_text(v: str) -> str:
 def _cell_value(c: ET.Element, shared: list[str]) -> str | None:
     kind = c.get("t", "n")
     if kind == "inlineStr":
-        item = c.find(f"{_MAIN}is")
+        item = _child(c, "is")
         return _text_of(item) if item is not None else None
-    v = c.find(f"{_MAIN}v")
+    v = _child(c, "v")
     if v is None or v.text is None:
         return None
     if kind == "s":
@@ -103,7 +142,7 @@ def _cell_value(c: ET.Element, shared: list[str]) -> str | None:
         return "TRUE" if v.text.strip() == "1" else "FALSE"
     if kind == "e":
         return None
-    if kind == "str":
+    if kind in ("str", "d"):
         return v.text
     return _number_text(v.text)
 
@@ -116,18 +155,19 @@ def sheet_rows(content: bytes, sheet: str | None = None) -> Iterator[tuple[str,
     as one XML tree.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as z:
-        shared = _shared_strings(z)
-        name, part = _sheet_part(z, sheet)
+        book_part = _workbook_part(z)
+        shared = _shared_strings(z, book_part)
+        name, part = _sheet_part(z, book_part, sheet)
         with z.open(part) as fp:
             next_row = 1
             for _, el in ET.iterparse(fp, events=("end",)):
-                if el.tag != f"{_MAIN}row":
+                if _local(el.tag) != "row":
                     continue
                 number = int(el.get("r", next_row))
                 next_row = number + 1
                 cells: list = []
                 pos = 0
-                for c in el.findall(f"{_MAIN}c"):
+                for c in _children(el, "c"):
                     ref = c.get("r")
                     pos = _column_index(ref) if ref else pos
                     while len(cells) <= pos:

@@ -113,3 +113,26 @@ def test_support_rows_reject_text_in_a_number_column(spark, folder):
     sheets = read_workbooks(spark, folder, ledger.SUPPORT_COLUMNS, "Hoja1")
     with pytest.raises(Exception):
         ledger.load_support_rows(sheets).collect()
+
+
+def test_strict_workbook_found_through_package_relationships(scratch):
+    strict = 'xmlns="http://purl.oclc.org/ooxml/spreadsheetml/main"'
+    rel = 'xmlns:r="http://purl.oclc.org/ooxml/officeDocument/relationships"'
+    doc = "http://purl.oclc.org/ooxml/officeDocument/relationships"
+    path = os.path.join(scratch, "strict.xlsx")
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("_rels/.rels", f'<Relationships xmlns="{PKG}"><Relationship Id="rId1" '
+                                  f'Type="{doc}/officeDocument" Target="book/main.xml"/></Relationships>')
+        z.writestr("book/main.xml", f'<workbook {strict} {rel}><sheets>'
+                                    '<sheet name="Hoja1" sheetId="1" r:id="rId7"/></sheets></workbook>')
+        z.writestr("book/_rels/main.xml.rels", f'<Relationships xmlns="{PKG}">'
+                   f'<Relationship Id="rId7" Type="{doc}/worksheet" Target="hojas/h.xml"/>'
+                   f'<Relationship Id="rId8" Type="{doc}/sharedStrings" Target="textos.xml"/>'
+                   '</Relationships>')
+        z.writestr("book/hojas/h.xml", f'<worksheet {strict}><sheetData>'
+                   '<row r="1"><c r="A1" t="s"><v>0</v></c></row>'
+                   '<row r="2"><c r="A2"><v>12</v></c></row></sheetData></worksheet>')
+        z.writestr("book/textos.xml", f"<sst {strict}><si><t>Area</t></si></sst>")
+    with open(path, "rb") as f:
+        rows = list(sheet_rows(f.read()))
+    assert rows == [("Hoja1", 1, ["Area"]), ("Hoja1", 2, ["12"])]
