@@ -16,6 +16,7 @@ from cooplens.functions.rules import PAYMENT_METHOD_LABELS
 
 
 def col_(c: str | Column) -> Column:
+    """A column given by name or as a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 

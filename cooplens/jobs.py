@@ -45,12 +45,15 @@ def report_date(spark: SparkSession, tables_dir: str, as_of: dt.date | str | Non
 
 
 def _fresh_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ...]:
+    """Movements, accounts, persons and the code dictionary of a folder."""
     return tuple(read_table(spark, tables_dir, t) for t in ("movements", "accounts", "persons", "codes"))
 
 
 # --- fresh money -----------------------------------------------------------
 
 def fresh_money_report(spark, tables_dir, as_of=None, excluded_users=fm.DEFAULT_EXCLUDED_USERS):
+    """Weekly fresh money: savings, severance and term-deposit inflows of the seven
+    days ending at ``as_of`` (default: the latest snapshot)."""
     as_of = report_date(spark, tables_dir, as_of)
     return fm.fresh_money_report(*_fresh_inputs(spark, tables_dir), as_of, excluded_users)
 
@@ -67,29 +70,37 @@ def fresh_money_for_period(spark, tables_dir, snap=None, period=None, start=None
 
 
 def fresh_money_rolling(spark, tables_dir, as_of=None):
+    """Eight-day savings fresh-money extract ending at ``as_of``, limited to the
+    cash period of its first day; repeated movements stay."""
     as_of = report_date(spark, tables_dir, as_of)
     return fm.fresh_money_rolling(*_fresh_inputs(spark, tables_dir), as_of)
 
 
 def opening_balances(spark, tables_dir, as_of=None):
+    """Balance a week before ``as_of`` of each account in the rolling extract."""
     as_of = report_date(spark, tables_dir, as_of)
     fresh = fm.fresh_money_rolling(*_fresh_inputs(spark, tables_dir), as_of)
     return fm.opening_balances(read_table(spark, tables_dir, "accounts"), fresh, as_of)
 
 
 def inflow_by_account(spark, tables_dir, as_of=None):
+    """Rolling fresh-money inflow per member and account."""
     return fm.inflow_by_account(fresh_money_rolling(spark, tables_dir, as_of))
 
 
 def fresh_money_grain_audit(spark, tables_dir, as_of=None):
+    """Rows against distinct tills, accounts, members and account-time pairs
+    of the rolling extract."""
     return fm.grain_audit(fresh_money_rolling(spark, tables_dir, as_of))
 
 
 def repeated_fresh_accounts(spark, tables_dir, as_of=None):
+    """Accounts with more than one row in the rolling extract."""
     return fm.repeated_accounts(fresh_money_rolling(spark, tables_dir, as_of))
 
 
 def fresh_money_by_branch(spark, tables_dir, as_of=None, excluded_users=fm.DEFAULT_EXCLUDED_USERS):
+    """Weekly fresh money per branch, currency and product."""
     as_of = report_date(spark, tables_dir, as_of)
     report = fm.fresh_money_report(*_fresh_inputs(spark, tables_dir), as_of, excluded_users,
                                    with_branch=True)
@@ -111,6 +122,8 @@ def member_statement(spark, tables_dir, person=None, start=None, end=None):
 # --- risk outflows ---------------------------------------------------------
 
 def risk_outflows(spark, tables_dir, snap=None):
+    """Teller cash and cheque withdrawals of individuals plus their settled bank
+    transfers, as one deduplicated list (snapshot ``snap``, default the latest)."""
     snap = report_date(spark, tables_dir, snap)
     t = {n: read_table(spark, tables_dir, n) for n in ("movements", "accounts", "persons", "transfers")}
     return out.risk_outflows(t["movements"], t["accounts"], t["persons"], t["transfers"], snap)
@@ -135,6 +148,7 @@ def first_outflow_branch(spark, tables_dir, day=None):
 
 
 def outflow_totals_by_branch(spark, tables_dir, snap=None):
+    """Daily teller outflow totals of individuals per branch and currency."""
     snap = report_date(spark, tables_dir, snap)
     return out.outflow_totals_by_branch(read_table(spark, tables_dir, "movements"),
                                         read_table(spark, tables_dir, "accounts"),
@@ -144,36 +158,43 @@ def outflow_totals_by_branch(spark, tables_dir, snap=None):
 # --- lending ---------------------------------------------------------------
 
 def daily_disbursements(spark, tables_dir, as_of=None, since=LENDING_SINCE):
+    """Disbursed amount, count and rate-weighted amount per day and currency."""
     as_of = report_date(spark, tables_dir, as_of)
     return lend.daily_disbursements(read_table(spark, tables_dir, "loans"), as_of, since)
 
 
 def mtd_average_ticket(spark, tables_dir, as_of=None, since=LENDING_SINCE):
+    """Month-to-date average loan ticket per currency and day."""
     return lend.mtd_average_ticket(daily_disbursements(spark, tables_dir, as_of, since))
 
 
 def mtd_weighted_rate(spark, tables_dir, as_of=None, since=LENDING_SINCE):
+    """Month-to-date amount-weighted extra rate per currency and day."""
     return lend.mtd_weighted_rate(daily_disbursements(spark, tables_dir, as_of, since))
 
 
 def new_member_loan_flags(spark, tables_dir, as_of=None, months=lend.NEW_MEMBER_MONTHS):
+    """Loans of the snapshot flagged when disbursed within ``months`` of joining."""
     as_of = report_date(spark, tables_dir, as_of)
     return lend.flag_new_member_loans(read_table(spark, tables_dir, "loans"),
                                       read_table(spark, tables_dir, "members"), as_of, months)
 
 
 def new_member_share(spark, tables_dir, as_of=None, since=LENDING_SINCE):
+    """Share of each day's disbursed amount that went to new members."""
     as_of = report_date(spark, tables_dir, as_of)
     return lend.new_member_share(new_member_loan_flags(spark, tables_dir, as_of), as_of, since)
 
 
 def management_kpis(spark, tables_dir, as_of=None, since=LENDING_SINCE):
+    """The management dashboard's long table of daily lending metrics."""
     as_of = report_date(spark, tables_dir, as_of)
     return lend.management_kpis(read_table(spark, tables_dir, "loans"),
                                 read_table(spark, tables_dir, "members"), as_of, since)
 
 
 def disbursements_by_product(spark, tables_dir, as_of=None):
+    """Monthly disbursed amount, count and borrowers per product and currency."""
     as_of = report_date(spark, tables_dir, as_of)
     return lend.disbursements_by_product(read_table(spark, tables_dir, "loans"), as_of)
 
@@ -181,68 +202,82 @@ def disbursements_by_product(spark, tables_dir, as_of=None):
 # --- loan run-off ----------------------------------------------------------
 
 def instalment_settlement(spark, tables_dir):
+    """Settlement or partial-payment date of every scheduled instalment."""
     return ro.instalment_settlement(read_table(spark, tables_dir, "loan_schedule"),
                                     read_table(spark, tables_dir, "instalment_payments"))
 
 
 def payment_loan_codes(spark, tables_dir):
+    """Instalment payments with their loan code and whether it was scheduled."""
     return ro.payment_loan_codes(read_table(spark, tables_dir, "instalment_payments"),
                                  read_table(spark, tables_dir, "loan_schedule"))
 
 
 def runoff_summary(spark, tables_dir):
+    """Balance and overdue principal by division, unit, officer, member, loan,
+    product and portfolio-purchase flag."""
     return ro.runoff_summary(read_table(spark, tables_dir, "loan_schedule"))
 
 
 def amortisation_matrix(spark, tables_dir, as_of=None, horizon_days=ro.RUNOFF_HORIZON_DAYS):
+    """Principal due per loan, one ``yyyy-MM`` column per month of the horizon."""
     as_of = report_date(spark, tables_dir, as_of)
     return ro.amortisation_matrix(read_table(spark, tables_dir, "loan_schedule"), as_of,
                                   horizon_days)
 
 
 def overdue_loans(spark, tables_dir, as_of=None):
+    """Loans with overdue unpaid instalments at ``as_of``."""
     as_of = report_date(spark, tables_dir, as_of)
     return ro.overdue_loans(read_table(spark, tables_dir, "loan_schedule"), as_of)
 
 
 def payment_delay_profile(spark, tables_dir):
+    """Days from due date to settlement, per product and month due."""
     return ro.payment_delay_profile(read_table(spark, tables_dir, "loan_schedule"),
                                     read_table(spark, tables_dir, "instalment_payments"))
 
 
 def loan_due_months(spark, tables_dir):
+    """Each loan's due months as one ordered list, and its instalment count."""
     return ro.loan_due_months(read_table(spark, tables_dir, "loan_schedule"))
 
 
 # --- membership ------------------------------------------------------------
 
 def _members_inputs(spark, tables_dir):
+    """Persons, members and resignations of a folder."""
     return tuple(read_table(spark, tables_dir, t) for t in ("persons", "members", "resignations"))
 
 
 def member_lifecycle(spark, tables_dir, as_of=None, since=LENDING_SINCE):
+    """Members who joined or left since ``since``, for the branch membership report."""
     as_of = report_date(spark, tables_dir, as_of)
     return mem.member_lifecycle(*_members_inputs(spark, tables_dir), as_of, since)
 
 
 def member_lifecycle_basic(spark, tables_dir, as_of=None, since=LENDING_SINCE):
+    """The earlier 16-column form of the membership report."""
     as_of = report_date(spark, tables_dir, as_of)
     return mem.member_lifecycle(*_members_inputs(spark, tables_dir), as_of, since, basic=True)
 
 
 def resignation_status(spark, tables_dir, as_of=None):
+    """Members with the described status of each resignation request."""
     as_of = report_date(spark, tables_dir, as_of)
     return mem.resignation_status(*_members_inputs(spark, tables_dir),
                                   read_table(spark, tables_dir, "codes"), as_of)
 
 
 def monthly_member_flows(spark, tables_dir, as_of=None, since=LENDING_SINCE):
+    """Members joining and leaving per month and branch."""
     as_of = report_date(spark, tables_dir, as_of)
     return mem.monthly_member_flows(read_table(spark, tables_dir, "members"),
                                     read_table(spark, tables_dir, "resignations"), as_of, since)
 
 
 def member_status_history(spark, tables_dir):
+    """Each member's status as validity intervals over the weekly snapshots."""
     return mem.member_status_history(read_table(spark, tables_dir, "members"))
 
 
@@ -255,69 +290,83 @@ PROFILE_TABLES = {**TOTALS_TABLES, "loan_schedule": "fecini"}
 
 
 def control_totals(spark, tables_dir, tables=None):
+    """Control totals per table and load date as a long table."""
     tables = tables or TOTALS_TABLES
     return qa.control_totals({n: (read_table(spark, tables_dir, n), d) for n, d in tables.items()})
 
 
 def control_totals_wide(spark, tables_dir, table="movements"):
+    """One table's control totals, one row per date and one column per measure."""
     df = read_table(spark, tables_dir, table)
     totals = qa.control_totals_of(df, table, TOTALS_TABLES[table])
     return qa.control_totals_wide(totals, table, qa.wide_measures(df))
 
 
 def profile_table(spark, tables_dir, table="movements", date_col="dw_fechacarga"):
+    """Column profile of one table per value of its date column."""
     return qa.profile_table(read_table(spark, tables_dir, table), date_col)
 
 
 def profile_tables(spark, tables_dir, tables=None):
+    """Column profiles of several tables, each with its own date column."""
     tables = tables or PROFILE_TABLES
     return qa.profile_tables({n: (read_table(spark, tables_dir, n), d) for n, d in tables.items()})
 
 
 def load_completeness(spark, tables_dir, as_of=None, date_col="dw_fechacarga",
                       first="2024-01-01"):
+    """Rows loaded at each month end and each day of the current month."""
     as_of = report_date(spark, tables_dir, as_of)
     return qa.load_completeness(read_table(spark, tables_dir, "movements"), date_col, as_of, first)
 
 
 def repeated_rows_audit(spark, tables_dir):
+    """Rows, distinct rows and exact repeats of each delivered table."""
     names = ("persons", "members", "resignations", "accounts", "movements", "transfers", "loans",
              "instalment_payments")
     return qa.repeated_rows_audit({n: read_table(spark, tables_dir, n) for n in names})
 
 
 def orphan_movements(spark, tables_dir):
+    """Movements whose account is in no account snapshot, per load date."""
     return qa.orphan_movements(read_table(spark, tables_dir, "movements"),
                                read_table(spark, tables_dir, "accounts"))
 
 
 def late_load_report(spark, tables_dir, max_lag=1):
+    """Movements loaded more than ``max_lag`` days after their accounting date."""
     return qa.late_load_report(read_table(spark, tables_dir, "movements"), max_lag)
 
 
 def snapshot_gaps(spark, tables_dir):
+    """Entities present in one weekly snapshot and missing from the next."""
     keys = {"persons": "codigopersona", "accounts": "numerocuenta", "members": "codigopersona",
             "loans": "codigosolicitud"}
     return qa.snapshot_gaps({n: (read_table(spark, tables_dir, n), k) for n, k in keys.items()})
 
 
 def account_snapshot_changes(spark, tables_dir):
+    """Accounts opened, vanished or changed between consecutive snapshots."""
     return qa.account_snapshot_changes(read_table(spark, tables_dir, "accounts"))
 
 
 def balance_totals_by_product(spark, tables_dir):
+    """Deposit balances per snapshot, product and currency."""
     return qa.balance_totals_by_product(read_table(spark, tables_dir, "accounts"))
 
 
 def approx_daily_active_accounts(spark, tables_dir):
+    """Estimated distinct active accounts per day and branch (HLL sketch)."""
     return qa.approx_daily_active_accounts(read_table(spark, tables_dir, "movements"))
 
 
 def approx_amount_quantiles(spark, tables_dir):
+    """Approximate median and 95th percentile of amounts per branch and type."""
     return qa.approx_amount_quantiles(read_table(spark, tables_dir, "movements"))
 
 
 def top_accounts_by_volume(spark, tables_dir, top=20):
+    """The twenty accounts with most movements each month."""
     return qa.top_accounts_by_volume(read_table(spark, tables_dir, "movements"), top)
 
 
@@ -330,6 +379,7 @@ def default_run_time(spark, tables_dir):
 
 
 def restatement_log(spark, tables_dir, now=None, last_id=0):
+    """Audit rows for term deposits whose consolidated figures differ."""
     now = now or default_run_time(spark, tables_dir)
     return rst.restatement_log(read_table(spark, tables_dir, "fresh_deposits"),
                                read_table(spark, tables_dir, "fresh_deposits_consolidated"),
@@ -337,6 +387,7 @@ def restatement_log(spark, tables_dir, now=None, last_id=0):
 
 
 def apply_restatement(spark, tables_dir, now=None):
+    """The current term-deposit table with the consolidated figures applied."""
     now = now or default_run_time(spark, tables_dir)
     return rst.apply_restatement(read_table(spark, tables_dir, "fresh_deposits"),
                                  read_table(spark, tables_dir, "fresh_deposits_consolidated"), now)
@@ -359,11 +410,13 @@ def restate_fresh_money(spark, current: VersionedTable, consolidated: DataFrame,
 # --- ledger and reference data --------------------------------------------
 
 def load_sample(spark, tables_dir, load_date=None, n=20):
+    """Distinct load and accounting dates of an ordered sample of one load."""
     load_date = report_date(spark, tables_dir, load_date)
     return led.load_sample(read_table(spark, tables_dir, "movements"), load_date, n)
 
 
 def reload_code_dictionary(spark, tables_dir):
+    """Support-table rows from the code dictionary, numbered without gaps."""
     return led.reload_code_dictionary(read_table(spark, tables_dir, "codes"))
 
 
@@ -377,6 +430,7 @@ def ingest_support_workbooks(spark, workbooks_dir, sheet=None):
 
 
 def movement_sequence_numbers(spark, tables_dir, start=0):
+    """Gap-free ids over the whole movement fact in load order."""
     return led.movement_sequence_numbers(read_table(spark, tables_dir, "movements"), start)
 
 
@@ -389,6 +443,7 @@ def decoded_movements(spark, tables_dir, start=None, end=None):
 
 
 def orphan_account_owners(spark, tables_dir):
+    """Transfer accounts without a member code, with all their owners."""
     working = read_table(spark, tables_dir, "transfers").select("numerocuenta", "codigosocio")
     return led.orphan_account_owners(working, read_table(spark, tables_dir, "accounts"),
                                      read_table(spark, tables_dir, "persons"))
@@ -409,10 +464,12 @@ def ingest_movements(spark, tables_dir, fact_path=None, quarantine_path=None):
 
 
 def movement_quarantine(spark, tables_dir):
+    """Movement rows that break a validation rule, with the first rule broken."""
     return ing.movement_quarantine(read_table(spark, tables_dir, "movements"))
 
 
 def load_account_snapshots(spark, tables_dir, path=None):
+    """Load the account snapshots partitioned by load date and return them."""
     ensure_checkpoint_dir(spark)
     path = path or scratch_path(spark, f"account_snapshots_{uuid.uuid4().hex[:8]}")
     accounts = read_table(spark, tables_dir, "accounts")

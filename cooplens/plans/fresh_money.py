@@ -84,11 +84,13 @@ def savings_rule() -> F.Column:
 
 
 def severance_rule() -> F.Column:
+    """Severance (CTS) deposits: service 103 paid by one of the fresh-money methods."""
     return ((F.col("tablaservicio") == SEVERANCE_SERVICE)
             & F.col("formapago").isin(list(FRESH_MONEY_PAYMENT_METHODS)))
 
 
 def term_deposit_rule() -> F.Column:
+    """Term deposits (DPF): service 102 paid in cash."""
     return (F.col("tablaservicio") == TERM_DEPOSIT_SERVICE) & (F.col("formapago") == 1)
 
 
@@ -102,6 +104,8 @@ def teller_inflows(movements: DataFrame) -> DataFrame:
 
 
 def account_snapshot(accounts: DataFrame, as_of: dt.date) -> DataFrame:
+    """The ``as_of`` account snapshot, one row per account, with the columns the
+    fresh-money rules read."""
     cols = ["numerocuenta", "codigopersona", "moneda", "monedadescri", "productocodigo",
             "tablaservicio", "dw_fechacarga"]
     return snapshot(accounts.select(*cols), as_of, ACCOUNT_GRAIN).drop("dw_fechacarga")
@@ -109,6 +113,7 @@ def account_snapshot(accounts: DataFrame, as_of: dt.date) -> DataFrame:
 
 def person_snapshot(persons: DataFrame, as_of: dt.date,
                     cols: Sequence[str] = ("codigopersona", "cip", "nombrecompleto")) -> DataFrame:
+    """The ``as_of`` person snapshot, one row per person, with ``cols``."""
     return snapshot(persons.select(*cols, "dw_fechacarga"), as_of, PERSON_GRAIN).drop("dw_fechacarga")
 
 
