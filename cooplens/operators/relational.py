@@ -9,7 +9,7 @@ checked, small number of rows.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -164,6 +164,33 @@ def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     return df.where(~F.coalesce(predicate, F.lit(False)))
 
 
+def update_where(df: DataFrame, values: Mapping[str, object],
+                 predicate: Column | None = None) -> DataFrame:
+    """Rows as ``UPDATE ... SET col = value [WHERE predicate]`` leaves them.
+
+    ``values`` maps column names to new values (Columns or literals, cast
+    to the column's type).  Without ``predicate`` every row changes; with
+    one, only rows where it is true do (a NULL test leaves the row as it
+    was).  The result is a new DataFrame to publish as the table's next
+    version.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    unknown = set(values) - set(types)
+    if unknown:
+        raise ValueError(f"columns not in the table: {sorted(unknown)}")
+    hit = F.coalesce(predicate, F.lit(False)) if predicate is not None else F.lit(True)
+    return df.withColumns({
+        name: F.when(hit, (v if isinstance(v, Column) else F.lit(v)).cast(types[name]))
+               .otherwise(F.col(name))
+        for name, v in values.items()})
+
+
+def stamped(df: DataFrame, **constants: object) -> DataFrame:
+    """A copy of ``df`` with constant columns added, such as a load status or
+    the report date (``SELECT *, constant AS name``)."""
+    return df.withColumns({name: F.lit(value) for name, value in constants.items()})
+
+
 def unpivot_non_null(df: DataFrame, ids: Sequence[str], values: Sequence[str],
                      name_col: str, value_col: str) -> DataFrame:
     """Columns to rows, dropping NULL values as SQL ``UNPIVOT`` does."""

@@ -68,3 +68,17 @@ def test_code_text_takes_the_smallest_text_of_a_repeated_code(spark, monkeypatch
         monkeypatch.setattr(relational, "MAX_LOOKUP_ROWS", limit)
         got = relational.with_code_text(df, codes, 21, "formapago", "t", rstrip=True)
         assert sorted((r.formapago, r.t) for r in got.collect()) == [(1, "Caja"), (2, None), (3, None)]
+
+
+def test_update_where_changes_only_rows_whose_test_is_true(spark):
+    from cooplens.operators.relational import stamped, update_where
+
+    df = spark.createDataFrame([("a", 1, 10), ("b", None, 20), ("c", 3, 30)],
+                               "k string, flag int, v int")
+    out = update_where(df, {"v": 0, "k": F.upper("k")}, F.col("flag") > 1)
+    assert sorted(tuple(r) for r in out.collect()) == [("C", 3, 0), ("a", 1, 10), ("b", None, 20)]
+    everything = update_where(df, {"v": F.col("v") + 1})
+    assert sorted(r.v for r in everything.collect()) == [11, 21, 31]
+    with_date = stamped(df, Estado=1, FechaActualizacion=dt.date(2024, 6, 30))
+    assert with_date.columns == ["k", "flag", "v", "Estado", "FechaActualizacion"]
+    assert {r.FechaActualizacion for r in with_date.collect()} == {dt.date(2024, 6, 30)}
