@@ -68,20 +68,38 @@ def deduplicated(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFra
             .dropDuplicatesWithinWatermark(["numerocaja"]))
 
 
+def static_join_side(df: DataFrame, key: str) -> DataFrame:
+    """A static table prepared to be joined with a stream on ``key``.
+
+    Streaming queries plan each micro-batch without adaptive execution, so
+    a static side too large to broadcast would be read and shuffled again
+    in every micro-batch.  Hash-partitioning it once on the join key (into
+    ``spark.sql.shuffle.partitions`` parts, the partitioning each batch's
+    shuffle uses) and persisting it lets every batch shuffle only its own
+    rows.  Persisted blocks lost with an executor are recomputed from the
+    table.
+    """
+    from pyspark import StorageLevel
+
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def fresh_money_daily(stream: DataFrame, accounts: DataFrame,
                       lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Daily fresh-money totals per currency and rule, as a streaming aggregate.
 
     ``accounts`` is a static snapshot (one row per account); the join with
-    the stream is a stream-static join, broadcast by the planner when the
-    snapshot is small.
+    the stream is a stream-static join against :func:`static_join_side`,
+    broadcast by the planner when the snapshot is small.
     """
     moves = deduplicated(stream.where(
         F.col("periodocaja").isNotNull() & (F.col("estado") == 1)
         & F.col("tipomovimiento").isin(list(INFLOW_MOVEMENT_TYPES))
         & ~F.col("codigoagencia").isin(list(EXCLUDED_BRANCHES))), lateness)
-    rows = moves.join(accounts.select("numerocuenta", "productocodigo", "tablaservicio",
-                                      "monedadescri"), "numerocuenta", "inner")
+    side = static_join_side(accounts.select("numerocuenta", "productocodigo", "tablaservicio",
+                                            "monedadescri"), "numerocuenta")
+    rows = moves.join(side, "numerocuenta", "inner")
     method_ok = F.col("formapago").isin(list(FRESH_MONEY_PAYMENT_METHODS))
     regla = (F.when((code_key("productocodigo") == SAVINGS_PRODUCT) & method_ok
                     & contains_any_ignore_case("observacion", FRESH_MONEY_MEMO_PATTERNS),
