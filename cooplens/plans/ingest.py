@@ -100,7 +100,8 @@ def load_account_snapshots(accounts: DataFrame, path: str) -> DataFrame:
     """Write weekly account snapshots partitioned by load date; reloading a date
     replaces only that partition.  Returns the loaded rows."""
     rows = account_snapshot_rows(accounts)
-    write_partitions(rows, path, ["dw_fechacarga"])
+    write_partitions(clustered_for_write(rows, ["dw_fechacarga"], "numerocuenta"), path,
+                     ["dw_fechacarga"])
     return rows
 
 
