@@ -16,7 +16,9 @@ from pyspark.sql import SparkSession
 #: broadcast joins from the *measured* size of a shuffle stage, so a
 #: dimension is broadcast only when it really is small; larger sides stay
 #: sort-merge joins, and skewed partitions (one hot account can hold a
-#: third of all movements) are split by the skew-join rule.
+#: third of all movements) are split by the skew-join rule.  Runtime bloom
+#: filters let a selective side (a week of movements) prune the scan of a
+#: large one (a full account snapshot) before the join shuffles it.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -25,6 +27,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64MB",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
