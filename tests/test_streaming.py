@@ -65,3 +65,21 @@ def test_upsert_rewrites_only_the_months_a_batch_touches(spark, scratch):
     rows = sorted((r.Fecha, r.Moneda or "", r.Filas) for r in sm.read_upserted(spark, path).collect())
     assert rows == [(dt.date(2024, 1, 5), "S", 1), (dt.date(2024, 2, 5), "S", 20),
                     (dt.date(2024, 2, 6), "", 30), (dt.date(2024, 3, 1), "D", 4)]
+
+
+def test_load_monitor_resumes_after_a_stop_and_merges_late_rows(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    d1 = dt.datetime(2024, 1, 31, 10)
+    _land(spark, landing, "a", [movement(1, d1), movement(2, d1 + dt.timedelta(days=1))], 100)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+
+    def run():
+        stream = sm.read_movement_stream(spark, landing, files_per_batch=1)
+        sm.run_upserting(sm.load_monitor(stream), out, ckpt, ["Fecha"], "Fecha").awaitTermination()
+        return {r.Fecha: (r.Filas, r.Tardias) for r in sm.read_upserted(spark, out).collect()}
+
+    assert run() == {dt.date(2024, 1, 31): (1, 0), dt.date(2024, 2, 1): (1, 0)}
+    late = movement(3, d1, dw_fechacarga=dt.date(2024, 2, 10))
+    _land(spark, landing, "b", [late, movement(2, d1 + dt.timedelta(days=1))], 50)
+    assert run() == {dt.date(2024, 1, 31): (2, 1), dt.date(2024, 2, 1): (1, 0)}
