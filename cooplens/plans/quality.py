@@ -290,13 +290,19 @@ def account_snapshot_changes(accounts: DataFrame) -> DataFrame:
 
 
 def balance_totals_by_product(accounts: DataFrame) -> DataFrame:
-    """Deposit balances per snapshot, product and currency."""
-    rows = accounts.dropDuplicates(["numerocuenta", "dw_fechacarga"])
+    """Deposit balances per snapshot, product and currency.
+
+    Rows agreeing on (account, load date) are copies, so the distinct
+    projected rows hold each account once per snapshot: the account count
+    is then a plain row count, and only the owners need a distinct count.
+    """
+    rows = accounts.select("dw_fechacarga", "numerocuenta", "codigopersona", "productocodigo",
+                           "moneda", "saldoimporte1").distinct()
     return (rows.groupBy(F.col("dw_fechacarga").alias("Fecha"),
                          clean_code("productocodigo").alias("Producto"),
                          F.col("moneda").alias("Moneda"))
             .agg(F.sum("saldoimporte1").alias("Saldo"),
-                 F.count_distinct("numerocuenta").alias("Cuentas"),
+                 F.count(F.lit(1)).alias("Cuentas"),
                  F.count_distinct("codigopersona").alias("Titulares")))
 
 
