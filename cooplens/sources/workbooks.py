@@ -12,7 +12,8 @@ sheet's rows.
 Cells come back as text, as a spreadsheet provider in mixed-type mode
 gives them: integral numbers without a decimal part, other numbers as
 written, booleans as ``TRUE``/``FALSE``, error cells and empty cells as
-NULL.  The first row of the sheet is the header; its names are matched to
+NULL.  Date cells are stored as numbers in a sheet and come back as their
+serial day number.  The first row of the sheet is the header; its names are matched to
 the requested columns ignoring case and surrounding spaces.
 """
 
@@ -113,7 +114,9 @@ def _sheet_part(z: zipfile.ZipFile, book_part: str, sheet: str | None) -> tuple[
     for s in (sheets if sheets is not None else []):
         name = s.get("name")
         if sheet is None or name.strip().lower() == sheet.strip().lower():
-            rid = next(v for k, v in s.attrib.items() if _local(k) == "id" and k != "sheetId")
+            rid = next((v for k, v in s.attrib.items() if _local(k) == "id"), None)
+            if rid not in targets:
+                raise ValueError(f"sheet {name!r} has no part in the workbook")
             return name, targets[rid]
     raise ValueError(f"workbook has no sheet named {sheet!r}")
 
