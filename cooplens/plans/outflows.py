@@ -148,8 +148,8 @@ def daily_rate(rates: DataFrame, rate_type: int = OUTFLOW_RATE_TYPE) -> DataFram
     """One average rate per date for one rate type.
 
     Repeated identical rows count once.  Two different averages for the
-    same date and type make the rate ambiguous, and the plan raises when
-    such a date is read, as the report's scalar lookup would.
+    same date and type make the rate ambiguous, and reading the rate table
+    then fails, as the report's scalar lookup would.
     """
     per_day = (rates.where(F.col("codigotipocambio") == rate_type)
                .groupBy("fecha")
