@@ -1 +1 @@
-"""functions"""
+"""Column expressions and the business constants the reports count with."""

@@ -1 +1 @@
-"""operators"""
+"""Relational building blocks: snapshots, lookups, first rows, gap-free ids, updates."""

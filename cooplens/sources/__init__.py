@@ -1 +1 @@
-"""sources"""
+"""Reading warehouse tables and workbooks, and writing versioned tables."""

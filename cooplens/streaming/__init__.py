@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs over the movement landing folder."""
