@@ -259,7 +259,7 @@ def opening_balances(accounts: DataFrame, fresh: DataFrame, as_of: dt.date | str
     """Balance in the snapshot a week before ``as_of`` of each account that
     received fresh money, per account and currency."""
     week_before = as_date(as_of) - dt.timedelta(days=7)
-    fresh_accounts = fresh.select(F.col("NumeroCuenta").alias("numerocuenta"))
+    fresh_accounts = fresh.select(F.col("NumeroCuenta").alias("numerocuenta")).distinct()
     snap = snapshot(accounts.select("numerocuenta", "moneda", "saldoimporte1", "dw_fechacarga"),
                     week_before, ACCOUNT_GRAIN)
     return (snap.join(fresh_accounts, "numerocuenta", "left_semi")

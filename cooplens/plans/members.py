@@ -112,7 +112,7 @@ def resignation_status(persons: DataFrame, members: DataFrame, resignations: Dat
     people = (snapshot(persons.select("codigopersona", "cip", "nombrecompleto", "codigoagencia",
                                       "dw_fechacarga"), as_of, PERSON_GRAIN)
               .where(F.col("cip").isNotNull() & (F.col("codigoagencia") != BACK_OFFICE_BRANCH)))
-    kept = members.where(F.col("situacion") != MEMBER_EXCLUDED).select("codigopersona")
+    kept = members.where(F.col("situacion") != MEMBER_EXCLUDED).select("codigopersona").distinct()
     people = people.join(kept, "codigopersona", "left_semi")
     reqs = resignations.select("codigopersona", "estadorenuncia").distinct()
     rows = people.join(reqs, "codigopersona", "left")
