@@ -121,7 +121,12 @@ def fresh_money_daily(stream: DataFrame, accounts: DataFrame,
 
 def load_monitor(stream: DataFrame, lag_days: int = 1, lateness: str = DEFAULT_LATENESS
                  ) -> DataFrame:
-    """Rows per accounting date, how many arrived late, and the latest load."""
+    """Rows per accounting date, how many arrived late, and the latest load.
+
+    The deduplication state is bounded by the watermark; the aggregate
+    keeps one small row per accounting date, which is what the monitor
+    reports on.
+    """
     moves = deduplicated(stream, lateness)
     day = F.to_date("fechamovimiento")
     late = F.datediff(F.col("dw_fechacarga"), day) > lag_days
