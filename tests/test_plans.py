@@ -67,3 +67,86 @@ def test_snapshot_changes_shuffle_the_accounts_once(spark, sf001):
 def test_snapshot_gaps_shuffle_each_table_once_by_key(spark, sf001):
     keys = _shuffles_without_adaptive(spark, lambda: jobs.snapshot_gaps(spark, sf001))
     assert keys.count("Clave") == 4
+
+
+JOBS_WITH_TABLE_INPUT = [
+    "fresh_money_report", "fresh_money_for_period", "fresh_money_rolling", "opening_balances",
+    "inflow_by_account", "fresh_money_grain_audit", "repeated_fresh_accounts",
+    "fresh_money_by_branch", "member_statement", "restatement_log", "apply_restatement",
+    "risk_outflows", "first_outflow_branch", "outflow_totals_by_branch", "daily_disbursements",
+    "mtd_average_ticket", "mtd_weighted_rate", "new_member_loan_flags", "new_member_share",
+    "management_kpis", "disbursements_by_product", "instalment_settlement", "payment_loan_codes",
+    "runoff_summary", "amortisation_matrix", "overdue_loans", "payment_delay_profile",
+    "loan_due_months", "member_lifecycle", "resignation_status", "monthly_member_flows",
+    "member_status_history", "control_totals", "control_totals_wide", "profile_tables",
+    "load_completeness", "repeated_rows_audit", "orphan_movements", "late_load_report",
+    "snapshot_gaps", "account_snapshot_changes", "balance_totals_by_product",
+    "top_accounts_by_volume", "decoded_movements", "orphan_account_owners",
+]
+
+
+def _bracket_groups(text: str) -> list[str]:
+    """Contents of the top-level ``[...]`` groups of a Window operator's line.
+
+    Spark prints the window expressions, then the partition keys and the
+    ordering, leaving out an empty one of the last two.
+    """
+    groups, depth, start = [], 0, 0
+    for k, ch in enumerate(text):
+        if ch in "[(":
+            if depth == 0 and ch == "[":
+                start = k + 1
+            depth += 1
+        elif ch in "])":
+            depth -= 1
+            if depth == 0 and ch == "]":
+                groups.append(text[start:k])
+    return groups
+
+
+def _is_unpartitioned(window_line: str) -> bool:
+    groups = _bracket_groups(window_line[window_line.index("Window [") + 7:])
+    if len(groups) >= 3:
+        return False
+    rest = groups[1:]
+    return not rest or " ASC" in rest[0] or " DESC" in rest[0]
+
+
+def _unpartitioned_windows_over_raw_rows(plan: str) -> list[str]:
+    """Window operators without a partition whose input reaches a table scan
+    without passing an aggregate (that is, that would sort raw rows in one task)."""
+    lines = plan.splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    bad = []
+    for i, line in enumerate(lines):
+        if "Window [" not in line or not _is_unpartitioned(line):
+            continue
+        for j in range(i + 1, len(lines)):
+            if depth[j] <= depth[i]:
+                break
+            if "Aggregate" in lines[j]:
+                break
+            if "FileScan" in lines[j]:
+                bad.append(line.strip()[:120])
+                break
+    return bad
+
+
+def test_no_unpartitioned_window_runs_over_table_rows(spark, sf001):
+    for name in JOBS_WITH_TABLE_INPUT:
+        plan = plan_text(getattr(jobs, name)(spark, sf001))
+        assert _unpartitioned_windows_over_raw_rows(plan) == [], name
+
+
+def test_window_check_flags_a_global_sort_of_raw_rows(spark, sf001):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from cooplens.sources.tables import read_table
+
+    moves = read_table(spark, sf001, "movements")
+    bad = moves.select("numerocaja", F.row_number().over(Window.orderBy("numerocaja")).alias("r"))
+    assert _unpartitioned_windows_over_raw_rows(plan_text(bad))
+    dates = moves.groupBy("dw_fechacarga").count()
+    fine = dates.select(F.row_number().over(Window.orderBy("dw_fechacarga")).alias("r"))
+    assert not _unpartitioned_windows_over_raw_rows(plan_text(fine))
