@@ -150,3 +150,18 @@ def test_window_check_flags_a_global_sort_of_raw_rows(spark, sf001):
     dates = moves.groupBy("dw_fechacarga").count()
     fine = dates.select(F.row_number().over(Window.orderBy("dw_fechacarga")).alias("r"))
     assert not _unpartitioned_windows_over_raw_rows(plan_text(fine))
+
+
+SNAPSHOT_JOBS = ["fresh_money_report", "fresh_money_for_period", "fresh_money_rolling",
+                 "opening_balances", "risk_outflows", "outflow_totals_by_branch",
+                 "first_outflow_branch", "daily_disbursements", "management_kpis",
+                 "new_member_loan_flags", "member_lifecycle", "monthly_member_flows"]
+
+
+def test_snapshot_scans_push_the_load_date_filter(spark, sf001):
+    for name in SNAPSHOT_JOBS:
+        plan = plan_text(getattr(jobs, name)(spark, sf001))
+        scans = [s for t in ("accounts", "persons", "members", "loans") for s in scans_of(plan, t)]
+        assert scans, name
+        for scan in scans:
+            assert "EqualTo(dw_fechacarga," in scan, (name, scan[:160])
