@@ -89,9 +89,10 @@ def fresh_money_daily(stream: DataFrame, accounts: DataFrame,
                       lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Daily fresh-money totals per currency and rule, as a streaming aggregate.
 
-    Days are one-day event-time windows on the watermarked entry time (the
-    session runs in UTC, so a window is a calendar day), so a day's state
-    is dropped once the watermark passes it.
+    The day is the calendar date of the entry time, whatever the session's
+    time zone.  The deduplication state is bounded by the watermark; the
+    aggregate keeps one small row per day, currency and rule, the totals
+    the job publishes.
 
     ``accounts`` is a static snapshot (one row per account); the join with
     the stream is a stream-static join against :func:`static_join_side`,
@@ -111,12 +112,10 @@ def fresh_money_daily(stream: DataFrame, accounts: DataFrame,
              .when((F.col("tablaservicio") == SEVERANCE_SERVICE) & method_ok, F.lit("CTS"))
              .when((F.col("tablaservicio") == TERM_DEPOSIT_SERVICE) & (F.col("formapago") == 1),
                    F.lit("DPF")))
-    daily = (rows.withColumn("Regla", regla).where(F.col("Regla").isNotNull())
-             .groupBy(F.window(EVENT_TIME, "1 day").alias("_dia"),
-                      first_letter("monedadescri").alias("Moneda"), "Regla")
-             .agg(F.sum("importe1").alias("Importe"), F.count(F.lit(1)).alias("Movimientos")))
-    return daily.select(F.to_date(F.col("_dia.start")).alias("Fecha"), "Moneda", "Regla",
-                        "Importe", "Movimientos")
+    return (rows.withColumn("Regla", regla).where(F.col("Regla").isNotNull())
+            .groupBy(F.to_date("fechausuario").alias("Fecha"),
+                     first_letter("monedadescri").alias("Moneda"), "Regla")
+            .agg(F.sum("importe1").alias("Importe"), F.count(F.lit(1)).alias("Movimientos")))
 
 
 def load_monitor(stream: DataFrame, lag_days: int = 1, lateness: str = DEFAULT_LATENESS
