@@ -60,14 +60,27 @@ def deduplicated(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFra
     """Keep the first delivery of each till number within the lateness allowance.
 
     Watermarks need a time-zone-aware timestamp, so the entry time (stored
-    without zone) is read as session-time ``EVENT_TIME``; the session runs
-    in UTC, which keeps the wall-clock values unchanged.
+    without zone) becomes ``EVENT_TIME``: the instant whose UTC wall clock
+    is the entry time, whatever the session's time zone.  Event-time
+    windows over it then start on the entry time's own hours and days.
     """
-    return (stream.withColumn(EVENT_TIME, F.col("fechausuario").cast("timestamp"))
+    return (stream.withColumn(EVENT_TIME, wall_clock_instant("fechausuario"))
             .withWatermark(EVENT_TIME, lateness)
             .dropDuplicatesWithinWatermark(["numerocaja"]))
 
 
+def wall_clock_instant(c: str) -> F.Column:
+    """A zone-less timestamp as the instant with that wall clock in UTC."""
+    zone = SparkSession.getActiveSession().conf.get("spark.sql.session.timeZone")
+    return F.to_utc_timestamp(F.col(c).cast("timestamp"), zone)
+
+
+def wall_clock(c: F.Column) -> F.Column:
+    """Back from :func:`wall_clock_instant`: the zone-less timestamp."""
+    zone = SparkSession.getActiveSession().conf.get("spark.sql.session.timeZone")
+    return F.from_utc_timestamp(c, zone).cast("timestamp_ntz")
+
+
 def static_join_side(df: DataFrame, key: str) -> DataFrame:
     """A static table prepared to be joined with a stream on ``key``.
 
@@ -152,7 +165,7 @@ def hourly_teller_outflows(stream: DataFrame, lateness: str = "30 days") -> Data
                           F.col("codigoagencia").alias("Agencia"),
                           F.col("formapago").alias("FormaPago"))
             .agg(F.sum("importe1").alias("Importe"), F.count(F.lit(1)).alias("Movimientos"))
-            .select(F.col("w.start").cast("timestamp_ntz").alias("Hora"), "Agencia", "FormaPago",
+            .select(wall_clock(F.col("w.start")).alias("Hora"), "Agencia", "FormaPago",
                     "Importe", "Movimientos"))
 
 

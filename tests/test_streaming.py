@@ -83,3 +83,26 @@ def test_load_monitor_resumes_after_a_stop_and_merges_late_rows(spark, scratch):
     late = movement(3, d1, dw_fechacarga=dt.date(2024, 2, 10))
     _land(spark, landing, "b", [late, movement(2, d1 + dt.timedelta(days=1))], 50)
     assert run() == {dt.date(2024, 1, 31): (2, 1), dt.date(2024, 2, 1): (1, 0)}
+
+
+def test_hourly_windows_follow_the_entry_time_in_any_session_zone(spark, scratch):
+    keep = spark.conf.get("spark.sql.session.timeZone")
+    out = {}
+    try:
+        for zone in ("UTC", "Asia/Kolkata", "America/Lima"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            landing = os.path.join(scratch, f"landing-{zone.replace('/', '-')}")
+            os.makedirs(landing)
+            rows = [movement(1, dt.datetime(2024, 3, 1, 23, 59), tipomovimiento=2),
+                    movement(2, dt.datetime(2024, 3, 2, 0, 1), tipomovimiento=2),
+                    movement(3, dt.datetime(2024, 3, 2, 0, 59), tipomovimiento=2)]
+            _land(spark, landing, "a", rows, 100)
+            res, ckpt = os.path.join(landing, "out"), os.path.join(landing, "ckpt")
+            stream = sm.read_movement_stream(spark, landing)
+            sm.run_upserting(sm.hourly_teller_outflows(stream), res, ckpt,
+                             ["Hora", "Agencia", "FormaPago"], "Hora").awaitTermination()
+            out[zone] = sorted((r.Hora, r.Movimientos) for r in sm.read_upserted(spark, res).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", keep)
+    expected = [(dt.datetime(2024, 3, 1, 23, 0), 1), (dt.datetime(2024, 3, 2, 0, 0), 2)]
+    assert out["UTC"] == out["Asia/Kolkata"] == out["America/Lima"] == expected
