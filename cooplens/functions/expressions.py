@@ -20,6 +20,16 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal with exactly the wall clock of ``value``.
+
+    ``F.lit`` of a naive ``datetime`` goes through the Python process's local
+    time zone, so its wall clock can shift when that differs from the
+    session's; casting ISO text does not depend on either zone.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def code_key(c: str | Column) -> Column:
     """Text code compared ignoring case and trailing spaces: ``'ahv '`` equals
     ``'AHV'``; leading spaces stay significant."""

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cooplens.functions.expressions import ntz_literal
 from cooplens.operators.relational import keys_repeated, sequential_ids
 
 KEY = ("codcippersona", "numerocuenta", "fechaapertura")
@@ -57,7 +58,7 @@ def restatement_log(current: DataFrame, consolidated: DataFrame, now: dt.datetim
                                         F.col(f"{m}_actualizado").cast(LOG_MONEY)
                                         .alias(f"{m}_actualizado"))],
         F.col("fecha_proceso"),
-        F.lit(now).cast("timestamp_ntz").alias("fecha_actualizacion"),
+        ntz_literal(now).alias("fecha_actualizacion"),
     )
     numbered = sequential_ids(rows, list(KEY), "id", last_id)
     return numbered.select(
@@ -74,7 +75,7 @@ def apply_restatement(current: DataFrame, consolidated: DataFrame, now: dt.datet
     return rows.select(
         "codcippersona", "numerocuenta", "fechaapertura", "montoapertura",
         *[F.when(hit, F.col(f"{m}_actualizado")).otherwise(F.col(m)).alias(m) for m in MEASURES],
-        F.when(hit, F.lit(now).cast("timestamp_ntz")).otherwise(F.col("fecha_proceso"))
+        F.when(hit, ntz_literal(now)).otherwise(F.col("fecha_proceso"))
         .alias("fecha_proceso"),
     )
 

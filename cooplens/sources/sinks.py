@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from cooplens.functions.expressions import ntz_literal
+
 VERSION_LOG = "_versions"
 
 
@@ -77,9 +79,11 @@ def append_once(df: DataFrame, path: str, run_column: str, run_value: object) ->
     nothing twice.  Returns whether rows were appended.
     """
     spark = df.sparkSession
+    value = (ntz_literal(run_value) if isinstance(run_value, dt.datetime)
+             else F.lit(run_value))
     try:
         existing = spark.read.parquet(path)
-        if existing.where(F.col(run_column) == F.lit(run_value)).limit(1).count() > 0:
+        if existing.where(F.col(run_column) == value).limit(1).count() > 0:
             return False
     except AnalysisException:
         pass

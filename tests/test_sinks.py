@@ -7,6 +7,7 @@ import datetime as dt
 import os
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 import cooplens.jobs as jobs
@@ -55,7 +56,19 @@ def test_ingest_rerun_of_a_load_does_not_duplicate(spark, scratch, sf001):
     assert spark.read.parquet(fact).count() == ingest.valid_movements(raw).count()
 
 
-def test_restatement_run_logs_then_updates_and_retries_safely(spark, scratch):
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata"])
+def test_restatement_run_logs_then_updates_and_retries_safely(spark, scratch, zone):
+    """In any session time zone the run time is stored as given and a retry
+    is recognised."""
+    keep = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        _restatement_run(spark, scratch)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", keep)
+
+
+def _restatement_run(spark, scratch):
     key = ("C1", "000000000001", dt.date(2024, 1, 1))
     now = dt.datetime(2024, 7, 1, 6)
     current = frame(spark, "fresh_deposits", [
@@ -82,6 +95,7 @@ def test_restatement_run_logs_then_updates_and_retries_safely(spark, scratch):
     assert updated["C1"].fecha_proceso == now and updated["C2"].df == D("50.00")
     again = jobs.restate_fresh_money(spark, table, consolidated, log_path, now)
     assert not again["logged"] and spark.read.parquet(log_path).count() == 1
+    assert {r.fecha_actualizacion for r in spark.read.parquet(log_path).collect()} == {now}
 
 
 def test_publish_report_replaces_the_table_in_one_commit(spark, scratch, sf001):
