@@ -41,7 +41,10 @@ def report_date(spark: SparkSession, tables_dir: str, as_of: dt.date | str | Non
     """The given report date, or the latest account snapshot date."""
     if as_of is not None:
         return as_date(as_of)
-    return latest_snapshot(read_table(spark, tables_dir, "accounts"))
+    latest = latest_snapshot(read_table(spark, tables_dir, "accounts"))
+    if latest is None:
+        raise ValueError(f"no account snapshot in {tables_dir}; pass the report date")
+    return latest
 
 
 def _fresh_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ...]:
