@@ -230,6 +230,11 @@ def read_workbooks(spark: SparkSession, folder: str, columns: Sequence[str],
     row number in the sheet, so the load order is known; the requested
     ``columns`` follow as text (NULL where the sheet has no such header or
     the cell is empty).  Subfolders are searched too.
+
+    Files are packed into tasks by ``spark.sql.files.maxPartitionBytes``,
+    so a task holds at most that much workbook content (a single larger
+    workbook is read whole by one task); rows go back to Spark in batches
+    of :data:`BATCH_ROWS`.
     """
     files = (spark.read.format("binaryFile")
              .option("pathGlobFilter", pattern)
