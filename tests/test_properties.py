@@ -108,3 +108,27 @@ def test_load_completeness_days_are_the_selected_calendar(spark, sf001):
     for d in days:
         if (d.year, d.month) != (as_of.year, as_of.month):
             assert (d + dt.timedelta(days=1)).day == 1
+
+
+@SLOW
+@given(stamps=st.lists(st.datetimes(min_value=dt.datetime(2020, 1, 1),
+                                    max_value=dt.datetime(2030, 12, 31)), max_size=20))
+def test_time_of_day_rounds_half_up_to_the_second(spark, stamps):
+    from cooplens.functions.expressions import time_of_day_rounded
+
+    df = spark.createDataFrame([(s,) for s in stamps], "t timestamp_ntz")
+    got = sorted(r.h for r in df.select(time_of_day_rounded("t").alias("h")).collect())
+    expected = sorted((s + dt.timedelta(milliseconds=500)).strftime("%H:%M:%S") for s in stamps)
+    assert got == expected
+
+
+@SLOW
+@given(parts=st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 9999)),
+                                st.one_of(st.none(), st.integers(0, 9999999))), max_size=20))
+def test_loan_code_pads_both_parts(spark, parts):
+    from cooplens.functions.expressions import loan_code
+
+    df = spark.createDataFrame(parts, "p int, n bigint")
+    got = [r.c for r in df.select(loan_code("p", "n").alias("c")).collect()]
+    expected = [None if p is None or n is None else f"{p:04d}-{n:07d}" for p, n in parts]
+    assert got == expected
