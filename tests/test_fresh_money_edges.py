@@ -97,3 +97,13 @@ def test_support_table_keys_exclude_users_with_not_in_semantics(spark):
     assert fm.fresh_money_report(*_inputs(spark, moves), AS_OF, support_keys(with_null)).count() == 0
     empty = support.where("comentario = 'nada'")
     assert fm.fresh_money_report(*_inputs(spark, moves), AS_OF, support_keys(empty)).count() == 2
+
+
+def test_grain_audit_counts_pairs_with_both_parts_and_is_zero_when_empty(spark):
+    moves = [movement(1, dt.datetime(2024, 1, 25, 10, 0)), movement(1, dt.datetime(2024, 1, 25, 10, 0)),
+             movement(2, dt.datetime(2024, 1, 26, 10, 0))]
+    rolling = fm.fresh_money_rolling(*_inputs(spark, moves), AS_OF)
+    row = fm.grain_audit(rolling).first()
+    assert (row.Filas, row.Cajas, row.Cuentas, row.Socios, row.CuentaHora) == (3, 2, 1, 1, 2)
+    empty = fm.grain_audit(rolling.where("false")).collect()
+    assert [tuple(r) for r in empty] == [(0, 0, 0, 0, 0)]
