@@ -165,3 +165,11 @@ def test_snapshot_scans_push_the_load_date_filter(spark, sf001):
         assert scans, name
         for scan in scans:
             assert "EqualTo(dw_fechacarga," in scan, (name, scan[:160])
+
+
+def test_batch_jobs_run_without_python_evaluation(spark, sf001):
+    python_nodes = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
+                    "PythonUDF")
+    for name in JOBS_WITH_TABLE_INPUT:
+        plan = plan_text(getattr(jobs, name)(spark, sf001))
+        assert not [n for n in python_nodes if n in plan], name
