@@ -50,3 +50,11 @@ def test_two_different_rates_on_one_day_fail(spark):
                                    (d1, 3, D("3.7"), D("3.7"), D("3.720"))], RATES)
     with pytest.raises(Exception, match="several exchange rates"):
         outflows_in_soles(_outflows(spark, [("D", D("1.00"), d1)]), rates).collect()
+
+
+def test_rates_are_reduced_per_day_and_broadcast(spark):
+    d1 = dt.date(2024, 3, 1)
+    rates = spark.createDataFrame([(d1, 3, D("3.7"), D("3.7"), D("3.710"))], RATES)
+    out = outflows_in_soles(_outflows(spark, [("D", D("1.00"), d1)]), rates)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan and "SortMergeJoin" not in plan
