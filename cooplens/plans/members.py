@@ -159,10 +159,12 @@ def member_status_history(members: DataFrame) -> DataFrame:
 
     Statuses are reduced to one per member and snapshot (the largest),
     then consecutive snapshots with the same status are merged: a change
-    flag from ``lag`` and its running sum number the intervals.  Each
-    window is partitioned by member and spans at most one row per week.
+    flag from ``lag`` and its running sum number the intervals.  The rows
+    are shuffled once, by member; the reduction, both windows and the
+    interval grouping all reuse that partitioning, and a member has at
+    most one row per weekly snapshot.
     """
-    status = members.groupBy("codigopersona", "dw_fechacarga").agg(
+    status = members.repartition("codigopersona").groupBy("codigopersona", "dw_fechacarga").agg(
         F.max("situacion").alias("Situacion"))
     w = Window.partitionBy("codigopersona").orderBy("dw_fechacarga")
     changed = (F.lag("Situacion").over(w).isNull()

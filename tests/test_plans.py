@@ -173,3 +173,8 @@ def test_batch_jobs_run_without_python_evaluation(spark, sf001):
     for name in JOBS_WITH_TABLE_INPUT:
         plan = plan_text(getattr(jobs, name)(spark, sf001))
         assert not [n for n in python_nodes if n in plan], name
+
+
+def test_member_status_history_shuffles_the_members_once(spark, sf001):
+    keys = _shuffles_without_adaptive(spark, lambda: jobs.member_status_history(spark, sf001))
+    assert keys == ["codigopersona"]
