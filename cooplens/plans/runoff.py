@@ -103,9 +103,14 @@ def amortisation_matrix(schedule: DataFrame, as_of: dt.date | str,
 
 def overdue_loans(schedule: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Loans with unpaid instalments due before ``as_of``: count, principal and
-    days past the oldest due date."""
+    days past the oldest due date.
+
+    The overdue rows are shuffled once, by loan; the per-instalment and
+    per-loan reductions both run inside that partitioning.
+    """
     as_of = as_date(as_of)
-    due = schedule.where((F.col("fecini") < F.lit(as_of)) & ~F.col("estado").eqNullSafe(F.lit(1)))
+    due = (schedule.where((F.col("fecini") < F.lit(as_of)) & ~F.col("estado").eqNullSafe(F.lit(1)))
+           .repartition("codigosolicitud"))
     per_instalment = due.groupBy("codigosolicitud", "n").agg(
         F.min("amortizacion").alias("amortizacion"),
         F.min("fecini").alias("fecini"),
