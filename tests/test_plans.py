@@ -178,3 +178,8 @@ def test_batch_jobs_run_without_python_evaluation(spark, sf001):
 def test_member_status_history_shuffles_the_members_once(spark, sf001):
     keys = _shuffles_without_adaptive(spark, lambda: jobs.member_status_history(spark, sf001))
     assert keys == ["codigopersona"]
+
+
+def test_overdue_loans_shuffle_the_schedule_once(spark, sf001):
+    keys = _shuffles_without_adaptive(spark, lambda: jobs.overdue_loans(spark, sf001))
+    assert keys == ["codigosolicitud"]
