@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cooplens.llm.frames import BLANKS, free_names
+from cooplens.llm.frames import free_names
 
 #: What the exact deduplication returns for each document.
 EXACT_COPIES_SQL = r"""
@@ -41,10 +41,14 @@ WINDOW same AS (PARTITION BY body)
 def normalised(text: str | Column) -> Column:
     """The text with each run of white space as one blank; NULL is empty.
 
-    Single blanks need no change, so the pattern passes over them.
+    Replacing single characters is far cheaper than a pattern, which only the
+    few texts with adjacent blanks need.
     """
-    runs = f"[{BLANKS}]{{2,}}|[\\x09-\\x0D]"
-    return F.regexp_replace(F.coalesce(text, F.lit("")), runs, " ")
+    body = F.coalesce(text, F.lit(""))
+    for blank in "\t\n\x0b\f\r":
+        body = F.replace(body, F.lit(blank), F.lit(" "))
+    runs = F.contains(body, F.lit("  "))
+    return F.when(runs, F.regexp_replace(body, " {2,}", " ")).otherwise(body)
 
 
 def content_hash(body: Column) -> Column:
