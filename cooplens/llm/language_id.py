@@ -36,6 +36,8 @@ HIDDEN = 8
 WINDOW = 128
 #: Windows that are read side by side.
 LANES = 2048
+#: Texts whose bytes are joined at a time.
+TEXTS = 1000
 PAD = 32
 
 LETTER = re.compile(r"[^\W\d_]")
@@ -164,6 +166,11 @@ class LanguageModel:
 
     def label(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and probability of each text; ``und`` and 0 without a letter."""
+        parts = [self._label(texts[i:i + TEXTS]) for i in range(0, len(texts), TEXTS)]
+        return ([name for names, _ in parts for name in names],
+                np.concatenate([scores for _, scores in parts] or [np.empty(0)]))
+
+    def _label(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         known = np.array([bool(t) and LETTER.search(t) is not None for t in texts], bool)
         found = self.document_probabilities(
             [t.encode("utf-8", "surrogatepass") if k else b"" for t, k in zip(texts, known)])

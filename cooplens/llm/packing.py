@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cooplens.llm.tokens import WordEncoder
 
 #: Characters of text in a group; what one task holds at a time.
-GROUP_CHARS = 8_000_000
+GROUP_CHARS = 4_000_000
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
@@ -110,6 +110,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity:
         data = pa.Array.from_buffers(pa.binary(), len(item), [
             None, pa.py_buffer(cuts), pa.py_buffer(ids.astype("<u4"))])
         group = table["group"][0].as_py()
+        # The worker stays; what Arrow holds for it would count against the executor.
+        pa.default_memory_pool().release_unused()
         return pa.table({
             "doc_id": table["doc_id"].take(pa.array(item)), "start": start, "length": length,
             "ids": data, "doc_tokens": lengths[item],

@@ -8,8 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words kept by an encoder before it starts anew; a memory bound of about 200 MB.
-MAX_CACHED_WORDS = 1_000_000
+#: Words kept by an encoder before it starts anew; a memory bound of about 120 MB.
+MAX_CACHED_WORDS = 600_000
+#: Words encoded at a time; the tokenizer's own results take far more room than the ids.
+LEARNED_AT_ONCE = 4096
 
 
 class WordEncoder:
@@ -38,7 +40,7 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         encoded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        ids = [e.ids for e in encoded]
+        ids = [np.array(e.ids, np.uint32) for e in encoded]
         known = len(self._place)
         used = int(self._ends[known])
         ends = used + np.cumsum([len(i) for i in ids])
@@ -46,7 +48,7 @@ class WordEncoder:
             self._ends = np.concatenate((self._ends, np.zeros_like(self._ends)))
         while ends[-1] > len(self._ids):
             self._ids = np.concatenate((self._ids, np.empty_like(self._ids)))
-        self._ids[used:ends[-1]] = np.fromiter((t for i in ids for t in i), np.uint32, ends[-1] - used)
+        self._ids[used:ends[-1]] = np.concatenate(ids)
         self._ends[known + 1:known + 1 + len(words)] = ends
         self._place.update(zip(words, range(known, known + len(words))))
 
@@ -63,8 +65,8 @@ class WordEncoder:
         if len(self._place) + len(different) > MAX_CACHED_WORDS:
             self._forget()
         new = [w for w in different if w not in self._place]
-        if new:
-            self._learn(new)
+        for i in range(0, len(new), LEARNED_AT_ONCE):
+            self._learn(new[i:i + LEARNED_AT_ONCE])
         place = np.fromiter(map(self._place.__getitem__, different), np.int64, len(different))
         starts, lengths = self._ends[place], self._ends[place + 1] - self._ends[place]
         codes = coded.indices.to_numpy(zero_copy_only=False)
@@ -80,5 +82,6 @@ class WordEncoder:
             ids = self._ids
         run = lengths[codes]
         ends = np.concatenate(([0], np.cumsum(run)))
-        take = np.repeat(starts[codes] - ends[:-1], run) + np.arange(ends[-1])
+        take = np.repeat(starts[codes] - ends[:-1], run)
+        take += np.arange(ends[-1])
         return ids[take], ends[bounds[1:]]
