@@ -100,7 +100,9 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     keys = F.transform(F.array(*map(F.lit, signed)),
                        lambda m: F.struct(m.alias("places"), m.bitwiseAND(F.col("print")).alias("bytes")))
-    lists = (prints.select("print", F.explode(keys).alias("key"))
+    # Fingerprints are small but each becomes many rows, so they are spread first.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lists = (prints.repartition(tasks, "print").select("print", F.explode(keys).alias("key"))
              .groupBy("key.places", "key.bytes")
              .agg(F.collect_list("print").alias("prints"))
              .where(F.size("prints") > 1))
