@@ -124,13 +124,3 @@ def null_safe_not_in(c: str | Column, values: Iterable[object] | DataFrame) -> C
     if not values:
         return F.lit(True)
     return ~col_(c).isin(values)
-
-
-def money_sum(c: str | Column) -> Column:
-    """Sum of a ``decimal(18,2)`` column as ``decimal(28,2)`` (Spark widens by 10)."""
-    return F.sum(col_(c))
-
-
-def round_half_up(c: Column, scale: int, precision: int = 38) -> Column:
-    """Round half up to ``scale`` decimals and fix the decimal type."""
-    return F.round(c, scale).cast(f"decimal({precision},{scale})")

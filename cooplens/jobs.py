@@ -30,8 +30,10 @@ from cooplens.session import ensure_checkpoint_dir, scratch_path
 from cooplens.sources.sinks import (
     VersionedTable,
     append_by_name,
+    append_changed,
     append_new_keys,
     append_once,
+    conform,
     max_value,
 )
 from cooplens.sources.tables import read_table
@@ -298,9 +300,14 @@ def control_totals(spark, tables_dir, tables=None):
     return qa.control_totals({n: (read_table(spark, tables_dir, n), d) for n, d in tables.items()})
 
 
-def control_totals_wide(spark, tables_dir, table="movements"):
-    """One table's control totals, one row per date and one column per measure."""
+def control_totals_wide(spark, tables_dir, table="movements", history_path=None):
+    """One table's control totals, one row per date and one column per measure.
+
+    With ``history_path`` they are the latest ones that
+    :func:`record_control_totals` has stored there."""
     df = read_table(spark, tables_dir, table)
+    if history_path:
+        return qa.control_totals_wide(spark.read.parquet(history_path), table, qa.wide_measures(df))
     totals = qa.control_totals_of(df, table, TOTALS_TABLES[table])
     return qa.control_totals_wide(totals, table, qa.wide_measures(df))
 
@@ -462,8 +469,9 @@ def ingest_movements(spark, tables_dir, fact_path=None, quarantine_path=None):
     fact_path = fact_path or scratch_path(spark, f"movement_fact_{uuid.uuid4().hex[:8]}")
     quarantine_path = quarantine_path or fact_path + "_quarantine"
     raw = ing.read_movement_files(spark, f"{tables_dir.rstrip('/')}/movements.parquet")
-    ing.ingest_movements(raw, fact_path, quarantine_path)
-    return spark.read.parquet(fact_path).select(*source_schema("movements").fieldNames())
+    fact = ing.movement_fact(spark, fact_path)
+    ing.ingest_movements(raw, fact, ing.quarantine_table(spark, quarantine_path))
+    return fact.read()
 
 
 def movement_quarantine(spark, tables_dir):
@@ -495,16 +503,29 @@ def publish_report(spark, tables_dir, target, job=fresh_money_report, **params)
     return VersionedTable(spark, target).write(job(spark, tables_dir, **params))
 
 
-def record_control_totals(spark, tables_dir, history_path, tables=None) -> None:
-    """Append this load's control totals to the control-totals history.
+def record_control_totals(spark, tables_dir, history_path, tables=None, run=None) -> None:
+    """Append new and changed control totals to the history, stamped with the run.
 
-    Rows are keyed by (table, date, measure); a rerun over dates already
-    recorded appends nothing twice.
+    ``run`` is a date, by default the latest account snapshot's.  A rerun over
+    unchanged tables appends nothing.
     """
-    from cooplens.sources.sinks import conform
+    run = report_date(spark, tables_dir, run)
+    totals = control_totals(spark, tables_dir, tables).withColumn("Corrida", F.lit(run))
+    append_changed(conform(totals, CONTROL_TOTALS_DDL), history_path,
+                   ["TableName", "Fecha", "ColumnsName"], "Valor", "Corrida")
+
 
-    totals = conform(control_totals(spark, tables_dir, tables), CONTROL_TOTALS_DDL)
-    append_new_keys(totals, history_path, ["TableName", "Fecha", "ColumnsName"])
+def recorded_control_totals(spark, tables_dir, history_path=None):
+    """Record the movement totals of every load, each load date being a run, and
+    return the stored history wide.  Totals already recorded are left alone."""
+    ensure_checkpoint_dir(spark)
+    history_path = history_path or scratch_path(spark, f"control_totals_{uuid.uuid4().hex[:8]}")
+    movements = read_table(spark, tables_dir, "movements")
+    totals = qa.totals_by_load(movements, "movements", "fechamovimiento", "dw_fechacarga")
+    append_new_keys(conform(totals, CONTROL_TOTALS_DDL), history_path,
+                    ["TableName", "Fecha", "ColumnsName", "Corrida"])
+    return qa.recorded_totals_wide(spark.read.parquet(history_path), "movements",
+                                    qa.wide_measures(movements))
 
 
 def load_indicators(staged, indicator_path) -> None:

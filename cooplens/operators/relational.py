@@ -1,27 +1,19 @@
 """Relational building blocks shared by the pipelines.
 
-Each helper returns a lazy DataFrame plan; the only ones that run a job
-on their own are the bounded lookups (:func:`code_lookup`,
-:func:`scalar`, :func:`latest_snapshot`), which fetch at most a
-checked, small number of rows.
+Each helper returns a lazy DataFrame plan.  Only :func:`latest_snapshot`,
+which fetches one value, and :func:`sequential_ids` run a job on their own.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cooplens.functions.expressions import col_
-
 SNAPSHOT_COLUMN = "dw_fechacarga"
 
-#: Largest code table turned into an in-expression lookup.  A dictionary
-#: table is a few dozen rows; anything larger is joined instead.
-MAX_LOOKUP_ROWS = 5000
-
 
 def as_date(value: dt.date | str) -> dt.date:
     """Accept a ``date``, ISO text (``2024-06-30``) or day-first text
@@ -69,66 +61,15 @@ def latest_snapshot(df: DataFrame, on_or_before: dt.date | str | None = None,
     return rows.agg(F.max(column)).first()[0]
 
 
-def scalar(df: DataFrame) -> object:
-    """Value of a one-column query: NULL (None) for no row, an error for several,
-    as a scalar subquery behaves."""
-    rows = df.limit(2).collect()
-    if not rows:
-        return None
-    if len(rows) > 1:
-        raise ValueError("scalar query returned more than one row")
-    return rows[0][0]
-
-
-def code_lookup(codes: DataFrame, table: int) -> dict[int, str | None] | None:
-    """Fetch one code table of the dictionary as a Python mapping.
-
-    The fetch is bounded: at most :data:`MAX_LOOKUP_ROWS` + 1 rows reach
-    the driver, and ``None`` is returned when the code table is larger
-    than that, so callers fall back to a join (see :func:`with_code_text`).
-    A code listed twice takes its smallest non-NULL text.
-    """
-    rows = (codes.where(F.col("tblcodtab") == table)
-            .select("tblcodarg", "tbldescri")
-            .limit(MAX_LOOKUP_ROWS + 1).collect())
-    if len(rows) > MAX_LOOKUP_ROWS:
-        return None
-    lookup: dict[int, str | None] = {}
-    for code, text in sorted(rows, key=lambda r: (r[0] is None, r[0], r[1] is None, r[1])):
-        if code is not None and code not in lookup:
-            lookup[code] = text
-    return lookup
-
-
-def decode(c: str | Column, lookup: dict[int, str | None]) -> Column:
-    """Translate a code through a fetched code table; unknown codes give NULL.
-
-    The lookup becomes a literal map inside the expression, so decoding
-    needs no join and stays in generated code.
-    """
-    if not lookup:
-        return F.lit(None).cast("string")
-    pairs: list[Column] = []
-    for code, text in lookup.items():
-        pairs.extend([F.lit(code), F.lit(text).cast("string")])
-    return F.try_element_at(F.create_map(*pairs), col_(c))
-
-
 def with_code_text(df: DataFrame, codes: DataFrame, table: int, code_col: str, out_col: str,
                    rstrip: bool = False) -> DataFrame:
     """``df`` plus ``out_col``, the dictionary text of ``code_col`` in code table
     ``table`` (NULL for unknown codes; trailing spaces removed with ``rstrip``).
 
-    A code table within :data:`MAX_LOOKUP_ROWS` (checked by a bounded
-    fetch) becomes a literal map in the expression, with no join.  A larger
-    one is reduced to one text per code and left-joined, and the planner
-    decides from its measured size whether to broadcast it.
+    The code table is reduced to one text per code, the smallest if a code is
+    listed twice, and left-joined; the planner decides from its measured
+    size whether to broadcast it.
     """
-    lookup = code_lookup(codes, table)
-    if lookup is not None:
-        if rstrip:
-            lookup = {k: (v.rstrip() if v is not None else None) for k, v in lookup.items()}
-        return df.withColumn(out_col, decode(code_col, lookup))
     text = F.min("tbldescri")
     texts = (codes.where(F.col("tblcodtab") == table)
              .groupBy(F.col("tblcodarg").alias("_code"))
@@ -150,15 +91,6 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return grouped.select(*keys, *[F.col(f"_best.{p}").alias(p) for p in payload])
 
 
-def distinct_union(frames: Iterable[DataFrame]) -> DataFrame:
-    """Positional ``UNION`` of frames with equal column names: no duplicates."""
-    frames = list(frames)
-    out = frames[0]
-    for other in frames[1:]:
-        out = out.unionByName(other)
-    return out.distinct()
-
-
 def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     """Rows that ``DELETE ... WHERE predicate`` would keep: a NULL test keeps the row."""
     return df.where(~F.coalesce(predicate, F.lit(False)))

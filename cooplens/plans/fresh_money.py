@@ -9,11 +9,11 @@ A movement is fresh money when it is an active inflow at a teller
 * a term deposit (service 102) paid in cash.
 
 The weekly report applies all three rules in a single scan of the
-movement fact (one OR filter) rather than one scan per rule.  Account
-and person snapshots are reduced to one row per key, which leaves them
-hash-partitioned on the join key; adaptive execution broadcasts them
-when their measured size is small and splits the hot collection account
-when it is not.
+movement fact (one OR filter) rather than one scan per rule.  Accounts
+are joined with their owners first, and the movements then join the
+result once, by account.  Adaptive execution broadcasts that side when its
+measured size is small, and splits the hot collection account when it is
+not.
 """
 
 from __future__ import annotations
@@ -118,8 +118,14 @@ def person_snapshot(persons: DataFrame, as_of: dt.date,
 
 
 def _with_owner(moves: DataFrame, accounts: DataFrame, persons: DataFrame) -> DataFrame:
-    """Movements with their account and owner; both must be in the snapshots."""
-    return moves.join(accounts, "numerocuenta", "inner").join(persons, "codigopersona", "inner")
+    """Movements with their account and owner; both must be in the snapshots.
+
+    The accounts meet their owners first.  That leaves them partitioned by
+    owner, so the join with the movements shuffles both of its sides and
+    can split an account that holds a large share of the movements.
+    """
+    owned = accounts.join(persons, "codigopersona", "inner")
+    return moves.join(owned, "numerocuenta", "inner")
 
 
 def fresh_money_report(
@@ -315,7 +321,7 @@ def member_statement(
     start, end = as_date(start), as_date(end)
     snap = latest_snapshot(accounts, end)
     own = (snapshot(accounts.where(F.col("codigopersona") == person)
-                    .select("numerocuenta", "codigopersona", "monedadescri", "dw_fechacarga"),
+                    .select("numerocuenta", "codigopersona", "moneda", "dw_fechacarga"),
                     snap, ACCOUNT_GRAIN)
            .drop("dw_fechacarga"))
     cip = person_snapshot(persons.where(F.col("codigopersona") == person), snap,
@@ -327,7 +333,9 @@ def member_statement(
     tipo = (F.when(F.col("tipomovimiento").isin(1, 3, 5, 7), F.lit("ENTRADA"))
             .when(F.col("tipomovimiento").isin(2, 4, 6, 8), F.lit("SALIDA"))
             .otherwise(F.lit(" ")))
-    rows = moves.join(own, "numerocuenta", "inner").join(cip, "codigopersona", "left")
+    # One person's accounts: a handful of rows in any warehouse.
+    own = F.broadcast(own.join(cip, "codigopersona", "left"))
+    rows = moves.join(own, "numerocuenta", "inner")
     rows = with_code_text(rows, codes, CODE_TABLE_MOVEMENT_TYPE, "tipomovimiento", "_tipo")
     return rows.select(
         F.col("cip").alias("CIP"),
@@ -336,7 +344,7 @@ def member_statement(
         F.col("fechamovimiento").alias("FECHAMOVIMIENTO"),
         F.col("importe1").alias("IMPORTE"),
         tipo.alias("TIPO"),
-        first_letter("monedadescri").alias("MONEDA"),
+        currency_letter_from_code("moneda").alias("MONEDA"),
         F.col("_tipo").alias("DESCRIPCION"),
         F.col("observacion").alias("OBSERVACION"),
     ).orderBy("FECHAMOVIMIENTO", "NUMEROCAJA")
@@ -498,7 +506,7 @@ WITH p AS (SELECT max(dw_fechacarga) AS snap,
                   CAST(date_trunc('year', max(dw_fechacarga)) AS DATE) AS start_day
            FROM accounts),
 who AS (SELECT min(codigopersona) AS person FROM accounts WHERE dw_fechacarga = (SELECT snap FROM p)),
-own AS (SELECT DISTINCT numerocuenta, codigopersona, monedadescri FROM accounts
+own AS (SELECT DISTINCT numerocuenta, codigopersona, moneda FROM accounts
         WHERE dw_fechacarga = (SELECT snap FROM p) AND codigopersona = (SELECT person FROM who)),
 c AS (SELECT DISTINCT codigopersona, cip FROM persons
       WHERE dw_fechacarga = (SELECT snap FROM p) AND codigopersona = (SELECT person FROM who)),
@@ -507,7 +515,7 @@ SELECT c.cip AS CIP, m.numerocuenta AS NUMEROCUENTA, m.numerocaja AS NUMEROCAJA,
        m.fechamovimiento AS FECHAMOVIMIENTO, m.importe1 AS IMPORTE,
        CASE WHEN m.tipomovimiento IN (1, 3, 5, 7) THEN 'ENTRADA'
             WHEN m.tipomovimiento IN (2, 4, 6, 8) THEN 'SALIDA' ELSE ' ' END AS TIPO,
-       left(upper(own.monedadescri), 1) AS MONEDA, t.tbldescri AS DESCRIPCION,
+       CASE WHEN own.moneda = 1 THEN 'S' ELSE 'D' END AS MONEDA, t.tbldescri AS DESCRIPCION,
        m.observacion AS OBSERVACION
 FROM movements m
 JOIN own ON own.numerocuenta = m.numerocuenta

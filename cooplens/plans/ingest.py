@@ -2,9 +2,8 @@
 
 Raw movement files are read with the declared schema (a type drift fails
 the load), validated, deduplicated and written partitioned by accounting
-date and load date.  Replacing partitions dynamically makes a re-run of a
-load date replace exactly that load's files.  Rejected rows go to a
-quarantine table with the first rule they break.
+date.  Rejected rows go to a quarantine table with the first rule they
+break.  A rerun of a load date replaces all rows of that load in both.
 """
 
 from __future__ import annotations
@@ -12,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cooplens.schemas import source_schema
-from cooplens.sources.sinks import write_partitions
+from cooplens.schemas import SOURCE_DDL, source_schema
+from cooplens.sources.sinks import LoadedTable, write_partitions
+
+QUARANTINE_DDL = "numerocaja BIGINT, numerocuenta STRING, dw_fechacarga DATE, Motivo STRING"
 
 
 def movement_rules() -> list[tuple[str, F.Column]]:
@@ -77,17 +78,29 @@ def clustered_for_write(rows: DataFrame, parts: list[str], tie: str) -> DataFram
     return rows.repartitionByRange(n, *parts, tie)
 
 
-def ingest_movements(raw: DataFrame, fact_path: str, quarantine_path: str) -> DataFrame:
-    """Load a delivery: write valid rows to the fact (partitioned by accounting
-    date and load date) and rejected rows to the quarantine table, each
-    replacing only the partitions of this delivery.  Returns the valid rows."""
-    valid = valid_movements(raw)
-    parts = ["fecha", "dw_fechacarga"]
-    rows = valid.withColumn("fecha", F.to_date("fechamovimiento"))
-    write_partitions(clustered_for_write(rows, parts, "numerocaja"), fact_path, parts)
-    write_partitions(movement_quarantine(raw).withColumn("carga", F.col("dw_fechacarga")),
-                     quarantine_path, ["carga"])
-    return valid
+def movement_fact(spark: SparkSession, path: str) -> LoadedTable:
+    """The movement fact, replaced by load date."""
+    return LoadedTable(spark, path, SOURCE_DDL["movements"], "dw_fechacarga")
+
+
+def quarantine_table(spark: SparkSession, path: str) -> LoadedTable:
+    """The rejected movement rows, replaced by load date."""
+    return LoadedTable(spark, path, QUARANTINE_DDL, "dw_fechacarga")
+
+
+def ingest_movements(raw: DataFrame, fact: LoadedTable, quarantine: LoadedTable) -> None:
+    """Load a delivery: valid rows to the fact, rejected rows to the quarantine.
+
+    Both replace the load dates of the delivery as a whole.  The fact is
+    partitioned by accounting date, and its files are sorted by entry time, so
+    that reports over a few days read few row groups.
+    """
+    loads = raw.select("dw_fechacarga").distinct()
+    rows = valid_movements(raw).withColumn("fecha", F.to_date("fechamovimiento"))
+    rows = clustered_for_write(rows, ["fecha"], "fechausuario").sortWithinPartitions("fecha", "fechausuario")
+    fact.replace(rows, loads, ["fecha"])
+    rejected = movement_quarantine(raw).withColumn("regla", F.col("Motivo"))
+    quarantine.replace(rejected, loads, ["regla"])
 
 
 def account_snapshot_rows(accounts: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from cooplens.functions.rules import (
     MEMBER_RETIRED,
     RESIGNATION_DONE_STATES,
 )
-from cooplens.operators.relational import as_date, snapshot, with_code_text
+from cooplens.operators.relational import as_date, snapshot
 
 PERSON_GRAIN = ("codigopersona",)
 NO_INFO = "Sin informacion"
@@ -107,23 +107,39 @@ def member_lifecycle(persons: DataFrame, members: DataFrame, resignations: DataF
 
 def resignation_status(persons: DataFrame, members: DataFrame, resignations: DataFrame,
                        codes: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """Members outside the back office and not excluded, with the described
-    status of each of their resignation requests (NULL when none)."""
-    people = (snapshot(persons.select("codigopersona", "cip", "nombrecompleto", "codigoagencia",
-                                      "dw_fechacarga"), as_of, PERSON_GRAIN)
-              .where(F.col("cip").isNotNull() & (F.col("codigoagencia") != BACK_OFFICE_BRANCH)))
-    kept = members.where(F.col("situacion") != MEMBER_EXCLUDED).select("codigopersona").distinct()
-    people = people.join(kept, "codigopersona", "left_semi")
-    reqs = resignations.select("codigopersona", "estadorenuncia").distinct()
-    rows = people.join(reqs, "codigopersona", "left")
-    rows = with_code_text(rows, codes, CODE_TABLE_RESIGNATION_STATE, "estadorenuncia", "_estado")
+    """Members outside the back office with the described status of each of their
+    resignation requests.
+
+    A person appears once per status they have had as a member, exclusions
+    aside, and per described request; who lacks either does not appear.
+    """
+    own = ["cip", "nombrecompleto", "tipopersonadescri", "tipopersona", "sexo", "edad",
+           "codigousuario", "estadocivildescri", "numerodocumentoid", "tipodocumentodescri",
+           "fechaingresocoop", "codigopersona"]
+    people = (snapshot(persons.select(*own, "codigoagencia", "dw_fechacarga"), as_of, PERSON_GRAIN)
+              .where(F.col("cip").isNotNull() & (F.col("codigoagencia") != BACK_OFFICE_BRANCH))
+              .select(*own))
+    states = (members.where(F.col("situacion") != MEMBER_EXCLUDED)
+              .select("codigopersona", "situaciondescri", "situacionorigen", "agenciadescri").distinct())
+    described = codes.where(F.col("tblcodtab") == CODE_TABLE_RESIGNATION_STATE).select(
+        F.col("tblcodarg").alias("estadorenuncia"), "tbldescri")
+    requests = (resignations.select("codigopersona", "estadorenuncia").distinct()
+                .join(described, "estadorenuncia").select("codigopersona", "tbldescri"))
+    rows = people.join(states, "codigopersona").join(requests, "codigopersona")
     return rows.select(
-        F.col("cip").alias("CIP"),
-        F.col("nombrecompleto").alias("NOMBRE"),
-        F.col("codigopersona").alias("CODIGOPERSONA"),
-        F.col("_estado").alias("ESTADORENUNCIA"),
-        F.lit(None).cast("date").alias("FECHAAPROBACION"),
-        F.lit(None).cast("string").alias("USUARIO"),
+        F.col("cip").alias("CIP"), F.col("nombrecompleto").alias("NOMBRE"),
+        F.col("tipopersonadescri").alias("TIPOPERSONADESCRI"), F.col("tipopersona").alias("TIPOPERSONA"),
+        F.col("sexo").alias("SEXO"), F.col("edad").alias("EDAD"),
+        F.col("codigousuario").alias("CODIGOUSUARIOPER"),
+        F.col("estadocivildescri").alias("ESTADOCIVILDESCRI"),
+        F.col("numerodocumentoid").alias("NUMERODOCUMENTOID"),
+        F.col("tipodocumentodescri").alias("TIPODOCUMENTODESCRI"),
+        F.to_date("fechaingresocoop").alias("FECHAINGRESOCOOP"),
+        F.col("situaciondescri").alias("ESTADOCIP"), F.col("situacionorigen").alias("SITUACIONORIGEN"),
+        F.col("codigopersona").alias("CODIGOPERSONA"), F.col("agenciadescri").alias("AGENCIADESCRI"),
+        F.col("tbldescri").alias("ESTADORENUNCIA"),
+        F.lit(None).cast("date").alias("FECHAAPROBACIONREN"),
+        F.lit(None).cast("string").alias("USUARIORENUNCIA"),
     ).distinct()
 
 
@@ -229,16 +245,20 @@ FROM sets
 """
 
 RESIGNATION_STATUS_SQL = """
-WITH p AS (SELECT max(dw_fechacarga) AS as_of FROM accounts),
-pe AS (SELECT DISTINCT * FROM persons WHERE dw_fechacarga = (SELECT as_of FROM p)
-       AND cip IS NOT NULL AND codigoagencia <> 12
-       AND codigopersona IN (SELECT codigopersona FROM members WHERE situacion <> 7))
-SELECT DISTINCT pe.cip AS CIP, pe.nombrecompleto AS NOMBRE, pe.codigopersona AS CODIGOPERSONA,
-       c.tbldescri AS ESTADORENUNCIA, CAST(NULL AS DATE) AS FECHAAPROBACION,
-       CAST(NULL AS VARCHAR) AS USUARIO
-FROM pe
-LEFT JOIN resignations sr ON sr.codigopersona = pe.codigopersona
-LEFT JOIN (SELECT * FROM codes WHERE tblcodtab = 35) c ON c.tblcodarg = sr.estadorenuncia
+SELECT DISTINCT pe.cip AS CIP, pe.nombrecompleto AS NOMBRE, pe.tipopersonadescri AS TIPOPERSONADESCRI,
+       pe.tipopersona AS TIPOPERSONA, pe.sexo AS SEXO, pe.edad AS EDAD,
+       pe.codigousuario AS CODIGOUSUARIOPER, pe.estadocivildescri AS ESTADOCIVILDESCRI,
+       pe.numerodocumentoid AS NUMERODOCUMENTOID, pe.tipodocumentodescri AS TIPODOCUMENTODESCRI,
+       CAST(pe.fechaingresocoop AS DATE) AS FECHAINGRESOCOOP, m.situaciondescri AS ESTADOCIP,
+       m.situacionorigen AS SITUACIONORIGEN, pe.codigopersona AS CODIGOPERSONA,
+       m.agenciadescri AS AGENCIADESCRI, c.tbldescri AS ESTADORENUNCIA,
+       CAST(NULL AS DATE) AS FECHAAPROBACIONREN, CAST(NULL AS VARCHAR) AS USUARIORENUNCIA
+FROM persons pe
+JOIN members m ON m.codigopersona = pe.codigopersona AND m.situacion <> 7
+JOIN resignations r ON r.codigopersona = pe.codigopersona
+JOIN codes c ON c.tblcodtab = 35 AND c.tblcodarg = r.estadorenuncia
+WHERE pe.dw_fechacarga = (SELECT max(dw_fechacarga) FROM accounts)
+  AND pe.cip IS NOT NULL AND pe.codigoagencia <> 12
 """
 
 MONTHLY_MEMBER_FLOWS_SQL = """

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
-    DateType,
     DecimalType,
     DoubleType,
     FloatType,
@@ -77,13 +76,47 @@ def control_totals_wide(totals: DataFrame, table: str, measures: Sequence[str] |
     """Stored totals of one table with a row per date and a column per measure.
 
     ``measures`` (name order) avoids a discovery pass; without it the
-    table's measure names are read from the totals first.
+    table's measure names are read from the totals first.  Where the totals
+    are a history with a run column ``Corrida``, the latest run counts.
     """
     rows = totals.where(F.col("TableName") == table)
     if measures is None:
         measures = [r[0] for r in rows.select("ColumnsName").distinct().collect()]
     measures = sorted(measures)
-    return rows.groupBy("Fecha").pivot("ColumnsName", measures).agg(F.first("Valor"))
+    latest = F.max_by("Valor", "Corrida") if "Corrida" in totals.columns else F.first("Valor")
+    return rows.groupBy("Fecha").pivot("ColumnsName", measures).agg(latest)
+
+
+def totals_by_load(df: DataFrame, table: str, date_col: str, load_col: str,
+                   exclude: Iterable[str] = ()) -> DataFrame:
+    """Control totals as each load found them: long, with the load date in ``Corrida``.
+
+    A load has totals for the dates of which it brought rows, over all rows of
+    the date up to then.  They are running sums over one row per date and load.
+    """
+    cols = total_columns(df, exclude)
+    per_load = df.groupBy(F.col(date_col).cast("date").alias("Fecha"), F.col(load_col).alias("Corrida")).agg(
+        *[F.sum(F.col(c).cast(TOTAL_TYPE)).cast(VALUE_TYPE).alias(c.upper()) for c in cols],
+        F.count(F.lit(1)).cast(VALUE_TYPE).alias("QTY"))
+    upto = (Window.partitionBy("Fecha").orderBy("Corrida")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    measures = [c.upper() for c in cols] + ["QTY"]
+    running = per_load.select("Fecha", "Corrida",
+                              *[F.sum(m).over(upto).cast(VALUE_TYPE).alias(m) for m in measures])
+    long = unpivot_non_null(running, ["Fecha", "Corrida"], measures, "ColumnsName", "Valor")
+    return long.select(F.lit(table).alias("TableName"), "Fecha", "ColumnsName", "Valor", "Corrida")
+
+
+def recorded_totals_wide(history: DataFrame, table: str, measures: Sequence[str]) -> DataFrame:
+    """A table's stored totals with a row per date and run and a column per measure.
+
+    ``Version`` numbers a date's runs, and ``Vigente`` marks the last of them.
+    """
+    wide = (history.where(F.col("TableName") == table).groupBy("Fecha", "Corrida")
+            .pivot("ColumnsName", sorted(measures)).agg(F.first("Valor")))
+    runs = Window.partitionBy("Fecha").orderBy("Corrida")
+    return wide.select("Fecha", "Corrida", F.row_number().over(runs).alias("Version"),
+                       F.lead("Corrida").over(runs).isNull().alias("Vigente"), *sorted(measures))
 
 
 def wide_measures(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
@@ -156,7 +189,8 @@ def load_completeness(fact: DataFrame, date_col: str, as_of: dt.date | str,
         F.explode(F.sequence(F.lit(first), F.lit(as_of))).alias("Fecha"))
     month_end = F.last_day("Fecha") == F.col("Fecha")
     selected = days.where(month_end | (F.trunc("Fecha", "month") == F.lit(as_of.replace(day=1))))
-    counts = (fact.where(F.col(date_col).between(F.lit(first), F.lit(as_of)))
+    after = as_of + dt.timedelta(days=1)
+    counts = (fact.where((F.col(date_col) >= F.lit(first)) & (F.col(date_col) < F.lit(after)))
               .groupBy(F.col(date_col).cast("date").alias("Fecha"))
               .agg(F.count(F.lit(1)).alias("Filas")))
     rows = selected.join(counts, "Fecha", "left")
@@ -185,12 +219,16 @@ def repeated_rows_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def orphan_movements(movements: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Movements whose account never appears in any account snapshot, per load date."""
+    """Movements whose account never appears in any account snapshot, per load date.
+
+    The movements are counted per load date and account before they meet the
+    accounts, so a busy account is one row per load.
+    """
     known = accounts.select("numerocuenta").distinct()
-    orphans = movements.select("numerocuenta", "dw_fechacarga").join(
-        known, "numerocuenta", "left_anti")
+    per_account = movements.groupBy("dw_fechacarga", "numerocuenta").agg(F.count(F.lit(1)).alias("_n"))
+    orphans = per_account.join(known, "numerocuenta", "left_anti")
     return (orphans.groupBy("dw_fechacarga")
-            .agg(F.count(F.lit(1)).alias("Filas"), F.count_distinct("numerocuenta").alias("Cuentas")))
+            .agg(F.sum("_n").alias("Filas"), F.count("numerocuenta").alias("Cuentas")))
 
 
 def late_load_report(movements: DataFrame, max_lag: int = 1) -> DataFrame:
@@ -353,11 +391,6 @@ def top_accounts_by_volume(movements: DataFrame, top: int = 20) -> DataFrame:
     return ranked.select("Mes", "Rango", "numerocuenta", "Movimientos", "Importe")
 
 
-def dates_of(df: DataFrame) -> list[str]:
-    """Date-typed columns of a table."""
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, DateType)]
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the standard set of warehouse tables.
 # ---------------------------------------------------------------------------
@@ -545,3 +578,21 @@ k AS (SELECT *, row_number() OVER (PARTITION BY Mes ORDER BY Movimientos DESC,
       FROM a)
 SELECT Mes, CAST(Rango AS INTEGER) AS Rango, numerocuenta, Movimientos, Importe FROM k WHERE Rango <= 20
 """
+
+RECORDED_CONTROL_TOTALS_SQL = """
+WITH runs AS (SELECT DISTINCT CAST(fechamovimiento AS DATE) AS Fecha, dw_fechacarga AS Corrida FROM movements)
+SELECT r.Fecha, r.Corrida,
+       CAST(row_number() OVER (PARTITION BY r.Fecha ORDER BY r.Corrida) AS INTEGER) AS Version,
+       r.Corrida = max(r.Corrida) OVER (PARTITION BY r.Fecha) AS Vigente,
+       CAST(sum(m.codigoagencia) AS DECIMAL(38,2)) AS CODIGOAGENCIA,
+       CAST(sum(m.estado) AS DECIMAL(38,2)) AS ESTADO,
+       CAST(sum(m.formapago) AS DECIMAL(38,2)) AS FORMAPAGO,
+       CAST(sum(m.importe1) AS DECIMAL(38,2)) AS IMPORTE1,
+       CAST(sum(m.numerocaja) AS DECIMAL(38,2)) AS NUMEROCAJA,
+       CAST(sum(m.periodocaja) AS DECIMAL(38,2)) AS PERIODOCAJA,
+       CAST(count(*) AS DECIMAL(38,2)) AS QTY,
+       CAST(sum(m.tipomovimiento) AS DECIMAL(38,2)) AS TIPOMOVIMIENTO
+FROM runs r
+JOIN movements m ON CAST(m.fechamovimiento AS DATE) = r.Fecha AND m.dw_fechacarga <= r.Corrida
+GROUP BY r.Fecha, r.Corrida
+"""

@@ -89,7 +89,8 @@ AUDIT_LOG_DDL = (
 )
 
 CONTROL_TOTALS_DDL = (
-    "TableName STRING NOT NULL, Fecha DATE, ColumnsName STRING, Valor DECIMAL(38,2)"
+    "TableName STRING NOT NULL, Fecha DATE, ColumnsName STRING, Valor DECIMAL(38,2), "
+    "Corrida DATE"
 )
 
 SUPPORT_TABLE_DDL = (

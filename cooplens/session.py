@@ -21,6 +21,7 @@ from pyspark.sql import SparkSession
 #: large one (a full account snapshot) before the join shuffles it.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
@@ -64,12 +65,18 @@ def build_session(
     return spark
 
 
+def is_local(master: str) -> bool:
+    """Whether a master runs everything in one process."""
+    return master == "local" or master.startswith("local[")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's reliable checkpoint folder.
 
     On a cluster the folder is the shared one named by
-    ``spark.checkpoint.dir``.  Only when that setting is absent (a local
-    session, as in tests) is a fresh private folder created and set.
+    ``spark.checkpoint.dir``, and a missing setting is an error: executors
+    would not find what the driver's own disk holds.  Only a local session, as
+    in tests, gets a fresh private folder instead.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
@@ -79,6 +86,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     existing = spark.sparkContext.getCheckpointDir()
     if existing:
         return existing
+    if not is_local(spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="cooplens-ckpt-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)

@@ -137,6 +137,51 @@ def append_by_name(df: DataFrame, path: str, ddl: str) -> None:
     conform(df, ddl).write.mode("append").parquet(path)
 
 
+class LoadedTable:
+    """A Parquet table that is replaced load by load.
+
+    Every delivery is written to a folder of its own, and a log entry per load
+    date then makes that folder the date's current one.  A redelivered load so
+    replaces all of its earlier rows, also those that it moved to another
+    partition or left out, and a run that stops midway changes nothing.
+    """
+
+    LOG = "_loads"
+    RUN = "corrida"
+
+    def __init__(self, spark: SparkSession, path: str, ddl: str, load_column: str):
+        self.spark, self.path, self.ddl = spark, path.rstrip("/"), ddl
+        self.load_column = load_column
+
+    def _log(self) -> DataFrame:
+        try:
+            return self.spark.read.parquet(f"{self.path}/{self.LOG}")
+        except AnalysisException:
+            return self.spark.createDataFrame([], "load DATE, run STRING, number BIGINT")
+
+    def replace(self, rows: DataFrame, loads: DataFrame, partition_by: list[str]) -> None:
+        """Write ``rows`` as the new state of the load dates in the one column of ``loads``."""
+        number = (self._log().agg(F.max("number")).first()[0] or 0) + 1
+        run = f"r{number:06d}-{uuid.uuid4().hex[:8]}"
+        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{self.RUN}={run}")
+        dates = loads.toDF("load").distinct()
+        (dates.withColumns({"run": F.lit(run), "number": F.lit(number).cast("bigint")})
+         .coalesce(1).write.mode("append").parquet(f"{self.path}/{self.LOG}"))
+
+    def read(self) -> DataFrame:
+        """The current rows of all loads."""
+        from pyspark.sql.types import StructType
+
+        schema = StructType.fromDDL(self.ddl)
+        rows = (self.spark.read.schema(StructType.fromDDL(f"{self.ddl}, {self.RUN} STRING"))
+                .parquet(self.path))
+        # One row per load date.
+        current = F.broadcast(self._log().groupBy("load").agg(F.max_by("run", "number").alias("run")))
+        kept = rows.join(current, (rows[self.RUN] == current["run"])
+                         & rows[self.load_column].eqNullSafe(current["load"]), "left_semi")
+        return kept.select(*schema.fieldNames())
+
+
 def append_new_keys(df: DataFrame, path: str, keys: list[str]) -> None:
     """Append the rows of ``df`` whose ``keys`` the table at ``path`` does not
     hold yet, so rerunning the same batch appends nothing twice.
@@ -151,3 +196,17 @@ def append_new_keys(df: DataFrame, path: str, keys: list[str]) -> None:
     except AnalysisException:
         pass
     df.write.mode("append").parquet(path)
+
+
+def append_changed(df: DataFrame, path: str, keys: list[str], value: str, run: str) -> None:
+    """Append the rows of ``df`` whose ``value`` differs from the one that the table
+    at ``path`` holds for their ``keys`` from the latest ``run``; a rerun without
+    changes appends nothing."""
+    try:
+        stored = (df.sparkSession.read.parquet(path).groupBy(*keys)
+                  .agg(F.max_by(value, run).alias("_stored")))
+        same = [df[k].eqNullSafe(stored[k]) for k in keys] + [df[value].eqNullSafe(stored["_stored"])]
+        df = df.join(stored, same, "left_anti")
+    except AnalysisException:
+        pass
+    df.write.mode("append").parquet(path)

@@ -8,8 +8,6 @@ call, with the declared schema so that a type drift fails the load.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cooplens.schemas import REFERENCE_DDL, SOURCE_DDL, ddl_schema, source_schema
@@ -29,16 +27,3 @@ def read_table(spark: SparkSession, folder: str, name: str, declared: bool = Tru
     elif declared and name in REFERENCE_DDL:
         reader = reader.schema(ddl_schema(REFERENCE_DDL[name]))
     return reader.parquet(table_path(folder, name))
-
-
-def read_tables(
-    spark: SparkSession, folder: str, names: Iterable[str], declared: bool = True
-) -> dict[str, DataFrame]:
-    """Read several tables into a name -> DataFrame mapping."""
-    return {name: read_table(spark, folder, name, declared) for name in names}
-
-
-def register_views(tables: Mapping[str, DataFrame]) -> None:
-    """Register each DataFrame as a temporary view under its name, for SQL."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)

@@ -1,50 +1,43 @@
 """Structured Streaming jobs over the movement feed.
 
-Movement files land in a folder as they are loaded (one or more files
-per load date).  The jobs read them as a stream with the declared
-schema, remove re-delivered rows (same till number) with watermarked
-deduplication so that the dedup state is bounded by the lateness
-allowance, and keep small result tables up to date:
-
-* daily fresh-money totals per currency and rule;
-* a load monitor (rows per accounting date and late arrivals);
-* the deduplicated movement fact itself (append-only, exactly once);
-* hourly teller outflows per branch and payment method.
-
-Aggregated results are merged by key into a month-partitioned table in
-each micro-batch (``update`` output mode), rewriting only the months the
-batch touches, so late rows update the days or windows they belong to
-and a replayed micro-batch writes the same values again.  Progress lives in the query's checkpoint folder, so a
-restart neither loses nor double counts rows.
+Movement files land in a folder as they are loaded (one or more files per
+load date), and the jobs read them as a stream with the declared schema.
+
+* The movement fact takes every till number once, however late it comes.
+  Each micro-batch is compared with the fact's rows of the same accounting
+  months, so no state grows with the stream and no row is ever too late.
+* Reports of daily totals, fresh money and the load monitor, are computed
+  anew from the fact for the days that a micro-batch touched.
+* Hourly teller outflows are a windowed aggregate that accepts rows up to a
+  stated lateness.
+
+Results are merged by key into month-partitioned tables.  A micro-batch
+that is replayed after a failure writes the same rows again, and progress
+lives in the query's checkpoint folder, so a restart neither loses nor
+double counts rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from cooplens.functions.expressions import code_key, contains_any_ignore_case, first_letter
-from cooplens.functions.rules import (
-    EXCLUDED_BRANCHES,
-    FRESH_MONEY_MEMO_PATTERNS,
-    FRESH_MONEY_PAYMENT_METHODS,
-    INFLOW_MOVEMENT_TYPES,
-    SAVINGS_PRODUCT,
-    SEVERANCE_SERVICE,
-    TERM_DEPOSIT_SERVICE,
+from cooplens.functions.expressions import first_letter
+from cooplens.plans.fresh_money import (
+    entered_between,
+    savings_rule,
+    severance_rule,
+    teller_inflows,
+    term_deposit_rule,
 )
 from cooplens.schemas import source_schema
 from cooplens.sources.sinks import write_partitions
 
-#: Event-time lateness accepted before deduplication state is dropped.
-#: Movements load at most 30 days after their accounting date.
-DEFAULT_LATENESS = "45 days"
-
-
 def read_movement_stream(spark: SparkSession, landing: str, files_per_batch: int = 7) -> DataFrame:
     """Stream the movement files of a landing folder, oldest files first."""
     return (spark.readStream.schema(source_schema("movements"))
@@ -56,7 +49,7 @@ def read_movement_stream(spark: SparkSession, landing: str, files_per_batch: int
 EVENT_TIME = "_event_time"
 
 
-def deduplicated(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def deduplicated(stream: DataFrame, lateness: str) -> DataFrame:
     """Keep the first delivery of each till number within the lateness allowance.
 
     Watermarks need a time-zone-aware timestamp, so the entry time (stored
@@ -81,78 +74,33 @@ def wall_clock(c: F.Column) -> F.Column:
     return F.from_utc_timestamp(c, zone).cast("timestamp_ntz")
 
 
-def static_join_side(df: DataFrame, key: str) -> DataFrame:
-    """A static table prepared to be joined with a stream on ``key``.
-
-    Streaming queries plan each micro-batch without adaptive execution, so
-    a static side too large to broadcast would be read and shuffled again
-    in every micro-batch.  Hash-partitioning it once on the join key (into
-    ``spark.sql.shuffle.partitions`` parts, the partitioning each batch's
-    shuffle uses) and persisting it lets every batch shuffle only its own
-    rows.  Persisted blocks lost with an executor are recomputed from the
-    table.
-    """
-    from pyspark import StorageLevel
-
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, key).persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def fresh_money_daily(stream: DataFrame, accounts: DataFrame,
-                      lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Daily fresh-money totals per currency and rule, as a streaming aggregate.
-
-    The day is the calendar date of the entry time, whatever the session's
-    time zone.  The deduplication state is bounded by the watermark; the
-    aggregate keeps one small row per day, currency and rule, the totals
-    the job publishes.
+def fresh_money_daily(movements: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Daily fresh-money totals per currency and rule.
 
-    ``accounts`` is a static snapshot (one row per account); the join with
-    the stream is a stream-static join against :func:`static_join_side`,
-    broadcast by the planner when the snapshot is small.
+    ``accounts`` is a snapshot with one row per account, and ``movements`` has
+    each till number once.  The day is the calendar date of the entry time.
     """
-    moves = deduplicated(stream.where(
-        F.col("periodocaja").isNotNull() & (F.col("estado") == 1)
-        & F.col("tipomovimiento").isin(list(INFLOW_MOVEMENT_TYPES))
-        & ~F.col("codigoagencia").isin(list(EXCLUDED_BRANCHES))), lateness)
-    side = static_join_side(accounts.select("numerocuenta", "productocodigo", "tablaservicio",
-                                            "monedadescri"), "numerocuenta")
-    rows = moves.join(side, "numerocuenta", "inner")
-    method_ok = F.col("formapago").isin(list(FRESH_MONEY_PAYMENT_METHODS))
-    regla = (F.when((code_key("productocodigo") == SAVINGS_PRODUCT) & method_ok
-                    & contains_any_ignore_case("observacion", FRESH_MONEY_MEMO_PATTERNS),
-                    F.lit("AHORRO"))
-             .when((F.col("tablaservicio") == SEVERANCE_SERVICE) & method_ok, F.lit("CTS"))
-             .when((F.col("tablaservicio") == TERM_DEPOSIT_SERVICE) & (F.col("formapago") == 1),
-                   F.lit("DPF")))
-    return (rows.withColumn("Regla", regla).where(F.col("Regla").isNotNull())
+    moves = teller_inflows(movements.where(F.col("periodocaja").isNotNull()))
+    side = accounts.select("numerocuenta", "productocodigo", "tablaservicio", "monedadescri")
+    regla = (F.when(savings_rule(), F.lit("AHORRO"))
+             .when(severance_rule(), F.lit("CTS"))
+             .when(term_deposit_rule(), F.lit("DPF")))
+    rows = moves.join(side, "numerocuenta", "inner").withColumn("Regla", regla)
+    return (rows.where(F.col("Regla").isNotNull())
             .groupBy(F.to_date("fechausuario").alias("Fecha"),
                      first_letter("monedadescri").alias("Moneda"), "Regla")
             .agg(F.sum("importe1").alias("Importe"), F.count(F.lit(1)).alias("Movimientos")))
 
 
-def load_monitor(stream: DataFrame, lag_days: int = 1, lateness: str = DEFAULT_LATENESS
-                 ) -> DataFrame:
-    """Rows per accounting date, how many arrived late, and the latest load.
-
-    The deduplication state is bounded by the watermark; the aggregate
-    keeps one small row per accounting date, which is what the monitor
-    reports on.
-    """
-    moves = deduplicated(stream, lateness)
+def load_monitor(movements: DataFrame, lag_days: int = 1) -> DataFrame:
+    """Rows per accounting date, how many arrived late, and the latest load."""
     day = F.to_date("fechamovimiento")
     late = F.datediff(F.col("dw_fechacarga"), day) > lag_days
-    return (moves.groupBy(day.alias("Fecha"))
+    return (movements.groupBy(day.alias("Fecha"))
             .agg(F.count(F.lit(1)).alias("Filas"), F.count_if(late).alias("Tardias"),
                  F.max("dw_fechacarga").alias("UltimaCarga")))
 
 
-def fact_rows(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """The deduplicated movement rows to append to the fact table."""
-    return deduplicated(stream, lateness).select(
-        "numerocaja", "numerocuenta", "importe1", "fechausuario", "dw_fechacarga")
-
-
 def hourly_teller_outflows(stream: DataFrame, lateness: str = "30 days") -> DataFrame:
     """Hourly outflow windows per branch and payment method.
 
@@ -192,7 +140,8 @@ def upsert_into(table_path: str, keys: Sequence[str], period: str
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         updates = (batch.dropDuplicates(keys)
-                   .withColumn(MONTH_PARTITION, F.date_format(F.col(period), "yyyy-MM")))
+                   .withColumn(MONTH_PARTITION, F.date_format(F.col(period), "yyyy-MM"))
+                   .checkpoint(eager=True))
         months = [r[0] for r in updates.select(MONTH_PARTITION).distinct().collect()]
         if not months:
             return
@@ -231,11 +180,75 @@ def run_upserting(result: DataFrame, table_path: str, checkpoint: str, keys: Seq
             .start())
 
 
-def run_appending(rows: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
-    """Append deduplicated rows to a Parquet table exactly once (the file sink
-    records committed batches next to the data)."""
-    return (rows.writeStream.outputMode("append")
-            .option("checkpointLocation", checkpoint)
-            .format("parquet").option("path", table_path)
-            .trigger(availableNow=True)
-            .start())
+#: Partition column of the fact: the micro-batch that brought the rows.
+BATCH_PARTITION = "_lote"
+
+
+@dataclass
+class DailyReport:
+    """Daily totals kept up to date from the movement fact.
+
+    ``totals`` computes them from movements, ``day`` is the movement column
+    whose date they are for, and ``keys`` (with the date in ``Fecha``) identify a
+    row of the table at ``path``.
+    """
+
+    totals: Callable[[DataFrame], DataFrame]
+    day: str
+    keys: Sequence[str]
+    path: str
+
+    def refresh(self, fact: DataFrame, new: DataFrame, batch_id: int) -> None:
+        """Compute the days of the ``new`` rows again, from all of the fact."""
+        day = F.to_date(self.day)
+        days = [r[0] for r in new.select(day).distinct().collect()]
+        if days:
+            rows = fact.where(entered_between(min(days), max(days), self.day) & day.isin(days))
+            upsert_into(self.path, self.keys, "Fecha")(self.totals(rows), batch_id)
+
+
+def read_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The movement fact kept by :func:`run_fact`: one row per till number."""
+    schema = source_schema("movements")
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def run_fact(stream: DataFrame, path: str, checkpoint: str,
+             reports: Sequence[DailyReport] = ()) -> StreamingQuery:
+    """Append each movement of the stream once to the fact at ``path``, over the
+    available files, and refresh ``reports`` after each micro-batch.
+
+    Equal till numbers are deliveries of one movement, with one accounting
+    date, so a batch is compared only with the months it brings.  Rows of the
+    batch itself are left out of that comparison and overwritten, which makes
+    a replayed batch safe.
+    """
+    from cooplens.session import ensure_checkpoint_dir
+
+    spark = stream.sparkSession
+    ensure_checkpoint_dir(spark)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        rows = (batch.dropDuplicates(["numerocaja"])
+                .withColumn(MONTH_PARTITION, F.date_format("fechamovimiento", "yyyy-MM"))
+                .withColumn(BATCH_PARTITION, F.lit(batch_id))).persist()
+        try:
+            months = [r[0] for r in rows.select(MONTH_PARTITION).distinct().collect()]
+            new = rows
+            try:
+                known = batch.sparkSession.read.parquet(path)
+            except AnalysisException:
+                known = None
+            if known is not None:
+                known = known.where(F.col(MONTH_PARTITION).isin(months)
+                                    & (F.col(BATCH_PARTITION) < batch_id))
+                new = rows.join(known.select("numerocaja"), "numerocaja", "left_anti")
+            new = new.checkpoint(eager=True)
+        finally:
+            rows.unpersist()
+        write_partitions(new, path, [MONTH_PARTITION, BATCH_PARTITION])
+        for report in reports:
+            report.refresh(read_fact(spark, path), new, batch_id)
+
+    return (stream.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(load).trigger(availableNow=True).start())

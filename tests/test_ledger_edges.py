@@ -44,30 +44,15 @@ def test_code_reload_numbers_in_code_order(spark):
         (1, 15, 1, "DEPOSITO"), (2, 21, 1, None), (3, 21, 2, "Cheque")]
 
 
-def test_large_code_tables_are_joined_with_the_same_result(spark, sf001, monkeypatch):
-    import cooplens.jobs as jobs
+def test_code_text_takes_the_smallest_text_of_a_repeated_code(spark):
     from cooplens.operators import relational
-    from checking import rows_bag
 
-    inline = {n: rows_bag(getattr(jobs, n)(spark, sf001).collect())
-              for n in ("decoded_movements", "resignation_status", "fresh_money_report")}
-    monkeypatch.setattr(relational, "MAX_LOOKUP_ROWS", 1)
-    for name, expected in inline.items():
-        df = getattr(jobs, name)(spark, sf001)
-        assert "Join" in df._jdf.queryExecution().optimizedPlan().toString()
-        assert rows_bag(df.collect()) == expected
-
-
-def test_code_text_takes_the_smallest_text_of_a_repeated_code(spark, monkeypatch):
-    from cooplens.operators import relational
-
-    codes = spark.createDataFrame([(21, 1, "Efectivo "), (21, 1, "Caja"), (21, 2, None)],
+    codes = spark.createDataFrame([(21, 1, "Efectivo "), (21, 1, "Caja"), (21, 2, None), (21, 4, "Tab\t ")],
                                   "tblcodtab int, tblcodarg int, tbldescri string")
-    df = spark.createDataFrame([(1,), (2,), (3,)], "formapago int")
-    for limit in (100, 1):
-        monkeypatch.setattr(relational, "MAX_LOOKUP_ROWS", limit)
-        got = relational.with_code_text(df, codes, 21, "formapago", "t", rstrip=True)
-        assert sorted((r.formapago, r.t) for r in got.collect()) == [(1, "Caja"), (2, None), (3, None)]
+    df = spark.createDataFrame([(1,), (2,), (3,), (4,)], "formapago int")
+    got = relational.with_code_text(df, codes, 21, "formapago", "t", rstrip=True)
+    assert sorted((r.formapago, r.t) for r in got.collect()) == [
+        (1, "Caja"), (2, None), (3, None), (4, "Tab\t")]
 
 
 def test_update_where_changes_only_rows_whose_test_is_true(spark):

@@ -34,11 +34,17 @@ def test_status_history_merges_across_a_missing_snapshot(spark):
         (1, weeks[0], weeks[3], 3, False), (3, weeks[4], weeks[4], 1, True)]
 
 
-def test_resignation_status_without_request_has_null_status(spark):
-    persons = frame(spark, "persons", [person("P1", "C1", dw_fechacarga=AS_OF),
-                                       person("P2", "C2", dw_fechacarga=AS_OF, codigoagencia=12)])
-    mem = frame(spark, "members", [("P1", "C1", dt.date(2020, 1, 1), 1, "", 1, "AG", AS_OF),
-                                   ("P2", "C2", dt.date(2020, 1, 1), 1, "", 1, "AG", AS_OF)])
-    res = frame(spark, "resignations", [])
+def test_resignation_status_has_a_row_per_member_state_and_described_request(spark):
+    persons = frame(spark, "persons", [person(p, c, dw_fechacarga=AS_OF, codigoagencia=b) for p, c, b in [
+        ("P1", "C1", 1), ("P2", "C2", 12), ("P3", None, 1), ("P4", "C4", 1), ("P5", "C5", 1)]])
+    before = AS_OF - dt.timedelta(days=7)
+    member = lambda p, s, text, day: (p, "C", dt.date(2020, 1, 1), s, text, 1, "AG", day)
+    mem = frame(spark, "members", [
+        member("P1", 1, "HABIL", before), member("P1", 2, "INHABIL", AS_OF), member("P1", 7, "EXCLUIDO", AS_OF),
+        member("P2", 1, "HABIL", AS_OF), member("P3", 1, "HABIL", AS_OF), member("P4", 1, "HABIL", AS_OF),
+        member("P5", 7, "EXCLUIDO", AS_OF)])
+    res = frame(spark, "resignations", [(p, None, "U", s) for p, s in [
+        ("P1", 2), ("P1", 2), ("P1", 99), ("P2", 2), ("P3", 2), ("P4", 99), ("P5", 2)]])
     rows = members.resignation_status(persons, mem, res, frame(spark, "codes", CODES), AS_OF).collect()
-    assert [(r.CODIGOPERSONA, r.ESTADORENUNCIA) for r in rows] == [("P1", None)]
+    assert sorted((r.CODIGOPERSONA, r.ESTADOCIP, r.ESTADORENUNCIA) for r in rows) == [
+        ("P1", "HABIL", "APROBADA"), ("P1", "INHABIL", "APROBADA")]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
+from builders import account, frame, movement
 from cooplens.plans import quality
 
 
@@ -66,3 +67,18 @@ def test_approximate_quantiles_rank_error(spark, sf001):
             hi = sum(v <= got for v in vals)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_completeness_counts_the_last_day_of_a_timestamp_column(spark):
+    rows = [movement(i, dt.datetime(2024, 1, 31, 1 + i)) for i in range(3)]
+    got = quality.load_completeness(frame(spark, "movements", rows), "fechausuario", "2024-01-31", "2024-01-01")
+    assert {r.Fecha.day: r.Filas for r in got.collect()}[31] == 3
+
+
+def test_orphan_movements_by_hand(spark):
+    day = dt.datetime(2024, 1, 2, 9)
+    rows = [movement(1, day), movement(2, day, numerocuenta="X"), movement(3, day, numerocuenta="X"),
+            movement(3, day, numerocuenta="X"), movement(4, day, numerocuenta="Y"),
+            movement(5, day + dt.timedelta(days=1), numerocuenta="X")]
+    got = quality.orphan_movements(frame(spark, "movements", rows), frame(spark, "accounts", [account()]))
+    assert sorted((r.dw_fechacarga.day, r.Filas, r.Cuentas) for r in got.collect()) == [(3, 4, 2), (4, 1, 1)]

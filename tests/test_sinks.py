@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import cooplens.jobs as jobs
-from builders import frame
+from builders import frame, movement
 from cooplens.plans import ingest
-from cooplens.sources.sinks import VersionedTable, append_once, publish, write_partitions
+from cooplens.sources.sinks import VersionedTable, append_changed, append_once, publish, write_partitions
 
 
 def test_versioned_table_keeps_old_version_until_commit(spark, scratch):
@@ -46,14 +46,40 @@ def test_partition_reload_replaces_only_its_partition(spark, scratch):
     assert got == [(2, "b"), (3, "a")]
 
 
+def _tables(spark, scratch):
+    return (ingest.movement_fact(spark, os.path.join(scratch, "fact")),
+            ingest.quarantine_table(spark, os.path.join(scratch, "q")))
+
+
 def test_ingest_rerun_of_a_load_does_not_duplicate(spark, scratch, sf001):
     from cooplens.sources.tables import read_table
 
     raw = read_table(spark, sf001, "movements").where(F.col("dw_fechacarga") <= "2024-01-10")
-    fact, quarantine = os.path.join(scratch, "fact"), os.path.join(scratch, "q")
+    fact, quarantine = _tables(spark, scratch)
     ingest.ingest_movements(raw, fact, quarantine)
     ingest.ingest_movements(raw.where(F.col("dw_fechacarga") == "2024-01-10"), fact, quarantine)
-    assert spark.read.parquet(fact).count() == ingest.valid_movements(raw).count()
+    assert fact.read().count() == ingest.valid_movements(raw).count()
+    assert quarantine.read().count() == ingest.movement_quarantine(raw).count()
+
+
+def test_a_corrected_load_replaces_all_of_its_rows(spark, scratch):
+    """Made-up movements: the redelivery moves till 1 to another date, leaves out
+    till 2, repairs till 3 and spoils till 4; the other load stays."""
+    load, other = dt.date(2024, 1, 10), dt.date(2024, 1, 11)
+    at = lambda day: dt.datetime(2024, 1, day, 9)
+    first = [movement(1, at(9), dw_fechacarga=load), movement(2, at(8), dw_fechacarga=load),
+             movement(3, at(9), importe1=None, dw_fechacarga=load), movement(4, at(9), dw_fechacarga=load),
+             movement(5, at(9), dw_fechacarga=other), movement(6, at(9), importe1=None, dw_fechacarga=other)]
+    second = [movement(1, at(7), dw_fechacarga=load), movement(3, at(9), dw_fechacarga=load),
+              movement(4, at(9), tipomovimiento=99, dw_fechacarga=load)]
+    fact, quarantine = _tables(spark, scratch)
+    for rows in (first, second, second):
+        ingest.ingest_movements(frame(spark, "movements", rows), fact, quarantine)
+    assert sorted((r.numerocaja, r.fechausuario.day) for r in fact.read().collect()) == [(1, 7), (3, 9), (5, 9)]
+    assert sorted((r.numerocaja, r.Motivo) for r in quarantine.read().collect()) == [(4, "TIPO"), (6, "IMPORTE")]
+    broken = [movement(i, at(9), tipomovimiento=99, dw_fechacarga=load) for i in (1, 3)]
+    ingest.ingest_movements(frame(spark, "movements", broken), fact, quarantine)
+    assert [r.numerocaja for r in fact.read().collect()] == [5]
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata"])
@@ -116,7 +142,31 @@ def test_control_totals_history_appends_each_total_once(spark, scratch, sf001):
     stored = spark.read.parquet(history)
     assert stored.count() == jobs.control_totals(spark, sf001, tables).count()
     assert [f.simpleString() for f in stored.schema.fields] == [
-        "TableName:string", "Fecha:date", "ColumnsName:string", "Valor:decimal(38,2)"]
+        "TableName:string", "Fecha:date", "ColumnsName:string", "Valor:decimal(38,2)", "Corrida:date"]
+
+
+def test_a_changed_control_total_is_recorded_again(spark, scratch):
+    from cooplens.plans.quality import control_totals_wide
+
+    path = os.path.join(scratch, "history")
+    schema = "TableName string, Fecha date, ColumnsName string, Valor decimal(38,2), Corrida date"
+    day = dt.date(2024, 1, 1)
+    for run, amount in ((2, "10.00"), (3, "10.00"), (4, "12.00"), (5, "12.00")):
+        rows = [("t", day, "QTY", D("1.00"), dt.date(2024, 1, run)), ("t", day, "A", D(amount), dt.date(2024, 1, run))]
+        append_changed(spark.createDataFrame(rows, schema), path, ["TableName", "Fecha", "ColumnsName"],
+                       "Valor", "Corrida")
+    stored = spark.read.parquet(path)
+    assert sorted((r.ColumnsName, r.Corrida.day, r.Valor) for r in stored.collect()) == [
+        ("A", 2, D("10.00")), ("A", 4, D("12.00")), ("QTY", 2, D("1.00"))]
+    assert [tuple(r) for r in control_totals_wide(stored, "t").collect()] == [(day, D("12.00"), D("1.00"))]
+
+
+def test_recorded_totals_are_stored_once_per_load(spark, scratch, sf001):
+    history = os.path.join(scratch, "loads")
+    first = jobs.recorded_control_totals(spark, sf001, history).count()
+    stored = spark.read.parquet(history).count()
+    assert jobs.recorded_control_totals(spark, sf001, history).count() == first
+    assert spark.read.parquet(history).count() == stored
 
 
 def test_indicators_are_appended_by_name_with_declared_types(spark, scratch):

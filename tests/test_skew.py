@@ -12,9 +12,10 @@ import random
 from collections import defaultdict
 from decimal import Decimal as D
 
-from builders import frame, movement
+from builders import CODES, account, frame, movement, person
 from cooplens.operators.relational import first_per_group
-from cooplens.plans import quality
+from cooplens.plans import fresh_money, quality
+from pyspark.sql import functions as F
 
 HOT = "000000000999"
 
@@ -75,3 +76,42 @@ def test_daily_active_accounts_estimate_with_a_hot_account(spark):
     assert set(got) == set(exact)
     for key, accounts in exact.items():
         assert abs(got[key] - len(accounts)) <= 0.05 * len(accounts)
+
+
+def test_the_hot_account_is_split_in_the_fresh_money_joins(spark):
+    """With broadcasts off, adaptive execution splits the account's rows at the join."""
+    day = dt.date(2024, 1, 30)
+    entered = dt.datetime(2024, 1, 29, 9)
+    memo = "DEPOSITO EN CUENTA "
+    rows = spark.range(60_000).select(
+        F.when(F.col("id") % 3 == 0, HOT).otherwise(F.format_string("%012d", F.col("id") % 5000))
+        .alias("numerocuenta"), "id")
+    template = frame(spark, "movements", [movement(1, entered)]).drop("numerocuenta", "numerocaja", "observacion")
+    moves = rows.crossJoin(F.broadcast(template)).select(
+        "*", F.col("id").alias("numerocaja"), F.concat(F.lit(memo), F.sha2(F.col("id").cast("string"), 512))
+        .alias("observacion")).select(frame(spark, "movements", []).columns).persist()
+    accounts = frame(spark, "accounts", [account(a, dw_fechacarga=day) for a in
+                                         [HOT, *(f"{i:012d}" for i in range(5000))]])
+    persons, codes = frame(spark, "persons", [person(dw_fechacarga=day)]), frame(spark, "codes", CODES)
+    extracts = {
+        "report": lambda: fresh_money.fresh_money_report(moves, accounts, persons, codes, day),
+        "period": lambda: fresh_money.fresh_money_for_period(
+            moves, accounts, persons, codes, day, 202401, "2024-01-01", "2024-01-31"),
+        "rolling": lambda: fresh_money.fresh_money_rolling(moves, accounts, persons, codes, day),
+    }
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100KB",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50KB"}
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        for name, extract in extracts.items():
+            result = extract()
+            assert len(result.collect()) == 60_000, name
+            assert "skew=true" in result._jdf.queryExecution().executedPlan().toString(), name
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+        moves.unpersist()

@@ -8,7 +8,8 @@ import os
 import shutil
 import time
 
-from builders import frame, movement
+import pytest
+from builders import account, frame, movement
 from cooplens.streaming import movements as sm
 
 
@@ -21,18 +22,48 @@ def _land(spark, folder, name, rows, age):
             os.utime(path + ".parquet", (time.time() - age, time.time() - age))
 
 
+def _monitor(spark, landing, out, ckpt, files_per_batch=1):
+    report = sm.DailyReport(sm.load_monitor, "fechamovimiento", ["Fecha"], out)
+    stream = sm.read_movement_stream(spark, landing, files_per_batch)
+    sm.run_fact(stream, out + "-fact", ckpt, [report]).awaitTermination()
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2, 5])
+def test_no_movement_is_too_late(spark, scratch, files_per_batch):
+    """A row 78 days late, and ordinary rows after one dated far in the future,
+    reach the fact and both daily reports."""
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    os.makedirs(landing)
+    first = dt.datetime(2024, 1, 2, 10)
+    days = [first, first + dt.timedelta(days=60), dt.datetime(2031, 1, 1, 9),
+            first + dt.timedelta(days=70)]
+    for i, day in enumerate(days):
+        _land(spark, landing, f"{i}", [movement(i + 1, day), movement(i + 1, day)], 100 - 10 * i)
+    late = movement(9, first, dw_fechacarga=first.date() + dt.timedelta(days=78))
+    _land(spark, landing, "late", [late, movement(1, first)], 10)
+    accounts = frame(spark, "accounts", [account()])
+    fresh = lambda rows: sm.fresh_money_daily(rows, accounts)
+    reports = [sm.DailyReport(sm.load_monitor, "fechamovimiento", ["Fecha"], out + "-monitor"),
+               sm.DailyReport(fresh, "fechausuario", ["Fecha", "Moneda", "Regla"], out + "-fresh")]
+    stream = sm.read_movement_stream(spark, landing, files_per_batch)
+    sm.run_fact(stream, out + "-fact", out + "-progress", reports).awaitTermination()
+    assert sorted(r.numerocaja for r in sm.read_fact(spark, out + "-fact").collect()) == [1, 2, 3, 4, 9]
+    monitor = {r.Fecha: (r.Filas, r.Tardias) for r in sm.read_upserted(spark, out + "-monitor").collect()}
+    assert monitor == {d.date(): (1, 0) for d in days} | {first.date(): (2, 1)}
+    money = {r.Fecha: r.Movimientos for r in sm.read_upserted(spark, out + "-fresh").collect()}
+    assert money == {d.date(): 1 for d in days} | {first.date(): 2}
+
+
 def test_dedup_stream_restarts_without_writing_twice(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
     day = dt.datetime(2024, 1, 2, 10)
     _land(spark, landing, "a", [movement(1, day), movement(1, day), movement(2, day)], 100)
     fact, ckpt = os.path.join(scratch, "fact"), os.path.join(scratch, "ckpt")
-    sm.run_appending(sm.fact_rows(sm.read_movement_stream(spark, landing)), fact, ckpt)\
-        .awaitTermination()
+    sm.run_fact(sm.read_movement_stream(spark, landing), fact, ckpt).awaitTermination()
     _land(spark, landing, "b", [movement(2, day), movement(3, day + dt.timedelta(days=1))], 50)
-    sm.run_appending(sm.fact_rows(sm.read_movement_stream(spark, landing)), fact, ckpt)\
-        .awaitTermination()
-    assert sorted(r.numerocaja for r in spark.read.parquet(fact).collect()) == [1, 2, 3]
+    sm.run_fact(sm.read_movement_stream(spark, landing), fact, ckpt).awaitTermination()
+    assert sorted(r.numerocaja for r in sm.read_fact(spark, fact).collect()) == [1, 2, 3]
 
 
 def test_load_monitor_updates_a_day_when_late_rows_arrive(spark, scratch):
@@ -43,8 +74,7 @@ def test_load_monitor_updates_a_day_when_late_rows_arrive(spark, scratch):
     late = movement(3, d1, dw_fechacarga=dt.date(2024, 1, 20))
     _land(spark, landing, "b", [late, movement(4, dt.datetime(2024, 1, 19, 9))], 50)
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    stream = sm.read_movement_stream(spark, landing, files_per_batch=1)
-    sm.run_upserting(sm.load_monitor(stream), out, ckpt, ["Fecha"], "Fecha").awaitTermination()
+    _monitor(spark, landing, out, ckpt)
     rows = {r.Fecha: (r.Filas, r.Tardias, r.UltimaCarga)
             for r in sm.read_upserted(spark, out).collect()}
     assert rows[dt.date(2024, 1, 2)] == (3, 1, dt.date(2024, 1, 20))
@@ -75,8 +105,7 @@ def test_load_monitor_resumes_after_a_stop_and_merges_late_rows(spark, scratch):
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
 
     def run():
-        stream = sm.read_movement_stream(spark, landing, files_per_batch=1)
-        sm.run_upserting(sm.load_monitor(stream), out, ckpt, ["Fecha"], "Fecha").awaitTermination()
+        _monitor(spark, landing, out, ckpt)
         return {r.Fecha: (r.Filas, r.Tardias) for r in sm.read_upserted(spark, out).collect()}
 
     assert run() == {dt.date(2024, 1, 31): (1, 0), dt.date(2024, 2, 1): (1, 0)}
