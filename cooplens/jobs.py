@@ -22,6 +22,7 @@ from cooplens.plans import ledger as led
 from cooplens.plans import lending as lend
 from cooplens.plans import members as mem
 from cooplens.plans import outflows as out
+from cooplens.plans import positions as pos
 from cooplens.plans import quality as qa
 from cooplens.plans import restatement as rst
 from cooplens.plans import runoff as ro
@@ -56,10 +57,15 @@ def _fresh_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ...]
 
 # --- fresh money -----------------------------------------------------------
 
-def fresh_money_report(spark, tables_dir, as_of=None, excluded_users=fm.DEFAULT_EXCLUDED_USERS):
+def fresh_money_report(spark, tables_dir, as_of=None, excluded_users=fm.DEFAULT_EXCLUDED_USERS,
+                       support=None):
     """Weekly fresh money: savings, severance and term-deposit inflows of the seven
-    days ending at ``as_of`` (default: the latest snapshot)."""
+    days ending at ``as_of`` (default: the latest snapshot).
+
+    With the ``support`` table, its keys for fresh money are the excluded users."""
     as_of = report_date(spark, tables_dir, as_of)
+    if support is not None:
+        excluded_users = led.support_keys(support)
     return fm.fresh_money_report(*_fresh_inputs(spark, tables_dir), as_of, excluded_users)
 
 
@@ -459,6 +465,46 @@ def orphan_account_owners(spark, tables_dir):
                                      read_table(spark, tables_dir, "persons"))
 
 
+# --- reviews ---------------------------------------------------------------
+
+def balance_reconciliation(spark, tables_dir):
+    """Weekly balance changes of every account against its movements."""
+    return pos.balance_reconciliation(read_table(spark, tables_dir, "accounts"),
+                                      read_table(spark, tables_dir, "movements"))
+
+
+def transfers_funded_by_deposits(spark, tables_dir, days=3):
+    """Settled transfers with the deposits their account received just before."""
+    return pos.transfers_funded_by_deposits(read_table(spark, tables_dir, "transfers"),
+                                            read_table(spark, tables_dir, "movements"), days)
+
+
+def member_position(spark, tables_dir, as_of=None):
+    """Deposits, activity, loans and arrears of every member."""
+    tables = (read_table(spark, tables_dir, t) for t in ("members", "accounts", "movements", "loan_schedule"))
+    return pos.member_position(*tables, report_date(spark, tables_dir, as_of))
+
+
+def loan_vintage_arrears(spark, tables_dir, as_of=None, days=30):
+    """Arrears of each disbursement month's loans at every later month end."""
+    tables = (read_table(spark, tables_dir, t) for t in ("loans", "loan_schedule", "instalment_payments"))
+    return ro.loan_vintage_arrears(*tables, report_date(spark, tables_dir, as_of), days)
+
+
+def post_instalment_payments(spark, tables_dir, as_of=None, target=None):
+    """Post the received payments to the run-off schedule and return its new version.
+
+    ``target`` is the published schedule, by default a new table; its first
+    version is the delivered schedule."""
+    ensure_checkpoint_dir(spark)
+    table = VersionedTable(spark, target or scratch_path(spark, f"loan_schedule_{uuid.uuid4().hex[:8]}"))
+    if table.current() is None:
+        table.write(read_table(spark, tables_dir, "loan_schedule"))
+    payments = read_table(spark, tables_dir, "instalment_payments")
+    table.write(ro.post_instalment_payments(table.read(), payments, report_date(spark, tables_dir, as_of)))
+    return table.read()
+
+
 # --- ingest ----------------------------------------------------------------
 
 def ingest_movements(spark, tables_dir, fact_path=None, quarantine_path=None):

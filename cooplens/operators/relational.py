@@ -91,6 +91,23 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return grouped.select(*keys, *[F.col(f"_best.{p}").alias(p) for p in payload])
 
 
+def rows_not_in(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is ``NOT IN`` the one-column table ``keys``.
+
+    As in SQL, a NULL key removes every row, and a NULL value stays only if there
+    are no keys.  Two counts settle those cases, which leaves a plain anti join
+    that the planner may run without a broadcast, however long the list.
+    """
+    keys = keys.toDF("_clave")
+    rows, filled = keys.agg(F.count(F.lit(1)), F.count("_clave")).first()
+    if not rows:
+        return df
+    if filled < rows:
+        return df.where(F.lit(False))
+    kept = df.where(F.col(column).isNotNull())
+    return kept.join(keys.distinct(), F.col(column) == F.col("_clave"), "left_anti")
+
+
 def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     """Rows that ``DELETE ... WHERE predicate`` would keep: a NULL test keeps the row."""
     return df.where(~F.coalesce(predicate, F.lit(False)))

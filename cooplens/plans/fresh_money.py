@@ -51,6 +51,7 @@ from cooplens.operators.relational import (
     as_date,
     keys_repeated,
     latest_snapshot,
+    rows_not_in,
     snapshot,
     with_code_text,
 )
@@ -151,8 +152,9 @@ def fresh_money_report(
     moves = (teller_inflows(movements)
              .where(entered_between(as_of - dt.timedelta(days=6), as_of))
              .where(F.col("periodocaja").isNotNull())
-             .where(F.col("formapago").isin(list(FRESH_MONEY_PAYMENT_METHODS)))
-             .where(null_safe_not_in("codigousuario", excluded_users)))
+             .where(F.col("formapago").isin(list(FRESH_MONEY_PAYMENT_METHODS))))
+    moves = (rows_not_in(moves, "codigousuario", excluded_users) if isinstance(excluded_users, DataFrame)
+             else moves.where(null_safe_not_in("codigousuario", excluded_users)))
     accts = account_snapshot(accounts, as_of).where(
         (code_key("productocodigo") == SAVINGS_PRODUCT)
         | F.col("tablaservicio").isin(SEVERANCE_SERVICE, TERM_DEPOSIT_SERVICE))
@@ -307,6 +309,36 @@ def fresh_money_by_branch(report_with_branch: DataFrame) -> DataFrame:
                  F.count_distinct("CodSocio").alias("Socios")))
 
 
+def fresh_money_history(movements: DataFrame, accounts: DataFrame, persons: DataFrame,
+                        excluded_users: DataFrame) -> DataFrame:
+    """Weekly fresh money since the first snapshot, per currency and product.
+
+    Every account snapshot closes a week of seven days.  ``excluded_users`` has one
+    column of user codes; what they entered is totalled apart.  The movements
+    of all weeks are read once.
+    """
+    weeks = accounts.select("dw_fechacarga").distinct()
+    # One row per day and week that it belongs to.
+    days = weeks.select(F.col("dw_fechacarga").alias("Fecha"), F.explode(F.sequence(
+        F.date_sub("dw_fechacarga", 6), F.col("dw_fechacarga"))).alias("_dia"))
+    moves = (teller_inflows(movements).where(F.col("periodocaja").isNotNull()).dropDuplicates(["numerocaja"])
+             .withColumn("_dia", F.to_date("fechausuario")).join(F.broadcast(days), "_dia"))
+    owners = persons.select("codigopersona", F.col("dw_fechacarga").alias("Fecha")).distinct()
+    owned = (accounts.select("numerocuenta", "codigopersona", "monedadescri", "productocodigo", "tablaservicio",
+                             F.col("dw_fechacarga").alias("Fecha"))
+             .dropDuplicates(["numerocuenta", "Fecha"]).join(owners, ["codigopersona", "Fecha"], "left_semi"))
+    fresh = moves.join(owned, ["numerocuenta", "Fecha"]).where(
+        savings_rule() | severance_rule() | term_deposit_rule())
+    keys = excluded_users.toDF("_usuario").where(F.col("_usuario").isNotNull()).distinct()
+    fresh = fresh.join(keys, F.col("codigousuario") == F.col("_usuario"), "left")
+    out = F.col("_usuario").isNotNull()
+    total = lambda hit: F.coalesce(F.sum(F.when(hit, F.col("importe1"))), F.lit(0)).cast("decimal(28,2)")
+    return (fresh.groupBy("Fecha", first_letter("monedadescri").alias("Moneda"),
+                          F.upper(F.trim("productocodigo")).alias("Producto"))
+            .agg(total(~out).alias("Importe"), F.count_if(~out).alias("Movimientos"),
+                 total(out).alias("ImporteExcluido"), F.count_if(out).alias("MovimientosExcluidos")))
+
+
 def member_statement(
     movements: DataFrame,
     accounts: DataFrame,

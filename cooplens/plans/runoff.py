@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cooplens.functions.expressions import loan_code, month_key
@@ -105,22 +105,23 @@ def overdue_loans(schedule: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Loans with unpaid instalments due before ``as_of``: count, principal and
     days past the oldest due date.
 
-    The overdue rows are shuffled once, by loan; the per-instalment and
-    per-loan reductions both run inside that partitioning.
+    The member is the smallest code on any of the loan's instalments.  The rows
+    are shuffled once, by loan; the per-instalment and per-loan reductions both
+    run inside that partitioning.
     """
     as_of = as_date(as_of)
-    due = (schedule.where((F.col("fecini") < F.lit(as_of)) & ~F.col("estado").eqNullSafe(F.lit(1)))
-           .repartition("codigosolicitud"))
-    per_instalment = due.groupBy("codigosolicitud", "n").agg(
-        F.min("amortizacion").alias("amortizacion"),
-        F.min("fecini").alias("fecini"),
+    due = (F.col("fecini") < F.lit(as_of)) & ~F.col("estado").eqNullSafe(F.lit(1))
+    per_instalment = schedule.repartition("codigosolicitud").groupBy("codigosolicitud", "n").agg(
+        F.min(F.when(due, F.col("amortizacion"))).alias("amortizacion"),
+        F.min(F.when(due, F.col("fecini"))).alias("fecini"),
         F.min("codigosocio").alias("codigosocio"))
-    return per_instalment.groupBy("codigosolicitud").agg(
+    per_loan = per_instalment.groupBy("codigosolicitud").agg(
         F.min("codigosocio").alias("codigosocio"),
-        F.count_distinct("n").alias("Cuotas"),
+        F.count("fecini").alias("Cuotas"),
         F.sum("amortizacion").alias("Capital"),
-        F.datediff(F.lit(as_of), F.min("fecini")).alias("DiasAtraso"),
-    ).select("codigosolicitud", "codigosocio", "Cuotas", "Capital", "DiasAtraso")
+        F.datediff(F.lit(as_of), F.min("fecini")).alias("DiasAtraso"))
+    return (per_loan.where(F.col("Cuotas") > 0)
+            .select("codigosolicitud", "codigosocio", "Cuotas", "Capital", "DiasAtraso"))
 
 
 def payment_delay_profile(schedule: DataFrame, payments: DataFrame) -> DataFrame:
@@ -155,6 +156,74 @@ def loan_due_months(schedule: DataFrame) -> DataFrame:
         "Cuotas")
 
 
+def loan_vintage_arrears(loans: DataFrame, schedule: DataFrame, payments: DataFrame,
+                         as_of: dt.date | str, days: int = 30) -> DataFrame:
+    """Share of each disbursement month's loans in arrears at every later month end.
+
+    An instalment puts its loan in arrears from ``days`` days after it is due
+    until it is settled.  Only late instalments become rows per month end, and
+    a loan counts once however many of its instalments are late.
+    """
+    as_of = as_date(as_of)
+    month_ends = lambda first, last: F.transform(
+        F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH")), F.last_day)
+    today = F.lit(as_of)
+    book = (loans.where(F.col("dw_fechacarga") == today).groupBy("codigosolicitud")
+            .agg(F.min("fechadesembolso").alias("_desde")))
+    book = book.withColumn("Cosecha", F.date_format("_desde", "yyyy-MM"))
+    # One row per month of disbursement and month end.
+    sizes = (book.groupBy("Cosecha").agg(F.count(F.lit(1)).alias("Prestamos"), F.min("_desde").alias("_desde"))
+             .where(F.col("_desde") <= today)
+             .withColumn("FinMes", F.explode(month_ends(F.col("_desde"), today)))
+             .where(F.col("FinMes") <= today))
+    settled = F.when(F.col("estado") == 1, F.coalesce("Ultimo", "fecini"))
+    open_until = F.coalesce(F.date_sub(settled, 1), today)
+    late = (schedule.select("codigosolicitud", "n", "estado", "fecini")
+            .join(latest_payment(payments), ["codigosolicitud", "n"], "left")
+            .select("codigosolicitud", F.date_add("fecini", days + 1).alias("_mora"),
+                    F.least(open_until, today).alias("_hasta"))
+            .where(F.col("_mora") <= F.col("_hasta"))
+            .withColumn("FinMes", F.explode(month_ends(F.col("_mora"), F.col("_hasta"))))
+            .where(F.col("FinMes").between(F.col("_mora"), F.col("_hasta")))
+            .select("codigosolicitud", "FinMes").distinct())
+    counts = (late.join(book, "codigosolicitud").groupBy("Cosecha", "FinMes")
+              .agg(F.count(F.lit(1)).alias("EnMora")))
+    share = F.coalesce("EnMora", F.lit(0))
+    return sizes.join(counts, ["Cosecha", "FinMes"], "left").select(
+        "Cosecha", "FinMes", "Prestamos", share.cast("bigint").alias("EnMora"),
+        (share / F.col("Prestamos")).cast("double").alias("Tasa"))
+
+
+def post_instalment_payments(schedule: DataFrame, payments: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """The schedule after posting payments: instalment states and loan balances.
+
+    An open instalment is paid once its payments reach the principal due, and
+    partly paid before.  What turned paid lowers the loan's balance and, if it
+    was due by ``as_of``, its overdue figures.  Paid instalments never change,
+    so posting the same payments again changes nothing.
+    """
+    received = (payments_with_loan_code(payments.distinct())
+                .groupBy("codigosolicitud", F.col("numerocuota").alias("n"))
+                .agg(F.sum("importepagado").alias("_pagado")))
+    rows = schedule.join(received, ["codigosolicitud", "n"], "left")
+    is_open = F.col("estado").isin(0, 2) & F.col("_pagado").isNotNull()
+    paid = F.coalesce(is_open & (F.col("_pagado") >= F.col("amortizacion")), F.lit(False))
+    partly = (F.col("estado") == 0) & (F.col("_pagado") > 0)
+    due = paid & (F.col("fecini") <= F.lit(as_date(as_of)))
+    # A loan has a bounded number of instalments.
+    loan = Window.partitionBy("codigosolicitud")
+    less = lambda hit, value: F.coalesce(F.sum(F.when(hit, value)).over(loan), F.lit(0))
+    changed = {
+        "estado": F.when(paid, 1).when(partly, 2).otherwise(F.col("estado")),
+        "saldo_sbs": F.col("saldo_sbs") - less(paid, F.col("amortizacion")),
+        "totalcapitalvencido_sbs": F.col("totalcapitalvencido_sbs") - less(due, F.col("amortizacion")),
+        "nrocuotasatrasadas": F.col("nrocuotasatrasadas") - less(due, F.lit(1)),
+    }
+    types = {f.name: f.dataType for f in schedule.schema.fields}
+    return rows.select(*[changed[c].cast(types[c]).alias(c) if c in changed else F.col(c)
+                         for c in schedule.columns])
+
+
 INSTALMENT_SETTLEMENT_SQL = """
 WITH pay AS (
   SELECT lpad(CAST(periodosolicitud AS VARCHAR), 4, '0') || '-' ||
@@ -247,3 +316,47 @@ SELECT codigosolicitud, COLUMNS('^[0-9]{4}-[0-9]{2}$') FROM (
   GROUP BY origen, codigosocio, codigosolicitud, nrocuotasatrasadas, saldo_sbs, totalcapitalvencido_sbs
 )
 """
+
+LOAN_VINTAGE_ARREARS_SQL = """
+WITH p AS (SELECT max(dw_fechacarga) AS as_of FROM accounts),
+l AS (SELECT codigosolicitud, strftime(min(fechadesembolso), '%Y-%m') AS Cosecha,
+             min(fechadesembolso) AS f FROM loans WHERE dw_fechacarga = (SELECT as_of FROM p) GROUP BY 1),
+e AS (SELECT DISTINCT last_day(CAST(d AS DATE)) AS FinMes
+      FROM (SELECT unnest(generate_series((SELECT min(f) FROM l)::TIMESTAMP,
+                                          (SELECT as_of FROM p)::TIMESTAMP, INTERVAL 1 DAY)) AS d)
+      WHERE last_day(CAST(d AS DATE)) <= (SELECT as_of FROM p)),
+pay AS (SELECT lpad(CAST(periodosolicitud AS VARCHAR), 4, '0') || '-'
+               || lpad(CAST(numerosolicitud AS VARCHAR), 7, '0') AS codigosolicitud,
+               numerocuota AS n, max(fechacancelacion) AS ultimo FROM instalment_payments GROUP BY ALL),
+s AS (SELECT s.codigosolicitud, s.fecini,
+             CASE WHEN s.estado = 1 THEN coalesce(pay.ultimo, s.fecini) END AS pagada
+      FROM loan_schedule s LEFT JOIN pay ON pay.codigosolicitud = s.codigosolicitud AND pay.n = s.n),
+x AS (SELECT l.Cosecha, e.FinMes, l.codigosolicitud,
+             bool_or(s.fecini + 30 < e.FinMes AND (s.pagada IS NULL OR s.pagada > e.FinMes)) AS mora
+      FROM l JOIN e ON strftime(e.FinMes, '%Y-%m') >= l.Cosecha
+      LEFT JOIN s ON s.codigosolicitud = l.codigosolicitud GROUP BY ALL)
+SELECT Cosecha, FinMes, count(*) AS Prestamos, count(*) FILTER (WHERE mora) AS EnMora,
+       count(*) FILTER (WHERE mora) / count(*) AS Tasa
+FROM x GROUP BY ALL
+"""
+
+POST_INSTALMENT_PAYMENTS_SQL = """
+WITH p AS (SELECT max(dw_fechacarga) AS as_of FROM accounts),
+pay AS (SELECT lpad(CAST(periodosolicitud AS VARCHAR), 4, '0') || '-'
+               || lpad(CAST(numerosolicitud AS VARCHAR), 7, '0') AS codigosolicitud,
+               numerocuota AS n, sum(importepagado) AS pagado
+        FROM (SELECT DISTINCT * FROM instalment_payments) GROUP BY ALL),
+s AS (SELECT s.*, CASE WHEN s.estado IN (0, 2) AND pay.pagado >= s.amortizacion THEN 1
+                       WHEN s.estado = 0 AND pay.pagado > 0 THEN 2 ELSE s.estado END AS nuevo
+      FROM loan_schedule s LEFT JOIN pay ON pay.codigosolicitud = s.codigosolicitud AND pay.n = s.n),
+c AS (SELECT codigosolicitud, sum(amortizacion) AS total,
+             sum(amortizacion) FILTER (WHERE fecini <= (SELECT as_of FROM p)) AS vencido,
+             count(*) FILTER (WHERE fecini <= (SELECT as_of FROM p)) AS cuotas
+      FROM s WHERE nuevo = 1 AND estado <> 1 GROUP BY 1)
+SELECT s.codigosolicitud, s.n, s.nuevo AS estado, s.fecini, s.amortizacion, s.origen, s.codigosocio,
+       CAST(s.nrocuotasatrasadas - coalesce(c.cuotas, 0) AS INTEGER) AS nrocuotasatrasadas,
+       s.saldo_sbs - coalesce(c.total, 0) AS saldo_sbs,
+       s.totalcapitalvencido_sbs - coalesce(c.vencido, 0) AS totalcapitalvencido_sbs,
+       s.gerencia, s.jefatura, s.funcionario, s.nombresocio, s.producto, s.compracartera
+FROM s LEFT JOIN c ON c.codigosolicitud = s.codigosolicitud
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import cooplens.jobs as jobs
 from checking import rows_bag
 from cooplens.functions.expressions import null_safe_not_in
+from cooplens.operators.relational import rows_not_in
 from cooplens.operators.relational import first_per_group, sequential_ids
 from cooplens.sources.tables import read_table
 
@@ -73,7 +74,7 @@ def test_not_in_follows_sql_three_valued_logic(spark, column, listed):
     expected = sorted((u for u in column if sql_not_in(u)), key=str)
     as_list = sorted((r.u for r in df.where(null_safe_not_in("u", listed)).collect()), key=str)
     keys = spark.createDataFrame([(k,) for k in listed], "k string")
-    as_frame = sorted((r.u for r in df.where(null_safe_not_in("u", keys)).collect()), key=str)
+    as_frame = sorted((r.u for r in rows_not_in(df, "u", keys).collect()), key=str)
     assert as_list == expected == as_frame
 
 
