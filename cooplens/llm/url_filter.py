@@ -107,13 +107,11 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     judged = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     judged = judged.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
     hosts = saved(judged.where("host <> ''").groupBy("host").agg(
-        F.avg((F.col("fit.verdict") == "allow").cast("int")).alias("allowed"),
-        F.avg((F.col("fit.verdict") == "block").cast("int")).alias("blocked"),
-        F.count(F.lit(1)).alias("pages")))
-    share = lambda c: F.coalesce(F.col(c), F.lit(0.0))
+        (F.count_if(F.col("fit.verdict") == "allow") / F.count(F.lit(1))).alias("allowed"),
+        (F.count_if(F.col("fit.verdict") == "block") / F.count(F.lit(1))).alias("blocked")))
     seeds = (hosts.select(F.explode(F.array(
-        F.struct(F.lit("trust").alias("kind"), "host", share("allowed").alias("rank")),
-        F.struct(F.lit("distrust").alias("kind"), "host", share("blocked").alias("rank")))).alias("s"))
+        F.struct(F.lit("trust").alias("kind"), "host", F.col("allowed").alias("rank")),
+        F.struct(F.lit("distrust").alias("kind"), "host", F.col("blocked").alias("rank")))).alias("s"))
         .select("s.*").where("rank > 0"))
     links = host_links(pages)
     both = saved(links).select(F.explode(F.array(

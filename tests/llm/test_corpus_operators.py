@@ -285,12 +285,15 @@ def test_trust_and_distrust_follow_links(spark):
         ("http://fan.org/", link("bad.net")),
         ("http://alone.org/", link("alone.org")),
     ]
+    # A host with a blocked section is not blocked as a whole, one that is mostly blocked is.
+    pages += [("http://part.net/es/", ""), ("http://part.net/en/", ""), ("http://part.net/de/", "")]
+    pages += [("http://most.net/es/", ""), ("http://most.net/fr/", ""), ("http://most.net/de/", "")]
     rows = [(i, u, h) for i, (u, h) in enumerate(pages)]
     got = {r["host"]: r for r in
            url_filter.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert {h: r["verdict"] for h, r in got.items()} == {
         "good.com": "allow", "friend.org": "allow", "second.org": "allow", "bad.net": "block",
-        "fan.org": "block", "alone.org": "allow"}
+        "fan.org": "block", "alone.org": "allow", "part.net": "allow", "most.net": "block"}
     assert got["second.org"]["trust"] == pytest.approx(0.15 * 0.85 ** 2)
     assert got["fan.org"]["distrust"] == pytest.approx(0.15 * 0.85)
 
