@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words kept by an encoder before it starts anew; a memory bound of about 120 MB.
-MAX_CACHED_WORDS = 600_000
+#: Words kept by an encoder before it forgets the rare ones; a memory bound of about 200 MB.
+MAX_CACHED_WORDS = 1_000_000
 #: Words encoded at a time; the tokenizer's own results take far more room than the ids.
 LEARNED_AT_ONCE = 4096
 
@@ -37,6 +37,22 @@ class WordEncoder:
         self._place: dict[str, int] = {}
         self._ids = np.empty(1 << 16, np.uint32)
         self._ends = np.zeros(1 << 14, np.int64)
+        self._again = np.zeros(MAX_CACHED_WORDS, bool)  # came up in a later batch
+
+    def _forget_rare(self) -> None:
+        """Keep the words that came up in more than one batch, or none if those are many."""
+        words = list(self._place)
+        kept = np.flatnonzero(self._again[:len(words)])
+        ids, ends = self._ids, self._ends
+        self._forget()
+        if len(kept) > MAX_CACHED_WORDS // 2:
+            return
+        runs = ends[kept + 1] - ends[kept]
+        own_ends = np.concatenate(([0], np.cumsum(runs)))
+        self._ids = ids[np.repeat(ends[kept] - own_ends[:-1], runs) + np.arange(own_ends[-1])]
+        self._ids = np.append(self._ids, np.zeros(1, np.uint32))  # never empty, so that it can grow
+        self._ends = np.append(own_ends, np.zeros(1, np.int64))
+        self._place = {words[k]: i for i, k in enumerate(kept.tolist())}
 
     def _learn(self, words: list[str]) -> None:
         encoded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
@@ -63,11 +79,13 @@ class WordEncoder:
         coded = words.flatten().dictionary_encode()
         different = coded.dictionary.to_pylist()
         if len(self._place) + len(different) > MAX_CACHED_WORDS:
-            self._forget()
-        new = [w for w in different if w not in self._place]
+            self._forget_rare()
+        place = np.fromiter((self._place.get(w, -1) for w in different), np.int64, len(different))
+        new = np.flatnonzero(place < 0)
+        self._again[place[place >= 0]] = True
+        place[new] = len(self._place) + np.arange(len(new))
         for i in range(0, len(new), LEARNED_AT_ONCE):
-            self._learn(new[i:i + LEARNED_AT_ONCE])
-        place = np.fromiter(map(self._place.__getitem__, different), np.int64, len(different))
+            self._learn([different[w] for w in new[i:i + LEARNED_AT_ONCE]])
         starts, lengths = self._ends[place], self._ends[place + 1] - self._ends[place]
         codes = coded.indices.to_numpy(zero_copy_only=False)
         bounds = words.offsets.to_numpy() - words.offsets[0].as_py()

@@ -210,6 +210,23 @@ def test_packed_ids_equal_the_tokenizer(spark, odd_docs):
     assert sum(fill) / (2048 * len(fill)) > 0.95
 
 
+def test_forgetting_words_does_not_change_ids(monkeypatch):
+    import pyarrow as pa
+    from cooplens.llm import tokens
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    batches = [pa.array([" ".join(f"w{chr(97 + i % 26)}{chr(97 + (i * k) % 26)}" for i in range(40)), "", None])
+               for k in range(12)]
+    whole = tokens.WordEncoder(path)
+    expected = [whole.encode(b, 1) for b in batches]
+    for most in (1, 40, 90):
+        monkeypatch.setattr(tokens, "MAX_CACHED_WORDS", most + 40)
+        small = tokens.WordEncoder(path)
+        for batch, (ids, ends) in zip(batches, expected):
+            got = small.encode(batch, 1)
+            assert got[0].tolist() == ids.tolist() and got[1].tolist() == ends.tolist()
+
+
 def test_first_fit_finds_the_first_bin_with_room():
     rng = np.random.default_rng(3)
     bins, free = packing.FirstFit(50, 100), [100] * 50
