@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,7 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         encoded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        ids = [np.array(e.ids, np.uint32) for e in encoded]
+        ids = [e.ids for e in encoded]
         known = len(self._place)
         used = int(self._ends[known])
         ends = used + np.cumsum([len(i) for i in ids])
@@ -64,7 +65,7 @@ class WordEncoder:
             self._ends = np.concatenate((self._ends, np.zeros_like(self._ends)))
         while ends[-1] > len(self._ids):
             self._ids = np.concatenate((self._ids, np.empty_like(self._ids)))
-        self._ids[used:ends[-1]] = np.concatenate(ids)
+        self._ids[used:ends[-1]] = np.fromiter(chain.from_iterable(ids), np.uint32, ends[-1] - used)
         self._ends[known + 1:known + 1 + len(words)] = ends
         self._place.update(zip(words, range(known, known + len(words))))
 
