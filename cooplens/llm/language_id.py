@@ -165,7 +165,10 @@ class LanguageModel:
         return sums / np.maximum(sizes, 1)[:, None]
 
     def label(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """Language and probability of each text; ``und`` and 0 without a letter."""
+        """Language and probability of each text; ``und`` and 0 without a letter or a
+        known language."""
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         parts = [self._label(texts[i:i + TEXTS]) for i in range(0, len(texts), TEXTS)]
         return ([name for names, _ in parts for name in names],
                 np.concatenate([scores for _, scores in parts] or [np.empty(0)]))
@@ -185,16 +188,17 @@ def train(passages: list[tuple[str, str]], steps: int = 400, lanes: int = 256, l
 
     Each step reads a batch of short windows, as many of every language.  A
     fifth of them end early, so that the model also meets very short texts.
-    Updates follow Adam with a falling rate.
+    Updates follow Adam with a falling rate.  Without any passage the model
+    knows no language.
     """
     rng = np.random.default_rng(seed)
     languages = sorted({lang for lang, _ in passages})
-    if not languages:
-        raise ValueError("no labelled text to learn languages from")
     texts = [[np.frombuffer(t.encode("utf-8", "surrogatepass"), np.uint8)
               for lang, t in sorted(passages) if lang == name] for name in languages]
     model = LanguageModel(Reader.random(rng, len(languages)), Reader.random(rng, len(languages)),
                           np.zeros(len(languages), np.float32), languages)
+    if not languages:
+        return model
     weights = [model.ahead.table, model.ahead.turn, model.ahead.vote,
                model.back.table, model.back.turn, model.back.vote, model.bias]
     mean, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
@@ -263,8 +267,9 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text")
     """``docs`` plus ``lang_pred`` and ``score``, the probability of that language.
 
     Every byte of a text counts.  A text that is NULL or has no letter gets
-    ``und`` with score 0.  Columns of ``docs`` with these two names are
-    replaced.  An empty table gives an empty result.
+    ``und`` with score 0, and so does every text if the model knows no
+    language.  Columns of ``docs`` with these two names are replaced.  An empty
+    table gives an empty result.
     """
     own = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
     found, = free_names(docs, "_found")
@@ -276,8 +281,11 @@ def in_known_language(docs: DataFrame, model: LanguageModel, min_score: float,
                       text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose language has at least the probability ``min_score``.
 
-    Texts that are NULL or have no letter have score 0.
+    Texts that are NULL or have no letter have score 0.  A model that knows no
+    language rejects nothing.
     """
+    if not model.languages:
+        return docs
     found, = free_names(docs, "_found")
     rated = docs.withColumn(found, _predicted(model, docs[text_col]))
     return rated.where(F.col(f"{found}.score") >= min_score).select(*docs.columns)

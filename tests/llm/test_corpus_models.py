@@ -30,6 +30,16 @@ def test_held_out_documents_are_recognised(spark, data_root):
     assert all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_without_labels_no_language_is_known_and_nothing_is_rejected(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, "en"), (None, "more", "en")],
+                                 "doc_id long, text string, lang string")
+    for rows in (docs, docs.limit(0)):
+        model = language_id.train(language_id.labelled_passages(rows, ~jobs.held_out()))
+        found = language_id.with_language(rows, model).select("lang_pred", "score").collect()
+        assert found == [("und", 0.0)] * rows.count()
+        assert language_id.in_known_language(rows, model, 0.35).count() == rows.count()
+
+
 def test_gradients_equal_small_differences():
     rng = np.random.default_rng(2)
     reader = language_id.Reader.random(rng, 3)
