@@ -13,7 +13,8 @@ verified by bit distance.
 
 Only different fingerprints enter the index, and a list reports a spanning
 forest of its links rather than all pairs, so large groups of near copies
-cost no more rows than they have members.
+cost no more rows than they have members.  A long list is cut into parts, and
+every two parts are compared in a task of their own.
 """
 
 from __future__ import annotations
@@ -28,9 +29,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cooplens.llm.components import connected_components
-from cooplens.llm.frames import free_names, saved
+from cooplens.llm.frames import free_names, saved, sized
 
 HASH_SEED = 42
+#: Fingerprints in a part of a posting list; a task compares two parts at a time.
+LIST_PART = 10_000
 #: Shingles hashed at a time, so that a very long text needs little memory.
 HASH_BLOCK = 1 << 16
 
@@ -88,10 +91,11 @@ def _list_links(max_bits: int):
     return links
 
 
-def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
+def near_links(prints: DataFrame, max_bits: int, list_part: int = LIST_PART) -> DataFrame:
     """Links (``a``, ``b``) that connect all fingerprints within ``max_bits`` bits.
 
-    ``prints`` has different fingerprints in its long column ``print``.
+    ``prints`` has different fingerprints in its long column ``print``.  Posting
+    lists of more than ``list_part`` fingerprints are compared in parts.
     """
     if not 0 <= max_bits <= 7:
         raise ValueError("max_bits must leave at least one of the 8 bytes equal")
@@ -102,8 +106,19 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
                        lambda m: F.struct(m.alias("places"), m.bitwiseAND(F.col("print")).alias("bytes")))
     # Fingerprints are small but each becomes many rows, so they are spread first.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lists = (prints.repartition(tasks, "print").select("print", F.explode(keys).alias("key"))
-             .groupBy("key.places", "key.bytes")
+    index = (prints.repartition(tasks, "print").select("print", F.explode(keys).alias("key"))
+             .select("print", "key.places", "key.bytes"))
+    long_lists = saved(index.groupBy("places", "bytes").agg(F.count(F.lit(1)).alias("size"))
+                       .where(F.col("size") > list_part)
+                       .select("places", "bytes", F.ceil(F.col("size") / list_part).alias("parts")))
+    parts = F.coalesce("parts", F.lit(1))
+    own = F.pmod(F.xxhash64("print"), parts)
+    # A fingerprint meets every part of its list, its own included.
+    meetings = F.transform(F.sequence(F.lit(0).cast("bigint"), parts - 1),
+                           lambda other: F.least(own, other) * parts + F.greatest(own, other))
+    lists = (index.join(sized(long_lists), ["places", "bytes"], "left")
+             .select("print", "places", "bytes", F.explode(meetings).alias("meeting"))
+             .groupBy("places", "bytes", "meeting")
              .agg(F.collect_list("print").alias("prints"))
              .where(F.size("prints") > 1))
     return lists.select("prints").mapInPandas(_list_links(max_bits), "a long, b long").distinct()

@@ -97,7 +97,8 @@ def test_near_copies_equal_a_comparison_of_all_pairs(odd_docs):
     assert [r["component_id"] for r in rows] == expected
 
 
-def test_links_connect_chains_and_dense_groups(spark):
+@pytest.mark.parametrize("list_part", [simhash.LIST_PART, 5])
+def test_links_connect_chains_and_dense_groups(spark, list_part):
     rng = np.random.default_rng(1)
     # A chain in which each value differs from the last in four bits, and values near one centre.
     chain = [0]
@@ -107,7 +108,7 @@ def test_links_connect_chains_and_dense_groups(spark):
     dense = [centre ^ sum(1 << int(b) for b in set(rng.integers(0, 64, 3))) for _ in range(60)]
     prints = sorted(set(chain + dense))
     signed = [(p - (1 << 64) if p >> 63 else p,) for p in prints]
-    links = simhash.near_links(spark.createDataFrame(signed, "print long"), 4).collect()
+    links = simhash.near_links(spark.createDataFrame(signed, "print long"), 4, list_part).collect()
     place = {s[0]: i for i, s in enumerate(signed)}
     label = list(range(len(prints)))
     for link in links:
