@@ -161,9 +161,14 @@ def without_near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int =
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose id names their component: one document of each group.
 
-    Rows without an id stay, since nothing can tell them apart.
+    - Different texts under one id are documents of their own, so a text goes
+      only for a copy of itself.
+    - Rows that repeat id and text are one document and share the verdict.
+    - Rows without an id stay, since nothing can tell them apart.
     """
-    dropped, = free_names(docs, "_dropped")
-    others = (near_copies(docs, shingle_words, max_bits, id_col, text_col)
+    own, dropped = free_names(docs, "_own", "_dropped")
+    identity = F.struct(docs[id_col], F.xxhash64(docs[text_col]))
+    marked = docs.withColumn(own, F.when(docs[id_col].isNotNull(), identity))
+    others = (near_copies(marked, shingle_words, max_bits, own, text_col)
               .where("doc_id <> component_id").select(F.col("doc_id").alias(dropped)))
-    return docs.join(others, docs[id_col] == F.col(dropped), "left_anti")
+    return marked.join(others, F.col(own) == F.col(dropped), "left_anti").drop(own)

@@ -118,6 +118,14 @@ def test_links_connect_chains_and_dense_groups(spark, list_part):
     assert label == plain_components(prints, 4)
 
 
+def test_a_repeated_id_takes_no_other_text_along(spark):
+    near = "one two three four five six seven eight nine ten"
+    rows = [(1, near), (5, near.upper()), (5, "quite another text that has no copy"), (5, None), (None, near)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = simhash.without_near_copies(docs).collect()
+    assert sorted(map(tuple, left), key=str) == sorted((r for r in rows if r != rows[1]), key=str)
+
+
 def test_a_long_text_is_hashed_in_blocks(monkeypatch):
     text = " ".join(f"w{i % 97} v{i % 31}" for i in range(500))
     whole = simhash.fingerprint(text, 4)
