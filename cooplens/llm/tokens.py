@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 MAX_CACHED_WORDS = 1_000_000
 #: Words encoded at a time; the tokenizer's own results take far more room than the ids.
 LEARNED_AT_ONCE = 4096
+#: Stands between words that are encoded together; always one token of its own.
+MARK = "\x01"
 
 
 class WordEncoder:
@@ -32,6 +34,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         # Strings of special tokens inside a text are ordinary text.
         self._tokenizer.encode_special_tokens = True
+        self._mark_id, = self._tokenizer.encode(MARK, add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
@@ -55,17 +58,32 @@ class WordEncoder:
         self._ends = np.append(own_ends, np.zeros(1, np.int64))
         self._place = {words[k]: i for i, k in enumerate(kept.tolist())}
 
+    def _ids_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words in a row, and how many each has.
+
+        One text with marks between the words is encoded much faster than
+        many small ones.  Only if some word holds the mark itself, so that
+        there are too many of them, is each word encoded alone.
+        """
+        text = f" {MARK} ".join([*words, ""])
+        coded, = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(coded.ids, np.uint32)
+        marks = np.flatnonzero(ids == self._mark_id)
+        if len(marks) == len(words):
+            return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+        alone = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([*chain.from_iterable(alone)], np.uint32), np.array([*map(len, alone)])
+
     def _learn(self, words: list[str]) -> None:
-        encoded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        ids = [e.ids for e in encoded]
+        ids, counts = self._ids_of(words)
         known = len(self._place)
         used = int(self._ends[known])
-        ends = used + np.cumsum([len(i) for i in ids])
+        ends = used + np.cumsum(counts)
         while known + len(words) >= len(self._ends):
             self._ends = np.concatenate((self._ends, np.zeros_like(self._ends)))
         while ends[-1] > len(self._ids):
             self._ids = np.concatenate((self._ids, np.empty_like(self._ids)))
-        self._ids[used:ends[-1]] = np.fromiter(chain.from_iterable(ids), np.uint32, ends[-1] - used)
+        self._ids[used:ends[-1]] = ids
         self._ends[known + 1:known + 1 + len(words)] = ends
         self._place.update(zip(words, range(known, known + len(words))))
 

@@ -195,7 +195,7 @@ def test_packed_ids_equal_the_tokenizer(spark, odd_docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     tokenizer.encode_special_tokens = True
     own = docs_of(spark, [None, "", "Don't stop, it's 12:30!", "<|endoftext|> a", "É e\u0301 ǅ \u212a İ",
-                          "a\u00a0b\u2003c\x0bd", "x.y'll '' 's.", "word " * 9000])
+                          "a\u00a0b\u2003c\x0bd", "x.y'll '' 's.", "word " * 9000, "a \x01 b\x01c \u0301 \x01\x02"])
     docs = own.withColumn("doc_id", -1 - F.col("doc_id")).unionByName(odd_docs)
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
     pieces = defaultdict(list)
@@ -236,6 +236,18 @@ def test_forgetting_words_does_not_change_ids(monkeypatch):
             assert got[0].tolist() == ids.tolist() and got[1].tolist() == ends.tolist()
 
 
+def test_words_encoded_together_have_their_own_ids():
+    from cooplens.llm import tokens
+
+    encoder = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    plain = ["don't", "\u0301x", "a\u00a0b", "\u00a0", "12:30", "\x02", "'s", "\u212a", "<|endoftext|>"]
+    for words in (plain, [*plain, "b\x01c", "\x01"]):
+        ids, counts = encoder._ids_of(words)
+        alone = [encoder._tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+        assert counts.tolist() == [len(a) for a in alone]
+        assert ids.tolist() == [i for a in alone for i in a]
+
+
 def test_first_fit_finds_the_first_bin_with_room():
     rng = np.random.default_rng(3)
     bins, free = packing.FirstFit(50, 100), [100] * 50
