@@ -1,10 +1,12 @@
 """Recognising licences by the sentences they consist of.
 
-Texts are cut into sentences, and each sentence that is known from a
-licence is replaced by its identifier.  The rules then look for licences in
-the sequence of identifiers: in their order, each rule replaces its
-sequence by the licence's name, so a full licence text is recognised before
-a notice that is part of it.
+A text becomes a row of words with a mark wherever a sentence or line may
+end.  A known sentence is found from one mark to another, whatever marks lie
+between its words, so neither wrapped lines nor comment marks nor a colon
+within it hide it.  The rules then look for licences in the sequence of the
+sentences' identifiers: in their order, each rule replaces its sequence by
+the licence's name, so a full licence text is recognised before a notice
+that is part of it.
 
 All steps are column expressions within one pass over the documents;
 nothing is shuffled.
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Sentences of common licences and licence notices by identifier, in lower case and
-#: without punctuation.
+#: without punctuation.  ``*`` stands for a name of up to 30 words.
 SENTENCES = {
     "apache-notice": "licensed under the apache license version 2 0",
     "apache-notice-the": "licensed under the apache license version 2 0 the license",
@@ -62,6 +64,8 @@ SENTENCES = {
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of "
                   "conditions and the following disclaimer in the documentation and or other materials "
                   "provided with the distribution",
+    "bsd-names": "neither the name of * may be used to endorse or promote products derived from this "
+                 "software without specific prior written permission",
 }
 
 #: Licences as sequences of sentence identifiers; earlier rules are applied first.
@@ -69,6 +73,7 @@ RULES = (
     ("Apache-2.0", ("apache-notice-the", "apache-compliance", "apache-copy", "as-is-unless", "apache-see")),
     ("GPL-3.0-or-later", ("gpl-free", "gpl-hope", "gpl-see")),
     ("GPL-2.0-or-later", ("gpl2-free", "gpl-hope", "gpl-see")),
+    ("BSD-3-Clause", ("bsd-use", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-use", "bsd-source", "bsd-binary")),
     ("MIT", ("mit-grant", "mit-retain")),
     ("Apache-2.0", ("apache-notice-the",)),
@@ -88,9 +93,11 @@ RULES = (
     ("CC-BY-SA-4.0", ("cc-by-sa-4-work",)),
 )
 
-#: Ends of sentences: a mark before white space, or a line end after which a sentence may
-#: start anew.  Wrapped lines go on in lower case.
-SENTENCE_END = r"[.;:!?][\"')]*\s+|\n(?!\s{0,8}\p{Ll})"
+#: Comment marks that are words; all others are punctuation.
+COMMENT_WORD = r"(?m)^[ \t]*(?:dnl|REM|rem)[ \t]"
+#: Where a sentence may end: a mark before white space, the border of a table cell, or a
+#: line end, unless the next line goes on in lower case.
+SENTENCE_END = r"[.;:!?)][\"')]*(?=\s)|\||\n[^\p{L}\p{N}\n]*+(?!\p{Ll})"
 
 #: What the licence scan finds, for texts whose licence notices are single lines.
 LICENCE_NOTICES_SQL = r"""
@@ -108,14 +115,29 @@ GROUP BY d.doc_id
 """
 
 
+def _sentence_pattern(words: str) -> str:
+    """Finds a known sentence in marked words."""
+    gap = r" (?:\| )*+"
+    name = rf"\S+(?:{gap}\S+){{0,29}}?"
+    return gap.join(name if word == "*" else word for word in words.split())
+
+
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in their order."""
-    known = F.create_map(*[F.lit(x) for name, words in SENTENCES.items() for x in (words, name)])
-    longest = max(map(len, SENTENCES.values()))
-    # A known sentence can only grow by its marks and blanks; the rest needs no normalising.
-    sentences = F.filter(F.split(text, SENTENCE_END), lambda s: F.length(s).between(20, 2 * longest))
-    words = lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " "))
-    return F.array_compact(F.transform(sentences, lambda s: F.try_element_at(known, words(s))))
+    marked = F.regexp_replace(F.concat(F.lit("\n"), F.regexp_replace(text, COMMENT_WORD, ""), F.lit("\n")),
+                              SENTENCE_END, " | ")
+    words = F.regexp_replace(F.lower(marked), r"[^\p{L}\p{N}|]+", " ")
+    longest_first = sorted(SENTENCES.values(), key=len, reverse=True)
+    pattern = rf"\| ({'|'.join(map(_sentence_pattern, longest_first))})(?= \|)"
+    exact = F.create_map(*[F.lit(x) for name, words in SENTENCES.items() for x in (words, name)])
+    named = [(name, words.split("*")) for name, words in SENTENCES.items() if "*" in words]
+
+    def name_of(sentence: Column) -> Column:
+        plain = F.replace(sentence, F.lit("| "), F.lit(""))
+        return F.coalesce(F.try_element_at(exact, plain), *[
+            F.when(plain.startswith(start) & plain.endswith(end), name) for name, (start, end) in named])
+
+    return F.transform(F.regexp_extract_all(words, F.lit(pattern), F.lit(1)), name_of)
 
 
 def licences_of(ids: Column) -> Column:

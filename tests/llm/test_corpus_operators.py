@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import duckdb
@@ -276,6 +277,53 @@ def test_notices_and_full_texts(spark):
     assert rows[5]["licences"] == ["Apache-2.0"]
 
 
+GPL = """This program is free software{mark} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{other} either version {version} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+BSD_NAMES = """
+3. Neither the name of Some Firm Inc. nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+
+
+@pytest.mark.parametrize("comment", ["", "# ", " * ", "// ", ";; ", "dnl "])
+def test_standard_headers_in_source_files(spark, comment):
+    headers = {
+        "GPL-3.0-or-later": GPL.format(mark=":", other=",", version=3),
+        "GPL-2.0-or-later": GPL.format(mark=";", other=";", version=2),
+        "MIT": MIT, "BSD-2-Clause": BSD, "BSD-3-Clause": BSD + BSD_NAMES}
+    wide = [re.sub(r"(?<!\n)\n(?!\n)\s*", " ", h) for h in headers.values()]
+    narrow = ["\n".join(textwrap.fill(p, 40) + "\n" for p in h.split("\n\n")) for h in wide]
+    texts = [f"Copyright (C) 2020 Some Firm\n\n{h}\n\nint main" for h in [*headers.values(), *wide, *narrow]]
+    docs = docs_of(spark, ["\n".join(comment + line for line in t.split("\n")) for t in texts])
+    rows = sorted(licences.scan_licences(docs).collect())
+    assert [r["licences"] for r in rows] == [[name] for name in headers] * 3
+    assert len({tuple(r["sentences"]) for r in rows}) == len(headers)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_copies_and_notices_equal_sql(spark, data_root, folder):
     path = os.path.join(data_root, folder, "documents.parquet")
