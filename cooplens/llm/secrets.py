@@ -72,7 +72,8 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _examples(scans: DataFrame, limit: int) -> dict[int, list[str]]:
-    """At most ``limit`` different strings of each kind, chosen by their hash.
+    """At most ``limit`` different strings of each kind, chosen by their hash alone, so
+    that formats have the same shares in the sample as in the corpus.
 
     Runs without a digit are the ordinary words.
     """
@@ -80,7 +81,7 @@ def _examples(scans: DataFrame, limit: int) -> dict[int, list[str]]:
     words = of("candidates").where(~F.col("value").rlike("[0-9]"))
     rows = (of("known").unionByName(words)
             .groupBy("rank", F.pmod(F.xxhash64("value"), F.lit(limit)).alias("class"))
-            .agg(F.min("value").alias("value")).collect())
+            .agg(F.min_by("value", F.xxhash64("value")).alias("value")).collect())
     return {rank: sorted(r["value"] for r in rows if r["rank"] == rank) for rank in range(len(KINDS))}
 
 

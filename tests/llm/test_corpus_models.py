@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import re
@@ -121,6 +122,19 @@ def test_known_credentials_stay_and_similar_ones_are_added(spark, data_root):
     assert secrets.find_secrets(empty).count() == 0
 
 
+def test_a_frequent_format_does_not_hide_another(spark):
+    """The credentials are made up."""
+    key = lambda i: "ghp_" + base64.b64encode(hashlib.sha256(b"%d" % i).digest(), b"ab").decode()[:36]
+    texts = [f"token={t} ordinaryverylongwordwithoutend{'abcdefghij'[i % 10]}"
+             for i in range(400) for t in ("0" + made_up_hex(i, 39), key(i))]
+    texts += [f"plain {key(i)} here" for i in range(1000, 1020)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secrets.find_secrets(docs, examples=40).where("doc_id >= 800 AND size(learned) = 1")
+    assert found.count() >= 18
+    sample = secrets.find_secrets(docs.where("doc_id < 800"), examples=40).where("size(learned) > 0")
+    assert sample.count() == 0
+
+
 def test_automata_tell_formats_apart():
     """The keys are made up."""
     hexes = Automaton([made_up_hex(i, 32) for i in range(200)])
