@@ -28,10 +28,11 @@ RULES = (
     ("block", "net", "/fr/"),
 )
 DAMPING = 0.85
-PASSES = 12
 #: A host is blocked when its distrust exceeds its trust by more than this: the
 #: distrust of a host that has half of its pages blocked and no links.
 MARGIN = 0.5 * (1 - DAMPING)
+#: Most that a host's trust or distrust may lack when the passes end.
+TOLERANCE = MARGIN / 100
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*([a-z][a-z0-9+.-]*://[^"'\s>]+)"""
 
 
@@ -68,13 +69,16 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.count(F.lit(1)).alias("links")))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, passes: int = PASSES,
+def spread(edges: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE,
            damping: float = DAMPING) -> DataFrame:
     """Personalised PageRank: ``kind``, ``host`` and ``rank``.
 
     ``edges`` (``kind``, ``source``, ``target``, ``links``) may hold several graphs
     by ``kind``; ``seeds`` (``kind``, ``host``, ``rank``) is where each restarts.
-    Every pass is saved to the shared checkpoint folder.
+
+    Every pass moves on what the last one brought, and is saved to the shared
+    checkpoint folder.  Passes end when all that is still to come, even if it
+    went to a single host, is at most ``tolerance``.
     """
     totals = edges.groupBy("kind", "source").agg(F.sum("links").alias("all"))
     shares = saved(edges.join(totals, ["kind", "source"])
@@ -82,13 +86,17 @@ def spread(edges: DataFrame, seeds: DataFrame, passes: int = PASSES,
     restart = seeds.select("kind", "host", (F.col("rank") * F.lit(1 - damping)).alias("rank"))
     if shares.isEmpty():
         return restart
-    ranks = seeds
-    for _ in range(passes):
-        moved = (ranks.withColumnRenamed("host", "source").join(shares, ["kind", "source"])
+    ranks = saved(restart.withColumn("new", F.col("rank")))
+    while True:
+        news = ranks.groupBy("kind").agg(F.sum("new").alias("new")).agg(F.max("new")).first()[0] or 0.0
+        if news * damping / (1 - damping) <= tolerance:
+            return ranks.select("kind", "host", "rank")
+        moved = (ranks.where("new > 0").withColumnRenamed("host", "source").join(shares, ["kind", "source"])
                  .select("kind", F.col("target").alias("host"),
-                         (F.col("rank") * F.col("share") * damping).alias("rank")))
-        ranks = saved(moved.unionByName(restart).groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
-    return ranks
+                         (F.col("new") * F.col("share") * damping).alias("new")))
+        ranks = saved(ranks.select("kind", "host", "rank", F.lit(0.0).alias("new"))
+                      .unionByName(moved.select("kind", "host", F.col("new").alias("rank"), "new"))
+                      .groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("new").alias("new")))
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,

@@ -384,6 +384,23 @@ def test_trust_and_distrust_follow_links(spark):
     assert got["fan.org"]["distrust"] == pytest.approx(0.15 * 0.85)
 
 
+def test_ranks_equal_the_exact_solution(spark):
+    """A chain of 16 hosts that ends in a blocked one, and a ring with a way in and out."""
+    links = [(i, i + 1) for i in range(15)] + [(20, 21), (21, 22), (22, 20), (22, 23), (24, 20)]
+    edges = spark.createDataFrame([("distrust", str(b), str(a), 1) for a, b in links],
+                                  "kind string, source string, target string, links long")
+    seeds = spark.createDataFrame([("distrust", "15", 1.0), ("distrust", "21", 1.0)],
+                                  "kind string, host string, rank double")
+    moves, restart = np.zeros((25, 25)), np.zeros(25)
+    for a, b in links:
+        moves[a, b] = 1 / sum(b == other for _, other in links)
+    restart[[15, 21]] = 0.15
+    exact = np.linalg.solve(np.eye(25) - 0.85 * moves, restart)
+    got = {int(r["host"]): r["rank"] for r in url_filter.spread(edges, seeds).collect()}
+    assert all(abs(got.get(i, 0) - exact[i]) <= url_filter.TOLERANCE for i in range(25))
+    assert got[3] < url_filter.MARGIN
+
+
 # Vectors
 
 def plain_top(rows, k):
