@@ -96,9 +96,13 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with the columns of ``docs``.
+    """One row of each class of equal texts, with the columns of ``docs``.
 
-    Odd rows are treated as :func:`mark_copies` states.
+    It is a row with the smallest id of its class, or any row if none has an id.
+    Rows are reduced before the shuffle, so frequent texts cost no more than others.
     """
-    joined, first, _, _ = _with_class(docs, id_col, text_col, content_hash)
-    return joined.where(F.col(id_col).eqNullSafe(first)).select(*docs.columns)
+    body = normalised(docs[text_col])
+    order = F.struct(docs[id_col].isNull(), docs[id_col])
+    return (docs.select(F.concat(content_hash(body), F.unhex(F.sha2(body, 256))).alias("class"),
+                        order.alias("order"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+            .groupBy("class").agg(F.min_by("row", "order").alias("row")).select("row.*"))

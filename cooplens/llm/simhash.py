@@ -159,16 +159,18 @@ def near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
 
 def without_near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id names their component: one document of each group.
+    """One row of each group of near copies, with the columns of ``docs``.
+
+    It is a row with the smallest id of its group, or any row if none has an id.
 
     - Different texts under one id are documents of their own, so a text goes
       only for a copy of itself.
-    - Rows that repeat id and text are one document and share the verdict.
-    - Rows without an id stay, since nothing can tell them apart.
+    - Of rows that repeat id and text, one stays.
     """
     own, dropped = free_names(docs, "_own", "_dropped")
-    identity = F.struct(docs[id_col], F.xxhash64(docs[text_col]))
-    marked = docs.withColumn(own, F.when(docs[id_col].isNotNull(), identity))
+    identity = F.struct(docs[id_col].isNull().alias("unnamed"), docs[id_col].alias("id"),
+                        F.xxhash64(docs[text_col]).alias("text"))
+    marked = docs.withColumn(own, identity)
     others = (near_copies(marked, shingle_words, max_bits, own, text_col)
-              .where("doc_id <> component_id").select(F.col("doc_id").alias(dropped)))
-    return marked.join(others, F.col(own) == F.col(dropped), "left_anti").drop(own)
+              .where("doc_id <> component_id").select(F.col("doc_id").alias(dropped)).distinct())
+    return marked.join(others, F.col(own) == F.col(dropped), "left_anti").dropDuplicates([own]).drop(own)

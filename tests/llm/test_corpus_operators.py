@@ -67,6 +67,15 @@ def test_one_document_of_each_class_stays(odd_docs):
     assert set(texts) == {blank_runs_joined(r["text"]) for r in odd_docs.collect()}
 
 
+def test_repeated_and_missing_ids_leave_one_row_of_each_text(spark):
+    texts = ["one two three four five six seven", "another text without any copy of it", None]
+    rows = [(i, t) for n, t in enumerate(texts) for i in ([n, n, n + 5, None], [None] * 3)[n % 2]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for left in (exact_dedup.without_copies(docs), simhash.without_near_copies(docs)):
+        assert sorted(map(tuple, left.collect()), key=str) == sorted(
+            [(0, texts[0]), (None, texts[1]), (2, None)], key=str)
+
+
 # Near copies
 
 def plain_fingerprint(text):
@@ -124,7 +133,8 @@ def test_a_repeated_id_takes_no_other_text_along(spark):
     rows = [(1, near), (5, near.upper()), (5, "quite another text that has no copy"), (5, None), (None, near)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     left = simhash.without_near_copies(docs).collect()
-    assert sorted(map(tuple, left), key=str) == sorted((r for r in rows if r != rows[1]), key=str)
+    # The copy without an id goes as well.
+    assert sorted(map(tuple, left), key=str) == sorted((rows[0], rows[2], rows[3]), key=str)
 
 
 def test_a_long_text_is_hashed_in_blocks(monkeypatch):
