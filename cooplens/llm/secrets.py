@@ -2,27 +2,29 @@
 
 Three patterns find credentials that announce themselves.  From what they
 find, one probabilistic automaton per kind learns how credentials are
-written, and another learns ordinary long words.  Every other long run of
-credential characters is then scored: it is reported as ``format`` when some
-kind explains it clearly better than ordinary words do.
+written, and another learns all other runs of credential characters: words,
+numbers, dates, paths.  Each of those runs is then scored: it is reported as
+``format`` when some kind explains it clearly better than ordinary runs do.
 
-Each text is read once.  What comes out, spans and candidate strings, is a
-small table that is saved before the automata are learned from it.
+Texts are read twice, first for a small sample to learn from and then for the
+spans.  Most words are candidates, so saving them in between would cost more.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cooplens.llm.automata import Automaton
-from cooplens.llm.frames import saved
+from cooplens.llm.automata import LEARNED_LENGTH, Automaton, symbols
 
 #: Kinds in the order in which spans with equal starts are listed.
 KINDS = ("assign", "access", "hex", "format")
@@ -31,29 +33,32 @@ ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:
                     r"([A-Za-z0-9+/_.=-]+)", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-MIN_VALUE = 8
+#: Characters of the shortest credential of each kind.
+LEAST = (8, 16, 32)
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-DIGIT = re.compile(r"[0-9]")
+#: All characters and the least length of a credential; dots around a run belong to the sentence.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-][A-Za-z0-9+/_.=-]{6,}[A-Za-z0-9+/_=-]")
 
-#: Credentials of each kind, and ordinary words, that automata learn from at most.
+#: Credentials of each kind, and ordinary runs, that automata learn from at most.
 EXAMPLES = 1000
-#: How much likelier, per character as a natural logarithm, a format must be than a word.
+#: How much likelier, per character as a natural logarithm, a format must be than an ordinary run.
 MARGIN = 0.5
+#: Scores that a task remembers, since most words recur.
+REMEMBERED = 1 << 17
 
 FOUND = "array<struct<rank:int,start:int,end:int,value:string>>"
 
 
 def known_spans(text: str) -> list[tuple[int, int, int, str]]:
     """Credentials by the three patterns: place of the kind in ``KINDS``, start, end, value."""
-    spans = [(0, m.start(), m.end(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_VALUE]
+    spans = [(0, m.start(), m.end(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST[0]]
     for rank, pattern in ((1, ACCESS), (2, HEX)):
         spans += [(rank, m.start(), m.end(), m[0]) for m in pattern.finditer(text)]
     return spans
 
 
 def candidate_spans(text: str, known: list[tuple[int, int, int, str]]) -> list[tuple[int, int, int, str]]:
-    """Long runs of credential characters that touch no known credential."""
+    """Runs of credential characters that touch no known credential."""
     runs = [(3, m.start(), m.end(), m[0]) for m in CANDIDATE.finditer(text)]
     if not known:
         return runs
@@ -63,26 +68,72 @@ def candidate_spans(text: str, known: list[tuple[int, int, int, str]]) -> list[t
     return [r for r in runs if ends[bisect_left(starts, r[2])] <= r[1]]
 
 
-def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        texts = [t or "" for t in batch["text"]]
-        known = [known_spans(t) for t in texts]
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "known": known,
-                            "candidates": [candidate_spans(t, k) for t, k in zip(texts, known)]})
+def _sampler(limit: int):
+    def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The string with the smallest hash of each kind and class within a task."""
+        least: dict[tuple[int, int], tuple[int, str]] = {}
+        for batch in batches:
+            for text in batch["text"]:
+                known = known_spans(text or "")
+                for rank, _, _, value in known + candidate_spans(text or "", known):
+                    value = value.rstrip(".")[:LEARNED_LENGTH]
+                    number = xxhash.xxh64_intdigest(value) >> 1
+                    place = rank, number % limit
+                    if place not in least or number < least[place][0]:
+                        least[place] = number, value
+        yield pd.DataFrame([(*place, *entry) for place, entry in least.items()],
+                           columns=["rank", "class", "number", "value"])
+    return sample
+
+
+def _examples(texts: DataFrame, limit: int) -> dict[int, list[str]]:
+    """At most ``limit`` different strings of each kind, chosen by their hash alone, so
+    that formats have the same shares in the sample as in the corpus."""
+    rows = (texts.select("text").mapInPandas(_sampler(limit), "rank int, class long, number long, value string")
+            .groupBy("rank", "class").agg(F.min_by("value", "number").alias("value")).collect())
+    return {rank: sorted(r["value"] for r in rows if r["rank"] == rank) for rank in range(len(KINDS))}
 
 
-def _examples(scans: DataFrame, limit: int) -> dict[int, list[str]]:
-    """At most ``limit`` different strings of each kind, chosen by their hash alone, so
-    that formats have the same shares in the sample as in the corpus.
+def filler_log_likelihood(value: str) -> float:
+    """As :meth:`Automaton.log_likelihood`, for lines and padding that repeat a character:
+    nine of ten characters repeat the last, and others are any of the 67."""
+    repeats = sum(a == b for a, b in zip(value, value[1:])) / len(value)
+    return repeats * math.log(0.9) + (1 - repeats) * math.log(0.1 / 67)
+
+
+class Judge:
+    """Tells credentials from ordinary runs by what each kind's examples look like.
 
-    Runs without a digit are the ordinary words.
+    The examples of ordinary runs hold unannounced credentials too.  Those that a format
+    explains better, and that have only characters of known credentials, are taken out,
+    and the rest is learned again, until none is left.
     """
-    of = lambda c: scans.select(F.explode(c).alias("s")).select("s.rank", "s.value")
-    words = of("candidates").where(~F.col("value").rlike("[0-9]"))
-    rows = (of("known").unionByName(words)
-            .groupBy("rank", F.pmod(F.xxhash64("value"), F.lit(limit)).alias("class"))
-            .agg(F.min_by("value", F.xxhash64("value")).alias("value")).collect())
-    return {rank: sorted(r["value"] for r in rows if r["rank"] == rank) for rank in range(len(KINDS))}
+
+    def __init__(self, examples: dict[int, list[str]], margin: float) -> None:
+        self.margin = margin
+        self.formats = [(LEAST[rank], Automaton(examples[rank])) for rank in range(3) if examples[rank]]
+        usual = {c for rank in range(3) for e in examples[rank] for c in symbols(e)}
+        runs = examples[3]
+        self.ordinary = Automaton(runs)
+        while len(rest := [r for r in runs if self.gain(r) <= 0
+                           or not usual.issuperset(symbols(r))]) < len(runs):
+            runs, self.ordinary = rest, Automaton(rest)
+
+    def gain(self, value: str) -> float:
+        """How much likelier the best format is than an ordinary run."""
+        fits = [f.log_likelihood(value) for least, f in self.formats if len(value) >= least]
+        if not fits:
+            return -math.inf
+        return max(fits) - max(self.ordinary.log_likelihood(value), filler_log_likelihood(value))
+
+    def search(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        gain = lru_cache(REMEMBERED)(self.gain)
+        for batch in batches:
+            texts = [t or "" for t in batch["text"]]
+            known = [known_spans(t) for t in texts]
+            learned = [[s for s in candidate_spans(t, k) if gain(s[3]) > self.margin]
+                       for t, k in zip(texts, known)]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "known": known, "learned": learned})
 
 
 def span_text(spans: Column) -> Column:
@@ -107,18 +158,6 @@ def find_secrets(docs: DataFrame, examples: int = EXAMPLES, margin: float = MARG
     - Repeated rows are searched alike.  Other columns are ignored, and an empty
       table gives an empty result.
     """
-    scans = saved(docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
-                  .mapInPandas(_scan, f"doc_id long, known {FOUND}, candidates {FOUND}"))
-    learned = _examples(scans, examples)
-    formats = [Automaton(learned[rank]) for rank in range(3) if learned[rank]]
-    words = Automaton(learned[3])
-
-    def is_credential(value: str) -> bool:
-        return DIGIT.search(value) is not None and any(
-            f.log_likelihood(value) > words.log_likelihood(value) + margin for f in formats)
-
-    def choose(candidates: pd.Series) -> pd.Series:
-        return pd.Series([[tuple(c.values()) for c in row if is_credential(c["value"])]
-                          for row in candidates])
-
-    return scans.select("doc_id", "known", F.pandas_udf(choose, FOUND)("candidates").alias("learned"))
+    texts = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
+    judge = Judge(_examples(texts, examples), margin)
+    return texts.mapInPandas(judge.search, f"doc_id long, known {FOUND}, learned {FOUND}")

@@ -125,7 +125,8 @@ def test_known_credentials_stay_and_similar_ones_are_added(spark, data_root):
 def test_a_frequent_format_does_not_hide_another(spark):
     """The credentials are made up."""
     key = lambda i: "ghp_" + base64.b64encode(hashlib.sha256(b"%d" % i).digest(), b"ab").decode()[:36]
-    texts = [f"token={t} ordinaryverylongwordwithoutend{'abcdefghij'[i % 10]}"
+    word = lambda i: "".join(("ever", "long", "some", "thing", "with", "out")[i // 6 ** k % 6] for k in range(6))
+    texts = [f"token={t} {word(i * 97)}"
              for i in range(400) for t in ("0" + made_up_hex(i, 39), key(i))]
     texts += [f"plain {key(i)} here" for i in range(1000, 1020)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -135,6 +136,23 @@ def test_a_frequent_format_does_not_hide_another(spark):
     assert sample.count() == 0
 
 
+def test_keys_of_any_accepted_form_are_found_alone(spark):
+    """The credentials are made up: short ones, some without digits, and dotted ones."""
+    mixed = lambda i: base64.b64encode(hashlib.sha256(b"%d" % i).digest(), b"ab").decode()
+    forms = [lambda i: made_up_hex(i, 16), lambda i: re.sub("[0-9]", "", mixed(i))[:16],
+             lambda i: f"{mixed(i)[:12]}.{mixed(i)[12:24]}.{mixed(i)[24:36]}"]
+    said = [f"On 2024-0{i % 9 + 1}-{i % 18 + 10} we paid {i * 7919 + 10_000_000} for everything{'abcdefgh'[i % 8]} nicely."
+            for i in range(300)]
+    texts = [f"{s} api_key={form(i)}" for i, s in enumerate(said) for form in forms]
+    alone = [f"Use {form(i)}. Thank you." for i in range(1000, 1010) for form in forms]
+    docs = spark.createDataFrame(list(enumerate(texts + alone)), "doc_id long, text string")
+    learned = {r["doc_id"]: [s["value"] for s in r["learned"]] for r in secrets.find_secrets(docs).collect()}
+    assert not any(learned[i] for i in range(len(texts)))
+    for place in range(3):
+        found = [learned[len(texts) + i] == [alone[i][4:-12]] for i in range(place, 30, 3)]
+        assert sum(found) >= 9
+
+
 def test_automata_tell_formats_apart():
     """The keys are made up."""
     hexes = Automaton([made_up_hex(i, 32) for i in range(200)])
