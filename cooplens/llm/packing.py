@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cooplens.llm.tokens import WordEncoder
 
 #: Characters of text in a group; what one task holds at a time.
-GROUP_CHARS = 8_000_000
+GROUP_CHARS = 3_000_000
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")

@@ -34,6 +34,8 @@ from cooplens.llm.frames import free_names, saved, sized
 HASH_SEED = 42
 #: Fingerprints in a part of a posting list; a task compares two parts at a time.
 LIST_PART = 10_000
+#: Links that a task gathers before it hands them on.
+LINKS_AT_ONCE = 1 << 16
 #: Shingles hashed at a time, so that a very long text needs little memory.
 HASH_BLOCK = 1 << 16
 
@@ -84,10 +86,15 @@ def spanning_links(values: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
 
 def _list_links(max_bits: int):
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frame = lambda found: pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+        found: list[tuple[int, int]] = []
         for batch in batches:
-            found = [link for values in batch["prints"]
-                     for link in spanning_links(np.asarray(values, np.int64), max_bits)]
-            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+            for values in batch["prints"]:
+                found += spanning_links(np.asarray(values, np.int64), max_bits)
+                if len(found) >= LINKS_AT_ONCE:
+                    yield frame(found)
+                    found = []
+        yield frame(found)
     return links
 
 

@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words kept by an encoder before it forgets the rare ones; a memory bound of about 200 MB.
-MAX_CACHED_WORDS = 1_000_000
+#: Words kept by an encoder before it forgets the rare ones; a memory bound of about 50 MB.
+MAX_CACHED_WORDS = 250_000
 #: Words encoded at a time; the tokenizer's own results take far more room than the ids.
 LEARNED_AT_ONCE = 4096
 #: Stands between words that are encoded together; always one token of its own.
