@@ -25,6 +25,7 @@ from cooplens.llm.frames import BLANKS, WORD, free_names, saved, sized, unit_has
 #: Weights of the sources in the order of their names, repeated as needed.
 SOURCE_WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
+LEAST_QUALITY = 0.1
 #: Cells into which a source's keys are divided.
 CELLS = 4096
 SEED = "mix"
@@ -35,7 +36,7 @@ SYMBOLS = r"[#$%&*+<=>@\\^_|~{}\[\]]+"
 def quality_weight(text: str | Column) -> Column:
     """Between 0.1 and 1: the share of a text's words that carry no stray symbols."""
     stray = F.coalesce(F.regexp_count(text, F.lit(SYMBOLS)), F.lit(0))
-    return F.greatest(F.lit(0.1), F.lit(1.0) - stray / F.greatest(word_count(text), F.lit(1)))
+    return F.greatest(F.lit(LEAST_QUALITY), F.lit(1.0) - stray / F.greatest(word_count(text), F.lit(1)))
 
 
 def sampling_key(id_col: Column, weight: Column) -> Column:
@@ -80,14 +81,20 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> Data
 def _plan(keyed: DataFrame, weights: tuple[int, ...], max_repeats: int) -> DataFrame:
     """One row per source: ``source_size``, ``target``, ``epochs``, and where the
     last part ends: documents with a key below ``cut_key`` are taken whole, and
-    of those at it the share ``cut_share`` of their words."""
-    cell = F.floor((F.lit(1.0) - F.exp(-F.col("key"))) * CELLS).alias("cell")
+    of those at it the share ``cut_share`` of their words.
+
+    Keys are denser the higher the quality.  Cells even for the lowest quality hold
+    at most ``1 / LEAST_QUALITY`` times the average for any other.
+    """
+    cell = F.floor((F.lit(1.0) - F.exp(-F.col("key") * LEAST_QUALITY)) * CELLS).alias("cell")
     cells = saved(keyed.groupBy("source", cell).agg(F.sum("size").alias("words")))
     targets = source_targets(cells.groupBy("source").agg(F.sum("words").alias("source_size")),
                              weights, max_repeats)
     size = F.greatest("source_size", F.lit(1))
-    plan = saved(targets.withColumn("epochs", F.floor(F.col("target") / size))
-                 .withColumn("rest", F.round(F.col("target") - F.col("epochs") * size).cast("bigint")))
+    # Whole words first: a target just below full epochs is full epochs, not a part that never ends.
+    words = F.round("target").cast("bigint")
+    plan = saved(targets.withColumn("epochs", F.floor(words / size))
+                 .withColumn("rest", words - F.col("epochs") * size))
     order = Window.partitionBy("source").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     last = (cells.withColumn("before", F.coalesce(F.sum("words").over(order), F.lit(0))).alias("c")
             .join(sized(plan.select("source", "rest")).alias("p"),

@@ -192,6 +192,46 @@ def test_mixed_documents_repeat_what_the_sizes_say(odd_docs):
     assert {i: n for i, n in got.items() if n} == {i: n for i, n in taken.items() if n}
 
 
+def test_targets_next_to_whole_epochs_lose_nothing(spark):
+    """Random source sizes, and sizes whose targets are just below, at and above whole epochs."""
+    rng = np.random.default_rng(8)
+    cases = [(10, 21, 28), (10, 20, 30), (10, 19, 31), (1, 5, 300), (60, 3, 3)]
+    cases += [tuple(rng.integers(1, 60, rng.integers(2, 5)).tolist()) for _ in range(6)]
+    for case in cases:
+        sizes = dict(zip("abcde", case))
+        texts, sources = zip(*[("w" if n % 3 else "w #", s) for s, size in sizes.items() for n in range(size)])
+        docs = docs_of(spark, list(texts), list(sources))
+        words = Counter()
+        for text, s in zip(texts, sources):
+            words[s] += len(text.split())
+        targets = plain_targets(words)
+        taken, mixed = Counter(), Counter()
+        for r in mixing.mixed_sizes(docs).collect():
+            taken[sources[r["doc_id"]]] += r["taken"]
+        for r in mixing.mixed_documents(docs).select("source", "text").collect():
+            mixed[r["source"]] += len(r["text"].split())
+        for s, target in targets.items():
+            assert abs(taken[s] - target) <= 2, (case, s)
+            assert abs(mixed[s] - target) <= 2, (case, s)
+
+
+def test_documents_with_the_smallest_keys_are_taken(spark, odd_docs):
+    """Against a plain sort by key with running totals."""
+    keyed = odd_docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), mixing.sampling_key(
+        F.col("doc_id"), mixing.quality_weight("text")).alias("key")).collect()
+    sizes = Counter()
+    for r in keyed:
+        sizes[r["source"]] += r["size"]
+    targets, expected = plain_targets(sizes), {}
+    for source, target in targets.items():
+        epochs, rest = divmod(round(target), max(1, sizes[source]))
+        for r in sorted((r for r in keyed if r["source"] == source), key=lambda r: r["key"]):
+            part = min(r["size"], rest)
+            rest -= part
+            expected[r["doc_id"]] = epochs * r["size"] + part
+    assert {r["doc_id"]: r["taken"] for r in mixing.mixed_sizes(odd_docs).collect()} == expected
+
+
 def test_rows_without_id_share_the_end_of_a_budget(spark):
     rows = [(None, "one two three", None, s, None) for s in ("a", "a", "b", "b")]
     mixed = mixing.mixed_sizes(spark.createDataFrame(rows, DOCS)).collect()
