@@ -2,9 +2,11 @@
 
 A conversation that is longer than a model can read becomes several
 windows.  Prefix sums of the turns' tokens choose them: they divide the
-conversation into cells of ``new_tokens``, the turns that lie within a cell
-form a span, and a turn that crosses a cell's end is a span of its own.  So
-no span cuts a turn, and none exceeds the budget unless a single turn does.
+conversation into cells of three quarters of ``new_tokens``, and the turns that
+end within a cell form a span.  Its first turn may begin in the cell before, as
+long as it has at most the quarter that is left; a longer turn that crosses a
+border is a span of its own.  So no span cuts a turn, and none exceeds
+``new_tokens`` unless a single turn does.
 
 A window shows the conversation's system turn, then limited history (the
 last turns of the span before, up to ``history_tokens``), then its own
@@ -90,8 +92,10 @@ def chat_windows(conversations: DataFrame, new_tokens: int = NEW_TOKENS,
              .withColumn("tokens", token_estimate("text") + F.lit(4)))
     placed = (_placed(turns).withColumn("head", shown).withColumn("body", escaped(F.col("text")))
               .withColumn("end", F.col("begin") + F.col("tokens")))
-    cell = F.floor(F.col("begin") / new_tokens)
-    crosses = cell != F.floor((F.col("end") - 1) / new_tokens)
+    spare = new_tokens // 4
+    cell_at = lambda place: F.floor(place / (new_tokens - spare))
+    cell = cell_at(F.col("end") - 1)
+    crosses = (cell_at(F.col("begin")) != cell) & (F.col("tokens") > spare)
     span = Window.partitionBy("conv_id", "cell", "crosses")
     spans = saved(placed.withColumns({"cell": cell, "crosses": crosses}).select(
         "conv_id", "begin", "role", "head", "body",

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cooplens.llm.chat import TURN_PATTERN, unescaped
 
-DIGEST = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+#: Ids pass through pandas as text, which keeps large ones exact beside NULL.
+DIGEST = ("conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
           "formatted_chars long, n_windows long")
 
 
@@ -44,17 +45,15 @@ def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     current: _Conversation | None = None
     for batch in batches:
         done = []
-        ids = batch["conv_id"].astype("Int64")
-        for conv_id, text, new_from, loss in zip(ids, batch["text"], batch["new_from"], batch["loss"]):
-            conv_id = None if conv_id is pd.NA else int(conv_id)
+        for conv_id, text, new_from, loss in zip(batch["conv_id"], batch["text"], batch["new_from"], batch["loss"]):
             if current is None or current.conv_id != conv_id:
                 if current is not None:
                     done.append(current.row())
                 current = _Conversation(conv_id)
             current.read(text, new_from, loss)
-        yield pd.DataFrame(done, columns=columns).astype({"conv_id": "Int64"})
+        yield pd.DataFrame(done, columns=columns)
     if current is not None:
-        yield pd.DataFrame([current.row()], columns=columns).astype({"conv_id": "Int64"})
+        yield pd.DataFrame([current.row()], columns=columns)
 
 
 def chat_digest(windows: DataFrame) -> DataFrame:
@@ -65,4 +64,6 @@ def chat_digest(windows: DataFrame) -> DataFrame:
     stream in their order, so memory does not grow with its length.
     """
     ordered = windows.repartition(F.col("conv_id")).sortWithinPartitions("conv_id", "begin")
-    return ordered.select("conv_id", "text", "new_from", "loss").mapInPandas(_digests, DIGEST)
+    read = (ordered.select(F.col("conv_id").cast("string"), "text", "new_from", "loss")
+            .mapInPandas(_digests, DIGEST))
+    return read.withColumn("conv_id", F.col("conv_id").cast("long"))

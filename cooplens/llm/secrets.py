@@ -158,6 +158,8 @@ def find_secrets(docs: DataFrame, examples: int = EXAMPLES, margin: float = MARG
     - Repeated rows are searched alike.  Other columns are ignored, and an empty
       table gives an empty result.
     """
-    texts = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
+    # Ids pass through pandas as text, which keeps large ones exact beside NULL.
+    texts = docs.select(docs[id_col].cast("string").alias("doc_id"), docs[text_col].alias("text"))
     judge = Judge(_examples(texts, examples), margin)
-    return texts.mapInPandas(judge.search, f"doc_id long, known {FOUND}, learned {FOUND}")
+    found = texts.mapInPandas(judge.search, f"doc_id string, known {FOUND}, learned {FOUND}")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))

@@ -6,7 +6,7 @@ import base64
 import hashlib
 import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -122,6 +122,15 @@ def test_known_credentials_stay_and_similar_ones_are_added(spark, data_root):
     assert secrets.find_secrets(empty).count() == 0
 
 
+def test_large_ids_stay_exact_beside_missing_ones(spark):
+    ids = [2 ** 60 + 1, 2 ** 60 + 2, None]
+    docs = spark.createDataFrame([(i, "text") for i in ids], "doc_id long, text string").coalesce(1)
+    assert {r["doc_id"] for r in secrets.find_secrets(docs).collect()} == set(ids)
+    turns = spark.createDataFrame([(i, 0, "user", "a") for i in ids], "conv_id long, turn long, role string, text string")
+    found = chat_digest(chat.chat_windows(turns).coalesce(1)).collect()
+    assert sorted((r["conv_id"] or 0, r["n_turns"]) for r in found) == [(0, 1), (ids[0], 1), (ids[1], 1)]
+
+
 def test_a_frequent_format_does_not_hide_another(spark):
     """The credentials are made up."""
     key = lambda i: "ghp_" + base64.b64encode(hashlib.sha256(b"%d" % i).digest(), b"ab").decode()[:36]
@@ -211,6 +220,16 @@ def test_windows_keep_the_budget_the_system_turn_and_history(spark):
     assert chat.chat_windows(empty).count() == 0
 
 
+def test_turns_of_usual_length_fill_their_windows(spark):
+    """The chat turns are made up."""
+    rows = [(1, i, ("user", "assistant")[i % 2], "word " * (85 + i * 7 % 30)) for i in range(1000)]
+    windows = chat.chat_windows(spark.createDataFrame(
+        rows, "conv_id long, turn long, role string, text string")).collect()
+    new = [len(chat.TURN_PATTERN.findall(w["text"], w["new_from"])) for w in sorted(windows, key=lambda w: w["begin"])]
+    assert sum(new) == 1000
+    assert min(new[:-1]) >= 5
+
+
 # Pipeline
 
 def test_pipeline_packs_what_the_stages_leave(spark, data_root):
@@ -222,5 +241,7 @@ def test_pipeline_packs_what_the_stages_leave(spark, data_root):
         assert left.columns == columns, name
         docs = spark.createDataFrame(left.collect(), left.schema)
         assert docs.count() > 500
-    packed = corpus_pipeline.run(spark, folder)
-    assert {r[0] for r in packed.select("doc_id").distinct().collect()} <= {r["doc_id"] for r in docs.collect()}
+    mixed = corpus_pipeline.mixed_sources(spark, docs, folder)
+    packed = corpus_pipeline.run(spark, folder).where("start = 0")
+    copies = lambda rows: Counter(r["doc_id"] for r in rows.select("doc_id").collect())
+    assert copies(packed) == copies(mixed)
