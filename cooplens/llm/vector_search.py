@@ -15,14 +15,20 @@ in every shard of candidates, and the shards' results are merged per query.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SCALE = 64
+#: Candidates and queries that meet in a task.  Both are copied for each other's blocks,
+#: so large blocks keep the copies few.
 SHARD_ROWS = 16_384
-BLOCK_QUERIES = 512
+BLOCK_QUERIES = 16_384
+#: Queries that are worth a task of their own when cores are idle.
+LEAST_QUERIES = 256
 #: Candidates whose scores are built up together; the bounds follow the results in between.
 CHUNK = 4096
 #: Non-essential terms probed before candidates are dropped again.
@@ -38,7 +44,7 @@ def quantised(vector: str | Column, scale: int = SCALE) -> Column:
     return F.when(vector.isNotNull() & ~F.exists(vector, odd), whole)
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+def matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors as columns (width, rows); shorter ones end in zeros."""
     lists = vectors.combine_chunks()
     lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
@@ -95,7 +101,7 @@ def _search(k: int):
         if queries.num_rows and candidates.num_rows:
             width = max(max(t["vector"].combine_chunks().value_lengths().to_pylist())
                         for t in (queries, candidates))
-            postings, wanted = _matrix(candidates["vector"], width), _matrix(queries["vector"], width).T
+            postings, wanted = matrix(candidates["vector"], width), matrix(queries["vector"], width).T
             ids = candidates["vec_id"].to_numpy()
             highs, lows = postings.max(axis=1), postings.min(axis=1)
             for own_id, query in zip(queries["vec_id"].to_numpy(), wanted):
@@ -107,6 +113,33 @@ def _search(k: int):
     return search
 
 
+def in_blocks(queries: DataFrame, candidates: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table],
+              schema: str) -> DataFrame:
+    """``search`` applied to every block of queries with every shard of candidates.
+
+    Both DataFrames are dealt by their ``vec_id``.  ``search`` gets a block and a
+    shard, of which either may be empty.
+    """
+    shards = candidates.count() // SHARD_ROWS + 1
+    wanted = queries.count()
+    idle = queries.sparkSession.sparkContext.defaultParallelism // shards
+    blocks = max(wanted // BLOCK_QUERIES, min(idle, wanted // LEAST_QUERIES)) + 1
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    part = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    dealt = queries.withColumn("block", part(blocks)).withColumn("shard", every(shards))
+    met = candidates.withColumn("shard", part(shards)).withColumn("block", every(blocks))
+    return (dealt.groupBy("block", "shard").cogroup(met.groupBy("block", "shard"))
+            .applyInArrow(search, schema))
+
+
+def usable_vectors(vectors: DataFrame, *others: Column, id_col: str = "vec_id", vector_col: str = "embedding",
+                   scale: int = SCALE) -> DataFrame:
+    """``vec_id``, quantised ``vector`` and ``others`` of the rows that take part in a search."""
+    rows = vectors.select(vectors[id_col].cast("long").alias("vec_id"),
+                          quantised(vectors[vector_col], scale).alias("vector"), *others)
+    return rows.where("vec_id IS NOT NULL AND vector IS NOT NULL AND size(vector) > 0")
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id",
           vector_col: str = "embedding", scale: int = SCALE) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score``: the k best rows for every query row.
@@ -122,22 +155,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_
     - Other columns are ignored.  With fewer than k candidates all are returned,
       and an empty table gives an empty result.
     """
-    rows = vectors.select(vectors[id_col].cast("long").alias("vec_id"),
-                          quantised(vectors[vector_col], scale).alias("vector"),
-                          F.coalesce(is_query, F.lit(False)).alias("is_query"))
-    rows = rows.where("vec_id IS NOT NULL AND vector IS NOT NULL AND size(vector) > 0")
-    counts = rows.agg(F.count(F.lit(1)), F.count_if("is_query")).first()
-    shards, blocks = counts[0] // SHARD_ROWS + 1, counts[1] // BLOCK_QUERIES + 1
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    part = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    queries = (rows.where("is_query").groupBy("vec_id").agg(F.min("vector").alias("vector"))
-               .withColumn("block", part(blocks)).withColumn("shard", every(shards)))
-    candidates = (rows.select("vec_id", "vector", part(shards).alias("shard"))
-                  .withColumn("block", every(blocks)))
-    columns = ["vec_id", "vector", "block", "shard"]
-    found = (queries.select(*columns).groupBy("block", "shard")
-             .cogroup(candidates.select(*columns).groupBy("block", "shard"))
-             .applyInArrow(_search(k), "query_id long, vec_id long, score long"))
+    rows = usable_vectors(vectors, F.coalesce(is_query, F.lit(False)).alias("is_query"),
+                          id_col=id_col, vector_col=vector_col, scale=scale)
+    queries = rows.where("is_query").groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    found = in_blocks(queries, rows.select("vec_id", "vector"), _search(k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
