@@ -18,6 +18,7 @@ from cooplens.llm import (
     packing,
     secrets,
     simhash,
+    substring_dedup,
     url_filter,
     vector_search,
 )
@@ -90,3 +91,9 @@ def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
         F.sha2(secrets.span_text(F.col("known")), 256).alias("base_sha256"),
         secrets.span_text(F.concat("known", "learned")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document that belong to passages found elsewhere, and a digest of the rest."""
+    found = substring_dedup.repeated_passages(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
