@@ -114,7 +114,7 @@ def _seeds(window: int, seed_words: int):
             starts = np.insert(first - bounds[text], ends, np.diff(bounds)[long] - window + 1)
             offsets = lambda extra: pa.array(np.append(0, ends + extra * np.arange(1, len(ends) + 1)), pa.int32())
             yield pa.record_batch({
-                "digest": batch["digest"].take(pa.array(long)),
+                "doc_id": batch["doc_id"].take(pa.array(long)), "digest": batch["digest"].take(pa.array(long)),
                 "seeds": pa.ListArray.from_arrays(offsets(0), pa.array(seeds.view(np.int64))),
                 "starts": pa.ListArray.from_arrays(offsets(1), pa.array(starts, pa.int32()))})
             pa.default_memory_pool().release_unused()
@@ -127,19 +127,24 @@ def _pieces(window: int):
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            for row in batch.to_pylist():
-                words, rows = row["text"].encode("utf-8", "surrogatepass").split(), []
-                for run in row["runs"]:
-                    starts = range(run["start"], run["stop"])
-                    if run["frequent"]:
-                        alone = [b" ".join(words[i:i + window]) for i in starts]
-                        rows += [(i, xxhash.xxh64_intdigest(p) >> 1, p) for i, p in zip(starts, alone)]
+            runs, ends = batch["runs"].flatten(), np.cumsum(pc.list_value_length(batch["runs"]).to_numpy()).tolist()
+            seeds, starts, stops, frequent = (runs.field(c).to_pylist() for c in ("seed", "start", "stop", "frequent"))
+            found, sizes, done = [], [], 0
+            for text, end in zip(batch["text"].to_pylist(), ends):
+                words, before = text.encode("utf-8", "surrogatepass").split(), len(found)
+                for run in range(done, end):
+                    start, stop = starts[run], stops[run]
+                    if frequent[run]:
+                        alone = [b" ".join(words[i:i + window]) for i in range(start, stop)]
+                        found += [(i, xxhash.xxh64_intdigest(p) >> 1, p) for i, p in enumerate(alone, start)]
                     else:
-                        rows.append((run["start"], run["seed"], b" ".join(words[run["start"]:run["stop"] + window - 1])))
-                start, route, piece = zip(*rows)
-                yield pa.record_batch([pa.array([row["text_id"]] * len(rows)), pa.array(start, pa.int32()),
-                                       pa.array(route), pa.array(piece), pa.array([row["copies"]] * len(rows))],
-                                      schema=schema)
+                        found.append((start, seeds[run], b" ".join(words[start:stop + window - 1])))
+                done = end
+                sizes.append(len(found) - before)
+            owner = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+            start, route, piece = zip(*found)
+            yield pa.record_batch([batch["text_id"].take(owner), pa.array(start, pa.int32()), pa.array(route),
+                                   pa.array(piece), batch["copies"].take(owner)], schema=schema)
     return cut, "text_id long, start int, route long, words binary, copies long"
 
 
@@ -196,10 +201,11 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, seed_words: int = S
     """
     body = F.coalesce(docs[text_col], F.lit(""))
     rows = docs.select(docs[id_col].alias("doc_id"), body.alias("text"), content_hash(body).alias("digest"))
-    seeds = rows.select("digest", "text").mapInArrow(
-        _seeds(window, seed_words), "digest binary, seeds array<long>, starts array<int>")
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    seeds = rows.mapInArrow(_seeds(window, seed_words),
+                            f"doc_id {id_type}, digest binary, seeds array<long>, starts array<int>")
     texts = saved(seeds.groupBy("digest").agg(F.first("seeds").alias("seeds"), F.first("starts").alias("starts"),
-                                              F.count(F.lit(1)).alias("copies"))
+                                              F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"))
                   .withColumn("text_id", F.monotonically_increasing_id()))
     runs = texts.select("text_id", "copies", "starts", F.posexplode("seeds").alias("at", "seed")).select(
         "text_id", "copies", "seed", F.col("starts")[F.col("at")].alias("start"),
@@ -208,22 +214,23 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, seed_words: int = S
                      .select(F.col("seed").alias("of"), (F.col("times") > frequent).alias("frequent")))
     wanted = (runs.join(sized(repeated), F.col("seed") == F.col("of")).groupBy("text_id")
               .agg(F.collect_list(F.struct("start", "stop", "seed", "frequent")).alias("runs")))
-    wanted = texts.select("text_id", "copies", F.col("digest").alias("of")).join(wanted, "text_id")
+    wanted = texts.select("text_id", "copies", "first_id", F.col("digest").alias("of")).join(wanted, "text_id")
     single = F.col("text_id").isNull()
     marked = saved(rows.join(wanted, F.col("digest") == F.col("of"), "left").select(
-        "doc_id", "text_id", "copies", "runs", word_count("text").alias("n_words"),
+        "doc_id", "text_id", "copies", F.when(F.col("doc_id").eqNullSafe(F.col("first_id")), F.col("runs")).alias("runs"),
+        word_count("text").alias("n_words"),
         F.when(~single, F.col("text")).alias("text"),
         F.when(single, F.sha2(F.trim(normalised("text")), 256)).alias("whole")))
 
     cut, columns = _pieces(window)
-    pieces = (marked.where("text_id IS NOT NULL").groupBy("text_id")
-              .agg(F.first(F.struct("text", "runs", "copies")).alias("t")).select("text_id", "t.*")
+    # One row of each text is enough; where rows repeat their ids too, their pieces are alike.
+    pieces = (marked.where("runs IS NOT NULL").select("text_id", "text", "runs", "copies")
               .mapInArrow(cut, columns).withColumn("piece", F.unhex(F.md5("words"))))
-    different = saved(pieces.groupBy("piece").agg(
-        F.first("route").alias("route"), F.first("words").alias("words"), F.sum("copies").alias("copies")))
-    size = different.agg(F.sum(F.octet_length("words"))).first()[0] or 0
-    # A word takes about eight bytes with the blank after it.
-    shard = F.pmod("route", F.lit(size // (8 * shard_words) + 1)).alias("shard")
+    different = pieces.groupBy("piece").agg(
+        F.first("route").alias("route"), F.first("words").alias("words"), F.sum("copies").alias("copies"))
+    size = marked.agg(F.sum(F.aggregate("runs", F.lit(0).cast("long"), lambda n, run: (
+        n + run.stop - run.start + F.lit(window))))).first()[0] or 0
+    shard = F.pmod("route", F.lit(size // shard_words + 1)).alias("shard")
     found = saved(different.select("piece", "words", "copies", shard).groupBy("shard")
                   .applyInArrow(_match(window, seed_words), "piece binary, begin int, end int"))
     spans = (pieces.select("text_id", "start", "piece").join(found, "piece").groupBy(F.col("text_id").alias("of"))
