@@ -121,53 +121,65 @@ def _seeds(window: int, seed_words: int):
     return seeds_of
 
 
-def _pieces(window: int):
-    schema = pa.schema([("text_id", pa.int64()), ("start", pa.int32()), ("route", pa.int64()), ("words", pa.binary()),
-                        ("copies", pa.int64())])
+def _pieces(texts: DataFrame, window: int, frequent: bool) -> DataFrame:
+    """The words of every run of windows with a frequent seed, or of all other runs.
 
+    ``texts`` has ``text_id``, ``text``, ``copies`` and ``runs``.  Windows with a
+    frequent seed are cut one by one.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             runs, ends = batch["runs"].flatten(), np.cumsum(pc.list_value_length(batch["runs"]).to_numpy()).tolist()
-            seeds, starts, stops, frequent = (runs.field(c).to_pylist() for c in ("seed", "start", "stop", "frequent"))
+            seeds, starts, stops = (runs.field(c).to_pylist() for c in ("seed", "start", "stop"))
             found, sizes, done = [], [], 0
             for text, end in zip(batch["text"].to_pylist(), ends):
                 words, before = text.encode("utf-8", "surrogatepass").split(), len(found)
-                for run in range(done, end):
-                    start, stop = starts[run], stops[run]
-                    if frequent[run]:
+                for seed, start, stop in zip(seeds[done:end], starts[done:end], stops[done:end]):
+                    if frequent:
                         alone = [b" ".join(words[i:i + window]) for i in range(start, stop)]
                         found += [(i, xxhash.xxh64_intdigest(p) >> 1, p) for i, p in enumerate(alone, start)]
                     else:
-                        found.append((start, seeds[run], b" ".join(words[start:stop + window - 1])))
+                        found.append((start, seed, b" ".join(words[start:stop + window - 1])))
                 done = end
                 sizes.append(len(found) - before)
             owner = pa.array(np.repeat(np.arange(len(sizes)), sizes))
             start, route, piece = zip(*found)
-            yield pa.record_batch([batch["text_id"].take(owner), pa.array(start, pa.int32()), pa.array(route),
-                                   pa.array(piece), batch["copies"].take(owner)], schema=schema)
-    return cut, "text_id long, start int, route long, words binary, copies long"
+            yield pa.record_batch({
+                "text_id": batch["text_id"].take(owner), "start": pa.array(start, pa.int32()), "route": pa.array(route),
+                "words": pa.array(piece, pa.binary()), "copies": batch["copies"].take(owner)})
+
+    runs = F.filter("runs", lambda run: run.frequent == frequent)
+    return (texts.select("text_id", "text", "copies", runs.alias("runs")).where(F.size("runs") > 0)
+            .mapInArrow(cut, "text_id long, start int, route long, words binary, copies long"))
 
 
 def _match(window: int, seed_words: int):
     def match(table: pa.Table) -> pa.Table:
-        # A piece that occurs more than once is indexed twice; more copies change nothing.
-        twice = np.flatnonzero(table["copies"].to_numpy() > 1)
-        texts = table["words"].cast(pa.large_string()).combine_chunks()
-        texts = pa.concat_arrays([*texts.chunks, *texts.take(pa.array(twice)).chunks]
-                                 if isinstance(texts, pa.ChunkedArray) else [texts, texts.take(pa.array(twice))])
+        """The repeated parts of all pieces; equal pieces are indexed twice, since more change nothing."""
+        table = table.combine_chunks()
+        pieces = pa.concat_arrays(table["words"].chunks).dictionary_encode()
+        kind = pieces.indices.to_numpy(zero_copy_only=False)
+        times = np.bincount(kind, table["copies"].to_numpy())
+        texts = pieces.dictionary.cast(pa.large_string())
+        texts = pa.concat_arrays([texts, texts.take(pa.array(np.flatnonzero(times > 1)))])
         words = pc.split_pattern(texts, " ")
-        coded = words.flatten().dictionary_encode()
         offsets = words.offsets.to_numpy()
         # Code 0 ends every piece.
-        codes = np.insert(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64) + 1, offsets[1:], 0)
-        ends = offsets[1:] + np.arange(len(texts))
-        begins = offsets[:-1] + np.arange(len(texts))
-        index = FmIndex(codes, 2 * window - seed_words)
-        own = slice(0, table.num_rows)
-        piece, begin, end = repeated_spans(index, codes, begins[own], ends[own], window)
-        found = pa.table({"piece": table["piece"].take(pa.array(piece)),
-                          "begin": pa.array(begin - begins[piece], pa.int32()),
-                          "end": pa.array(end - begins[piece], pa.int32())})
+        codes = np.insert(words.flatten().dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int64) + 1,
+                          offsets[1:], 0)
+        begins, ends = offsets[:-1] + np.arange(len(texts)), offsets[1:] + np.arange(len(texts))
+        own = slice(0, len(times))
+        part, begin, end = repeated_spans(FmIndex(codes, 2 * window - seed_words), codes, begins[own], ends[own], window)
+        # Every piece takes over the parts of its kind.
+        order = np.argsort(part, kind="stable")
+        many = np.bincount(part, minlength=len(times))
+        row = np.repeat(np.arange(len(kind)), many[kind])
+        first = np.cumsum(many) - many
+        at = np.arange(len(row)) - np.repeat(np.cumsum(many[kind]) - many[kind], many[kind])
+        of = order[first[kind[row]] + at]
+        start = table["start"].to_numpy()[row] - begins[part[of]]
+        found = pa.table({"key": table["key"].take(pa.array(row)), "begin": pa.array(start + begin[of], pa.int32()),
+                          "end": pa.array(start + end[of], pa.int32())})
         pa.default_memory_pool().release_unused()
         return found
     return match
@@ -215,35 +227,43 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, seed_words: int = S
     wanted = (runs.join(sized(repeated), F.col("seed") == F.col("of")).groupBy("text_id")
               .agg(F.collect_list(F.struct("start", "stop", "seed", "frequent")).alias("runs")))
     wanted = texts.select("text_id", "copies", "first_id", F.col("digest").alias("of")).join(wanted, "text_id")
-    single = F.col("text_id").isNull()
+    # One row of each text is enough to look at; where rows repeat their ids too, their texts are alike.
+    looked_at = F.col("doc_id").eqNullSafe(F.col("first_id")) & F.col("text_id").isNotNull()
     marked = saved(rows.join(wanted, F.col("digest") == F.col("of"), "left").select(
-        "doc_id", "text_id", "copies", F.when(F.col("doc_id").eqNullSafe(F.col("first_id")), F.col("runs")).alias("runs"),
-        word_count("text").alias("n_words"),
-        F.when(~single, F.col("text")).alias("text"),
-        F.when(single, F.sha2(F.trim(normalised("text")), 256)).alias("whole")))
-
-    cut, columns = _pieces(window)
-    # One row of each text is enough; where rows repeat their ids too, their pieces are alike.
-    pieces = (marked.where("runs IS NOT NULL").select("text_id", "text", "runs", "copies")
-              .mapInArrow(cut, columns).withColumn("piece", F.unhex(F.md5("words"))))
-    different = pieces.groupBy("piece").agg(
-        F.first("route").alias("route"), F.first("words").alias("words"), F.sum("copies").alias("copies"))
-    size = marked.agg(F.sum(F.aggregate("runs", F.lit(0).cast("long"), lambda n, run: (
+        "doc_id", "text_id", "copies", word_count("text").alias("n_words"),
+        F.when(looked_at, F.col("runs")).alias("runs"), F.when(looked_at, F.col("text")).alias("text"),
+        F.when(F.col("text_id").isNull(), F.sha2(F.trim(normalised("text")), 256)).alias("whole")))
+    texts = marked.where("runs IS NOT NULL").select("text_id", "text", "copies", "runs")
+
+    size = texts.agg(F.sum(F.aggregate("runs", F.lit(0).cast("long"), lambda n, run: (
         n + run.stop - run.start + F.lit(window))))).first()[0] or 0
     shard = F.pmod("route", F.lit(size // shard_words + 1)).alias("shard")
-    found = saved(different.select("piece", "words", "copies", shard).groupBy("shard")
-                  .applyInArrow(_match(window, seed_words), "piece binary, begin int, end int"))
-    spans = (pieces.select("text_id", "start", "piece").join(found, "piece").groupBy(F.col("text_id").alias("of"))
-             .agg(F.collect_set(F.struct((F.col("start") + F.col("begin")).alias("begin"),
-                                         (F.col("start") + F.col("end")).alias("end"))).alias("spans")))
+    match = _match(window, seed_words)
+    usual = (_pieces(texts, window, False).select(F.col("text_id").alias("key"), "start", "words", "copies", shard)
+             .groupBy("shard").applyInArrow(match, "key long, begin int, end int"))
+    alone = _pieces(texts, window, True).withColumn("key", F.unhex(F.md5("words")))
+    windows = (alone.groupBy("key").agg(F.first("route").alias("route"), F.first("words").alias("words"),
+                                        F.sum("copies").alias("copies"))
+               .select("key", F.lit(0).alias("start"), "words", "copies", shard)
+               .groupBy("shard").applyInArrow(match, "key binary, begin int, end int"))
+    again = alone.select("text_id", "start", "key").join(windows.select("key"), "key").select(
+        F.col("text_id").alias("key"), F.col("start").alias("begin"), (F.col("start") + window).alias("end"))
+    spans = (usual.unionByName(again).groupBy(F.col("key").alias("of"))
+             .agg(F.collect_set(F.struct("begin", "end")).alias("spans")))
 
     def rest(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        cut = [(None, 0) if t is None else kept_words(t, [] if s is None else [(x["begin"], x["end"]) for x in s])
-               for t, s in zip(texts, spans)]
+        cut = [kept_words(t, [(x["begin"], x["end"]) for x in s]) for t, s in zip(texts, spans)]
         return pd.DataFrame(cut, columns=["kept", "n_removed"])
 
+    none = F.array().cast("array<struct<begin:int,end:int>>")
+    cut = texts.join(spans, F.col("text_id") == F.col("of"), "left").select(
+        "text_id", "text", F.coalesce("spans", none).alias("spans"))
     left = F.pandas_udf(rest, "kept string, n_removed long")("text", "spans")
-    joined = marked.join(spans, F.col("text_id") == F.col("of"), "left").withColumn("left", left)
-    return joined.select("doc_id", "n_words", "left.n_removed",
-                         F.coalesce("spans", F.array().cast("array<struct<begin:int,end:int>>")).alias("spans"),
-                         F.coalesce("whole", F.sha2("left.kept", 256)).alias("kept_sha256"))
+    results = (cut.select(F.col("text_id").alias("of"), "spans", left.alias("left"))
+               .select("of", "spans", "left.n_removed", F.sha2("left.kept", 256).alias("kept"))
+               .dropDuplicates(["of"]))
+    shared = marked.where("text_id IS NOT NULL").select("doc_id", "text_id", "n_words").join(
+        results, F.col("text_id") == F.col("of")).select("doc_id", "n_words", "n_removed", "spans", F.col("kept").alias("kept_sha256"))
+    return marked.where("text_id IS NULL").select(
+        "doc_id", "n_words", F.lit(0).cast("long").alias("n_removed"), none.alias("spans"),
+        F.col("whole").alias("kept_sha256")).unionByName(shared)
