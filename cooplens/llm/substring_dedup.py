@@ -11,9 +11,10 @@ seeds.  Neighbouring windows mostly share their smallest seed and travel as one
 piece of text to the shard of that seed.  A seed that occurs once belongs to no
 repeated window, so its piece stays at home.
 
-Equal pieces are reduced to one before they reach a shard.  Around a very
-frequent seed pieces may all differ, so there every window travels alone, by
-all of its words: the repeated ones become one, and the others are spread.
+Around a very frequent seed equal pieces are reduced to one before they reach
+a shard.  Those that are left may still be many, since they differ in what
+stands around the frequent words.  So they are cut into their windows, which
+travel by all of their words: equal ones become one, and the others are spread.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cooplens.llm.exact_dedup import content_hash, normalised
@@ -122,35 +123,27 @@ def _seeds(window: int, seed_words: int):
 
 
 def _pieces(texts: DataFrame, window: int, frequent: bool) -> DataFrame:
-    """The words of every run of windows with a frequent seed, or of all other runs.
+    """The words of every run of windows whose seed is frequent, or is not.
 
-    ``texts`` has ``text_id``, ``text``, ``copies`` and ``runs``.  Windows with a
-    frequent seed are cut one by one.
+    ``texts`` has ``text_id``, ``text``, ``copies`` and ``runs``.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            runs, ends = batch["runs"].flatten(), np.cumsum(pc.list_value_length(batch["runs"]).to_numpy()).tolist()
-            seeds, starts, stops = (runs.field(c).to_pylist() for c in ("seed", "start", "stop"))
-            found, sizes, done = [], [], 0
-            for text, end in zip(batch["text"].to_pylist(), ends):
-                words, before = text.encode("utf-8", "surrogatepass").split(), len(found)
-                for seed, start, stop in zip(seeds[done:end], starts[done:end], stops[done:end]):
-                    if frequent:
-                        alone = [b" ".join(words[i:i + window]) for i in range(start, stop)]
-                        found += [(i, xxhash.xxh64_intdigest(p) >> 1, p) for i, p in enumerate(alone, start)]
-                    else:
-                        found.append((start, seed, b" ".join(words[start:stop + window - 1])))
+            runs, sizes = batch["runs"].flatten(), pc.list_value_length(batch["runs"]).to_numpy()
+            starts, stops = (runs.field(c).to_pylist() for c in ("start", "stop"))
+            found, done = [], 0
+            for text, end in zip(batch["text"].to_pylist(), np.cumsum(sizes).tolist()):
+                words = text.encode("utf-8", "surrogatepass").split()
+                found += [b" ".join(words[i:j + window - 1]) for i, j in zip(starts[done:end], stops[done:end])]
                 done = end
-                sizes.append(len(found) - before)
             owner = pa.array(np.repeat(np.arange(len(sizes)), sizes))
-            start, route, piece = zip(*found)
             yield pa.record_batch({
-                "text_id": batch["text_id"].take(owner), "start": pa.array(start, pa.int32()), "route": pa.array(route),
-                "words": pa.array(piece, pa.binary()), "copies": batch["copies"].take(owner)})
+                "text_id": batch["text_id"].take(owner), "start": runs.field("start"), "seed": runs.field("seed"),
+                "words": pa.array(found, pa.binary()).cast(pa.string()), "copies": batch["copies"].take(owner)})
 
     runs = F.filter("runs", lambda run: run.frequent == frequent)
     return (texts.select("text_id", "text", "copies", runs.alias("runs")).where(F.size("runs") > 0)
-            .mapInArrow(cut, "text_id long, start int, route long, words binary, copies long"))
+            .mapInArrow(cut, "text_id long, start int, seed long, words string, copies long"))
 
 
 def _match(window: int, seed_words: int):
@@ -185,6 +178,14 @@ def _match(window: int, seed_words: int):
     return match
 
 
+def _joined_windows(starts: Column, window: int) -> Column:
+    """The spans that windows starting at ``starts`` cover, neighbours joined."""
+    whole = F.array_sort(starts)
+    first = F.filter(whole, lambda i: ~F.array_contains(whole, i - 1))
+    last = F.filter(whole, lambda i: ~F.array_contains(whole, i + 1))
+    return F.zip_with(first, last, lambda i, j: F.struct(i.alias("begin"), (j + window).alias("end")))
+
+
 def kept_words(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:
     """The words of a text outside of ``spans``, joined by blanks, and how many are inside."""
     words = text.encode("utf-8", "surrogatepass").split()
@@ -237,17 +238,29 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, seed_words: int = S
 
     size = texts.agg(F.sum(F.aggregate("runs", F.lit(0).cast("long"), lambda n, run: (
         n + run.stop - run.start + F.lit(window))))).first()[0] or 0
-    shard = F.pmod("route", F.lit(size // shard_words + 1)).alias("shard")
+    shard_of = lambda route: F.pmod(route, F.lit(size // shard_words + 1)).alias("shard")
     match = _match(window, seed_words)
-    usual = (_pieces(texts, window, False).select(F.col("text_id").alias("key"), "start", "words", "copies", shard)
+    usual = (_pieces(texts, window, False)
+             .select(F.col("text_id").alias("key"), "start", "words", "copies", shard_of(F.col("seed")))
              .groupBy("shard").applyInArrow(match, "key long, begin int, end int"))
-    alone = _pieces(texts, window, True).withColumn("key", F.unhex(F.md5("words")))
-    windows = (alone.groupBy("key").agg(F.first("route").alias("route"), F.first("words").alias("words"),
-                                        F.sum("copies").alias("copies"))
-               .select("key", F.lit(0).alias("start"), "words", "copies", shard)
-               .groupBy("shard").applyInArrow(match, "key binary, begin int, end int"))
-    again = alone.select("text_id", "start", "key").join(windows.select("key"), "key").select(
-        F.col("text_id").alias("key"), F.col("start").alias("begin"), (F.col("start") + window).alias("end"))
+
+    # Around frequent seeds, equal pieces become one and then equal windows do.
+    reduced = lambda rows: rows.groupBy("key").agg(F.first("words").alias("words"), F.sum("copies").alias("copies"))
+    pieces = _pieces(texts, window, True).withColumn("key", F.unhex(F.md5("words")))
+    cut = F.transform(F.sequence(F.lit(1), F.size("all") - window + 1),
+                      lambda i: F.array_join(F.slice("all", i, F.lit(window)), " "))
+    windows = (reduced(pieces).select("key", "copies", F.split("words", " ").alias("all"))
+               .select(F.col("key").alias("piece"), "copies", F.posexplode(cut).alias("at", "words"))
+               .withColumn("key", F.unhex(F.md5("words"))))
+    alone = (reduced(windows)
+             .select("key", F.lit(0).alias("start"), "words", "copies", shard_of(F.xxhash64("words")))
+             .groupBy("shard").applyInArrow(match, "key binary, begin int, end int"))
+    inside = (windows.select("piece", "at", "key").join(alone.select("key"), "key")
+              .groupBy("piece").agg(F.collect_list("at").alias("found")))
+    again = (pieces.select("text_id", "start", F.col("key").alias("piece")).join(inside, "piece")
+             .select("text_id", "start", F.explode(_joined_windows(F.col("found"), window)).alias("s"))
+             .select(F.col("text_id").alias("key"), (F.col("start") + F.col("s.begin")).alias("begin"),
+                     (F.col("start") + F.col("s.end")).alias("end")))
     spans = (usual.unionByName(again).groupBy(F.col("key").alias("of"))
              .agg(F.collect_set(F.struct("begin", "end")).alias("spans")))
 
