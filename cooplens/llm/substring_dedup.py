@@ -255,9 +255,10 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, seed_words: int = S
     alone = (reduced(windows)
              .select("key", F.lit(0).alias("start"), "words", "copies", shard_of(F.xxhash64("words")))
              .groupBy("shard").applyInArrow(match, "key binary, begin int, end int"))
-    inside = (windows.select("piece", "at", "key").join(alone.select("key"), "key")
-              .groupBy("piece").agg(F.collect_list("at").alias("found")))
-    again = (pieces.select("text_id", "start", F.col("key").alias("piece")).join(inside, "piece")
+    # Saved, so that a piece found in very many texts can be split among tasks.
+    inside = saved(windows.select("piece", "at", "key").join(alone.select("key"), "key")
+                   .groupBy("piece").agg(F.collect_list("at").alias("found")))
+    again = (pieces.select("text_id", "start", F.col("key").alias("piece")).join(sized(inside), "piece")
              .select("text_id", "start", F.explode(_joined_windows(F.col("found"), window)).alias("s"))
              .select(F.col("text_id").alias("key"), (F.col("start") + F.col("s.begin")).alias("begin"),
                      (F.col("start") + F.col("s.end")).alias("end")))
