@@ -25,6 +25,7 @@ from cooplens.plans import outflows as out
 from cooplens.plans import positions as pos
 from cooplens.plans import quality as qa
 from cooplens.plans import restatement as rst
+from cooplens.plans import retention as ret
 from cooplens.plans import runoff as ro
 from cooplens.schemas import CONTROL_TOTALS_DDL, INDICATORS_DDL, source_schema
 from cooplens.session import ensure_checkpoint_dir, scratch_path
@@ -473,6 +474,12 @@ def balance_reconciliation(spark, tables_dir):
                                       read_table(spark, tables_dir, "movements"))
 
 
+def fresh_money_retention(spark, tables_dir, as_of=None):
+    """How long the deposits of savings accounts stay until withdrawn."""
+    return ret.fresh_money_retention(read_table(spark, tables_dir, "movements"), read_table(spark, tables_dir, "accounts"),
+                                     report_date(spark, tables_dir, as_of))
+
+
 def transfers_funded_by_deposits(spark, tables_dir, days=3):
     """Settled transfers with the deposits their account received just before."""
     return pos.transfers_funded_by_deposits(read_table(spark, tables_dir, "transfers"),
