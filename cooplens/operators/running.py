@@ -32,16 +32,18 @@ def with_earlier_blocks(rows: DataFrame, key: str, per_block: Mapping[str, Colum
     """``rows`` joined with what the other blocks of their key before them add up to.
 
     ``per_block`` are aggregates of a block's rows, ``over_blocks`` expressions on
-    those, which are aggregated over the key's earlier (or ``later``) blocks.
+    those, which are aggregated over the key's earlier (or ``later``) blocks, the
+    nearest one last.
     """
-    order = Window.partitionBy(key).orderBy("_bloque")
-    others = (order.rowsBetween(1, Window.unboundedFollowing) if later
-              else order.rowsBetween(Window.unboundedPreceding, -1))
+    order = Window.partitionBy(key).orderBy(F.desc("_bloque") if later else "_bloque")
+    others = order.rowsBetween(Window.unboundedPreceding, -1)
     blocks = rows.groupBy(key, "_bloque").agg(*[c.alias(name) for name, c in per_block.items()])
     return rows.join(blocks.select(key, "_bloque", *[c.over(others).alias(name) for name, c in over_blocks.items()]),
                      [key, "_bloque"])
 
 
-def inside_block(key: str) -> Window:
-    """The rows of a key's block up to the current one."""
-    return Window.partitionBy(key, "_bloque").orderBy("_n").rowsBetween(Window.unboundedPreceding, 0)
+def inside_block(key: str, backwards: bool = False) -> Window:
+    """The rows of a key's block up to the current one; ``backwards``, from the last row
+    back to it.  Either way a running aggregate costs one step a row."""
+    order = F.desc("_n") if backwards else F.col("_n")
+    return Window.partitionBy(key, "_bloque").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)

@@ -98,14 +98,13 @@ def fresh_money_retention(movements: DataFrame, accounts: DataFrame, as_of: dt.d
     rows = in_blocks(taking.select(KEY, "_hasta", "numerocaja", F.when(F.col("_entra") > 0, one).alias("_deposito"),
                                    F.when(F.col("_sale") > 0, one).alias("_retiro")),
                      KEY, ["_hasta", "numerocaja"], block_rows)
-    inside = inside_block(KEY)
-    ahead = inside.rowsBetween(0, Window.unboundedFollowing)
+    ahead = inside_block(KEY, backwards=True)
     rows = rows.withColumns({"_desde": F.lag("_hasta").over(Window.partitionBy(KEY, "_bloque").orderBy("_n")),
-                             "_d": F.first("_deposito", ignorenulls=True).over(ahead),
-                             "_r": F.first("_retiro", ignorenulls=True).over(ahead)})
+                             "_d": F.last("_deposito", ignorenulls=True).over(ahead),
+                             "_r": F.last("_retiro", ignorenulls=True).over(ahead)})
     first = lambda c: F.min_by(c, F.when(F.col(c).isNotNull(), F.col("_n")))
     rows = with_earlier_blocks(rows, KEY, {"_d1": first("_deposito"), "_r1": first("_retiro")},
-                               {"_d2": F.first("_d1", ignorenulls=True), "_r2": F.first("_r1", ignorenulls=True)}, later=True)
+                               {"_d2": F.last("_d1", ignorenulls=True), "_r2": F.last("_r1", ignorenulls=True)}, later=True)
     rows = with_earlier_blocks(rows, KEY, {"_fin": F.max("_hasta")}, {"_desde0": F.max("_fin")})
     begin = F.coalesce("_desde", "_desde0", F.lit(0))
     pieces = rows.select(KEY, F.coalesce("_d", "_d2").alias("d"), F.coalesce("_r", "_r2").alias("r"),
