@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cooplens.functions.rules import LENDING_SINCE
 from cooplens.operators.relational import as_date, latest_snapshot
+from cooplens.plans import dashboard as board
 from cooplens.plans import fresh_money as fm
 from cooplens.plans import ingest as ing
 from cooplens.plans import ledger as led
@@ -581,6 +582,37 @@ def recorded_control_totals(spark, tables_dir, history_path=None):
                                     qa.wide_measures(movements))
 
 
+def update_dashboard(spark, tables_dir, target, history_path, since=LENDING_SINCE) -> None:
+    """Bring the published dashboard up to the latest loan snapshot.
+
+    All snapshots since the last update are taken in, in their order.  Published
+    figures that one of them revises are appended to the history first, and then
+    the changed and new figures replace the published ones.  A rerun adds nothing.
+    """
+    loans, members = (read_table(spark, tables_dir, t) for t in ("loans", "members"))
+    table = VersionedTable(spark, target)
+    published = table.read() if table.current() else None
+    done = None if published is None else published.agg(F.max("FechaActualizacion")).first()[0]
+    if done is not None:
+        loans, members = (t.where(F.col("dw_fechacarga") >= F.lit(done)) for t in (loans, members))
+    changes = board.dashboard_changes(board.dashboards(loans, members, since))
+    if done is not None:
+        changes = changes.where(F.col("FechaActualizacion") > F.lit(done))
+    ensure_checkpoint_dir(spark)
+    changes = changes.checkpoint()
+    append_new_keys(changes.where("Revision").drop("Revision"), history_path, ["FechaActualizacion", *board.KEYS])
+    if not changes.isEmpty():
+        table.write(board.updated_dashboard(published, changes))
+
+
+def management_kpi_revisions(spark, tables_dir, target=None, history_path=None):
+    """Update the dashboard with every snapshot and return the stored revisions."""
+    run = uuid.uuid4().hex[:8]
+    history_path = history_path or scratch_path(spark, f"dashboard_revisions_{run}")
+    update_dashboard(spark, tables_dir, target or scratch_path(spark, f"dashboard_{run}"), history_path)
+    return spark.read.parquet(history_path)
+
+
 def load_indicators(staged, indicator_path) -> None:
     """Classify staged sustainability indicators and append them to the
     indicator table by column name with its declared types."""

@@ -62,7 +62,7 @@ def _month_to_date() -> Window:
             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def _ratio6(num: F.Column, den: F.Column) -> F.Column:
+def ratio6(num: F.Column, den: F.Column) -> F.Column:
     """``num / den`` rounded half up to 6 decimals; NULL when ``den`` is 0."""
     return F.round(F.try_divide(num.cast("decimal(38,10)"), den.cast("decimal(38,10)")), 6) \
         .cast("decimal(38,6)")
@@ -73,8 +73,8 @@ def month_to_date_metrics(daily: DataFrame) -> DataFrame:
     w = _month_to_date()
     return daily.select(
         "Fecha", "MONEDA",
-        _ratio6(F.sum("Monto").over(w), F.sum("Cantidad").over(w)).alias("ticket_ponderado"),
-        _ratio6(F.sum("MontoPorTasa").over(w), F.sum("Monto").over(w)).alias("monto_por_tasa"),
+        ratio6(F.sum("Monto").over(w), F.sum("Cantidad").over(w)).alias("ticket_ponderado"),
+        ratio6(F.sum("MontoPorTasa").over(w), F.sum("Monto").over(w)).alias("monto_por_tasa"),
     )
 
 
@@ -136,7 +136,7 @@ def new_member_share(flagged: DataFrame, as_of: dt.date | str,
                 F.count_if(is_new).alias("_n")))
     share = (F.when(F.col("MONEDA").isNull(), F.lit(None))
              .when(F.col("_total") == 0, F.lit(0))
-             .otherwise(_ratio6(F.col("_nuevo"), F.col("_total"))))
+             .otherwise(ratio6(F.col("_nuevo"), F.col("_total"))))
     return agg.where(F.col("_n") > 0).select(
         "Fecha", "MONEDA", share.cast("decimal(38,6)").alias("desembolsosNuevosSocios"))
 
@@ -164,11 +164,11 @@ def management_kpis(loans: DataFrame, members: DataFrame, as_of: dt.date | str,
     share = (F.when(F.col("_n") == 0, F.lit(None))
              .when(F.col("MONEDA").isNull(), F.lit(None))
              .when(F.col("Monto") == 0, F.lit(0))
-             .otherwise(_ratio6(F.col("_nuevo"), F.col("Monto"))).cast("decimal(38,6)"))
+             .otherwise(ratio6(F.col("_nuevo"), F.col("Monto"))).cast("decimal(38,6)"))
     wide = daily.select(
         "Fecha", "MONEDA",
-        _ratio6(F.sum("Monto").over(w), F.sum("Cantidad").over(w)).alias("ticket_ponderado"),
-        _ratio6(F.sum("MontoPorTasa").over(w), F.sum("Monto").over(w)).alias("monto_por_tasa"),
+        ratio6(F.sum("Monto").over(w), F.sum("Cantidad").over(w)).alias("ticket_ponderado"),
+        ratio6(F.sum("MontoPorTasa").over(w), F.sum("Monto").over(w)).alias("monto_por_tasa"),
         F.lit(0).cast("decimal(38,6)").alias("p"),
         share.alias("desembolsosNuevosSocios"),
         (F.col("_n") > 0).alias("_has_new"))
