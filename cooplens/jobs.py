@@ -28,6 +28,7 @@ from cooplens.plans import quality as qa
 from cooplens.plans import restatement as rst
 from cooplens.plans import retention as ret
 from cooplens.plans import runoff as ro
+from cooplens.plans import split_deposits as split
 from cooplens.schemas import CONTROL_TOTALS_DDL, INDICATORS_DDL, source_schema
 from cooplens.session import ensure_checkpoint_dir, scratch_path
 from cooplens.sources.sinks import (
@@ -487,6 +488,17 @@ def transfers_funded_by_deposits(spark, tables_dir, days=3):
                                             read_table(spark, tables_dir, "movements"), days)
 
 
+def account_balance_as_known(spark, tables_dir):
+    """Balances on which transfers were decided, with and without late loads."""
+    return pos.account_balance_as_known(*(read_table(spark, tables_dir, t) for t in ("transfers", "accounts", "movements")))
+
+
+def split_deposit_patterns(spark, tables_dir, limit=10_000, days=7):
+    """Cash deposits that stay below the reporting limit alone but reach it together."""
+    ensure_checkpoint_dir(spark)
+    return split.split_deposit_patterns(read_table(spark, tables_dir, "movements"), limit, days)
+
+
 def member_position(spark, tables_dir, as_of=None):
     """Deposits, activity, loans and arrears of every member."""
     tables = (read_table(spark, tables_dir, t) for t in ("members", "accounts", "movements", "loan_schedule"))
