@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words kept by an encoder before it forgets the rare ones; a memory bound of about 50 MB.
-MAX_CACHED_WORDS = 250_000
+MAX_CACHED_WORDS = 300_000
 #: Words encoded at a time; the tokenizer's own results take far more room than the ids.
 LEARNED_AT_ONCE = 4096
 #: Stands between words that are encoded together; always one token of its own.
@@ -81,12 +81,20 @@ class WordEncoder:
         ends = used + np.cumsum(counts)
         while known + len(words) >= len(self._ends):
             self._ends = np.concatenate((self._ends, np.zeros_like(self._ends)))
+        while known + len(words) > len(self._again):  # a single batch with more words than are kept
+            self._again = np.concatenate((self._again, np.zeros_like(self._again)))
         while ends[-1] > len(self._ids):
             self._ids = np.concatenate((self._ids, np.empty_like(self._ids)))
         self._ids[used:ends[-1]] = ids
         self._ends[known + 1:known + 1 + len(words)] = ends
         self._place.update(zip(words, range(known, known + len(words))))
 
+    def _places(self, words: list[str]) -> np.ndarray:
+        """Where each word's entry is, or -1; entries that are found are marked as recurring."""
+        place = np.fromiter((self._place.get(w, -1) for w in words), np.int64, len(words))
+        self._again[place[place >= 0]] = True
+        return place
+
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and for each text the position after its last id.
 
@@ -97,11 +105,11 @@ class WordEncoder:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         different = coded.dictionary.to_pylist()
-        if len(self._place) + len(different) > MAX_CACHED_WORDS:
+        place = self._places(different)
+        if len(self._place) + np.count_nonzero(place < 0) > MAX_CACHED_WORDS:
             self._forget_rare()
-        place = np.fromiter((self._place.get(w, -1) for w in different), np.int64, len(different))
+            place = self._places(different)
         new = np.flatnonzero(place < 0)
-        self._again[place[place >= 0]] = True
         place[new] = len(self._place) + np.arange(len(new))
         for i in range(0, len(new), LEARNED_AT_ONCE):
             self._learn([different[w] for w in new[i:i + LEARNED_AT_ONCE]])
