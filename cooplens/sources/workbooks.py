@@ -1,20 +1,18 @@
 """Reading spreadsheet workbooks (``.xlsx``) on the cluster.
 
 Support lists (exclusion keys, dashboard entries) are kept by business
-users as workbooks.  :func:`read_workbooks` loads a whole folder of them
-with Spark's ``binaryFile`` source and parses each file inside an
-executor task (``mapInPandas``), so many workbooks are read in parallel
-and nothing passes through the driver.  A workbook is a zip archive of
-XML parts; the parser reads the workbook's sheet list, the shared-string
-table and the chosen sheet with the standard library only, streaming the
-sheet's rows.
+users as workbooks.  A workbook is a zip archive of XML parts.
+:func:`read_workbooks` loads a folder of them with Spark's ``binaryFile``
+source, a small Python step unzips them, and Spark does the rest: it finds
+the sheet through the parts' relationships, parses rows and cells with
+``from_xml``, and joins the texts that cells share as a table.
 
 Cells come back as text, as a spreadsheet provider in mixed-type mode
 gives them: integral numbers without a decimal part, other numbers as
 written, booleans as ``TRUE``/``FALSE``, error cells and empty cells as
 NULL.  Date cells are stored as numbers in a sheet and come back as their
-serial day number.  The first row of the sheet is the header; its names are matched to
-the requested columns ignoring case and surrounding spaces.
+serial day number.  The first row of the sheet is the header; its names are
+matched to the requested columns ignoring case and surrounding spaces.
 """
 
 from __future__ import annotations
@@ -22,204 +20,118 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterator, Sequence
-from functools import partial
-from xml.etree import ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
-
-#: Rows handed back to Spark per Arrow batch.
-BATCH_ROWS = 10_000
-
-
-def _local(tag: str) -> str:
-    """Element or attribute name without its namespace, so transitional and
-    strict workbooks (which use different namespace URIs) read alike."""
-    return tag.rsplit("}", 1)[-1]
-
-
-def _children(el: ET.Element, name: str) -> list[ET.Element]:
-    return [c for c in el if _local(c.tag) == name]
-
-
-def _child(el: ET.Element, name: str) -> ET.Element | None:
-    found = _children(el, name)
-    return found[0] if found else None
-
-
-def _column_index(ref: str) -> int:
-    """Zero-based column of a cell reference such as ``C12``."""
-    n = 0
-    for ch in ref:
-        if not ch.isalpha():
-            break
-        n = n * 26 + (ord(ch.upper()) - ord("A") + 1)
-    return n - 1
-
-
-def _text_of(item: ET.Element) -> str:
-    """Text of a string item: plain ``t`` or rich-text runs, without phonetic hints."""
-    parts = []
-    for child in item:
-        name = _local(child.tag)
-        if name == "t":
-            parts.append(child.text or "")
-        elif name == "r":
-            t = _child(child, "t")
-            parts.append(t.text or "" if t is not None else "")
-    return "".join(parts)
-
-
-def _relationships(z: zipfile.ZipFile, part: str) -> list[tuple[str, str, str]]:
-    """``(id, type, archive path)`` of the relationships of ``part``."""
-    folder, _, name = part.rpartition("/")
-    rels_path = f"{folder}/_rels/{name}.rels" if folder else f"_rels/{name}.rels"
-    if rels_path not in z.namelist():
-        return []
-    out = []
-    for r in ET.fromstring(z.read(rels_path)):
-        target = r.get("Target", "")
-        path = target.lstrip("/") if target.startswith("/") else (
-            f"{folder}/{target}" if folder else target)
-        out.append((r.get("Id"), r.get("Type", ""), path))
-    return out
-
-
-def _workbook_part(z: zipfile.ZipFile) -> str:
-    for _, kind, path in _relationships(z, ""):
-        if kind.endswith("/officeDocument"):
-            return path
-    return "xl/workbook.xml"
-
-
-def _shared_strings(z: zipfile.ZipFile, book_part: str) -> list[str]:
-    """The shared-string table: the part the workbook's relationships name,
-    else ``sharedStrings.xml`` beside the workbook part, else none."""
-    parts = [p for _, kind, p in _relationships(z, book_part) if kind.endswith("/sharedStrings")]
-    folder = book_part.rpartition("/")[0]
-    parts.append(f"{folder}/sharedStrings.xml" if folder else "sharedStrings.xml")
-    present = [p for p in parts if p in z.namelist()]
-    if not present:
-        return []
-    root = ET.fromstring(z.read(present[0]))
-    return [_text_of(si) for si in _children(root, "si")]
-
-
-def _sheet_part(z: zipfile.ZipFile, book_part: str, sheet: str | None) -> tuple[str, str]:
-    """(sheet name, archive path) of the named sheet, or of the first one."""
-    book = ET.fromstring(z.read(book_part))
-    targets = {rid: path for rid, _, path in _relationships(z, book_part)}
-    sheets = _child(book, "sheets")
-    for s in (sheets if sheets is not None else []):
-        name = s.get("name")
-        if sheet is None or name.strip().lower() == sheet.strip().lower():
-            rid = next((v for k, v in s.attrib.items() if _local(k) == "id"), None)
-            if rid not in targets:
-                raise ValueError(f"sheet {name!r} has no part in the workbook")
-            return name, targets[rid]
-    raise ValueError(f"workbook has no sheet named {sheet!r}")
-
-
-def _number_text(v: str) -> str:
-    try:
-        f = float(v)
-    except ValueError:
-        return v
-    if f.is_integer() and abs(f) < 1e15:
-        return str(int(f))
-    return v
-
-
-def _cell_value(c: ET.Element, shared: list[str]) -> str | None:
-    kind = c.get("t", "n")
-    if kind == "inlineStr":
-        item = _child(c, "is")
-        return _text_of(item) if item is not None else None
-    v = _child(c, "v")
-    if v is None or v.text is None:
-        return None
-    if kind == "s":
-        return shared[int(v.text)]
-    if kind == "b":
-        return "TRUE" if v.text.strip() == "1" else "FALSE"
-    if kind == "e":
-        return None
-    if kind in ("str", "d"):
-        return v.text
-    return _number_text(v.text)
-
-
-def sheet_rows(content: bytes, sheet: str | None = None) -> Iterator[tuple[str, int, list]]:
-    """Yield ``(sheet name, row number, cells)`` for every row of one sheet.
-
-    ``cells`` is a list indexed by column; missing cells are ``None``.
-    Rows are streamed from the sheet part, so a large sheet is never held
-    as one XML tree.
-    """
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        book_part = _workbook_part(z)
-        shared = _shared_strings(z, book_part)
-        name, part = _sheet_part(z, book_part, sheet)
-        with z.open(part) as fp:
-            next_row = 1
-            for _, el in ET.iterparse(fp, events=("end",)):
-                if _local(el.tag) != "row":
-                    continue
-                number = int(el.get("r", next_row))
-                next_row = number + 1
-                cells: list = []
-                pos = 0
-                for c in _children(el, "c"):
-                    ref = c.get("r")
-                    pos = _column_index(ref) if ref else pos
-                    while len(cells) <= pos:
-                        cells.append(None)
-                    cells[pos] = _cell_value(c, shared)
-                    pos += 1
-                el.clear()
-                yield name, number, cells
-
-
-def _rows_of_file(path: str, content: bytes, columns: Sequence[str],
-                  sheet: str | None) -> Iterator[list]:
-    header: dict[int, str] | None = None
-    wanted = {c.strip().lower(): c for c in columns}
-    for name, number, cells in sheet_rows(content, sheet):
-        if header is None:
-            header = {i: wanted[h.strip().lower()] for i, h in enumerate(cells)
-                      if h is not None and h.strip().lower() in wanted}
-            continue
-        if all(v is None for v in cells):
-            continue
-        values = dict.fromkeys(columns)
-        for i, col in header.items():
-            if i < len(cells):
-                values[col] = cells[i]
-        yield [path, name, number, *[values[c] for c in columns]]
-
-
-def _parse(columns: Sequence[str], sheet: str | None,
-           batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    out_cols = ["archivo", "hoja", "fila", *columns]
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            buf: list[list] = []
-            for row in _rows_of_file(path, bytes(content), columns, sheet):
-                buf.append(row)
-                if len(buf) >= BATCH_ROWS:
-                    yield pd.DataFrame(buf, columns=out_cols)
-                    buf = []
-            if buf:
-                yield pd.DataFrame(buf, columns=out_cols)
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Parts use different namespaces for one thing, padding belongs to a text, and
+#: only a missing text is NULL, not one that says "null".
+XML_OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false",
+               "nullValue": "\0", "mode": "FAILFAST"}
 
+TEXT_ITEM = "struct<t:string,r:array<struct<t:string>>>"
+RELATIONSHIPS = "Relationship array<struct<_Id:string,_Type:string,_Target:string>>"
+BOOK = "sheets struct<sheet:array<struct<_name:string,_id:string>>>"
+STRINGS = f"si array<{TEXT_ITEM}>"
+SHEET = ("sheetData struct<row:array<struct<_r:int,"
+         f"c:array<struct<_r:string,_t:string,v:string,is:{TEXT_ITEM}>>>>>")
 
-def workbook_schema(columns: Sequence[str]) -> StructType:
-    """Schema of :func:`read_workbooks`: origin columns, then one text column each."""
-    return StructType([StructField("archivo", StringType(), False),
-                       StructField("hoja", StringType(), False),
-                       StructField("fila", IntegerType(), False),
-                       *[StructField(c, StringType(), True) for c in columns]])
+
+def _unzipped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            with zipfile.ZipFile(io.BytesIO(content)) as z:
+                parts = {name: z.read(name).decode("utf-8-sig") for name in z.namelist()
+                         if name.endswith((".xml", ".rels"))}
+            yield pd.DataFrame({"archivo": [path], "partes": [parts]})
+
+
+def _folder(part: Column) -> Column:
+    return F.regexp_extract(part, "^(.*/)?", 0)
+
+
+def _related(part: Column) -> Column:
+    """The relationships of a part, with the paths of their targets in the archive."""
+    listed = F.concat(_folder(part), F.lit("_rels/"), F.regexp_extract(part, "[^/]*$", 0),
+                      F.lit(".rels"))
+    found = F.from_xml(F.col("partes")[listed], RELATIONSHIPS, XML_OPTIONS)["Relationship"]
+    return F.transform(F.coalesce(found, F.array()), lambda r: F.struct(
+        r["_Id"].alias("id"), r["_Type"].alias("tipo"),
+        F.when(r["_Target"].startswith("/"), F.ltrim(r["_Target"], F.lit("/")))
+        .otherwise(F.concat(_folder(part), r["_Target"])).alias("parte")))
+
+
+def _target(related: str, test) -> Column:
+    return F.get(F.filter(related, test), F.lit(0))["parte"]
+
+
+def _text(item: Column) -> Column:
+    """Text of an item: plain, or in runs of different formats; no phonetic hints."""
+    runs = F.transform(F.coalesce(item["r"], F.array()), lambda r: r["t"])
+    return F.concat(F.coalesce(item["t"], F.lit("")), F.array_join(runs, ""))
+
+
+def _sheet_parts(files: DataFrame, sheet: str | None) -> DataFrame:
+    """The XML of the chosen sheet and of the shared texts of each workbook."""
+    wanted = (lambda s: F.lower(F.trim(s["_name"])) == sheet.strip().lower()) if sheet \
+        else (lambda s: F.lit(True))
+    parts = files.mapInPandas(_unzipped, "archivo string, partes map<string,string>")
+    books = (parts.withColumn("raiz", _related(F.lit("")))
+             .withColumn("libro", F.coalesce(
+                 _target("raiz", lambda r: r["tipo"].endswith("/officeDocument")),
+                 F.lit("xl/workbook.xml")))
+             .withColumn("enlaces", _related(F.col("libro")))
+             .withColumn("hojas", F.from_xml(F.col("partes")[F.col("libro")], BOOK,
+                                             XML_OPTIONS)["sheets"]["sheet"])
+             .withColumn("elegida", F.get(F.filter("hojas", wanted), F.lit(0))))
+    sheet_xml = F.col("partes")[_target("enlaces", lambda r: r["id"] == F.col("elegida")["_id"])]
+    shared = F.coalesce(_target("enlaces", lambda r: r["tipo"].endswith("/sharedStrings")),
+                        F.concat(_folder(F.col("libro")), F.lit("sharedStrings.xml")))
+    missing = F.raise_error(F.concat(F.lit(f"no sheet {sheet or ''} in "), F.col("archivo")))
+    return books.select("archivo", F.col("elegida")["_name"].alias("hoja"),
+                        F.coalesce(sheet_xml, missing).alias("filas"),
+                        F.col("partes")[shared].alias("textos"))
+
+
+def _column_number(ref: Column) -> Column:
+    """Column of a cell reference such as ``C12``, counted from 1."""
+    letters = F.split(F.regexp_extract(F.upper(ref), "^[A-Z]+", 0), "")
+    return F.aggregate(letters, F.lit(0), lambda n, letter: n * 26 + F.ascii(letter) - 64)
+
+
+def sheet_cells(sheets: DataFrame) -> DataFrame:
+    """One row per filled cell: ``archivo``, ``hoja``, whether it is in the
+    ``cabecera``, ``fila``, ``columna`` and ``valor``.
+
+    Rows and cells without a reference stand where they are listed.
+    """
+    rows = F.from_xml("filas", SHEET, XML_OPTIONS)["sheetData"]["row"]
+    cells = (sheets.select("archivo", "hoja", F.posexplode(rows).alias("lugar", "r"))
+             .select("archivo", "hoja", (F.col("lugar") == 0).alias("cabecera"),
+                     F.coalesce(F.col("r")["_r"], F.col("lugar") + 1).alias("fila"),
+                     F.posexplode(F.col("r")["c"]).alias("lugar", "c"))
+             .select("archivo", "hoja", "cabecera", "fila",
+                     F.coalesce(_column_number(F.col("c")["_r"]), F.col("lugar") + 1)
+                     .alias("columna"),
+                     F.coalesce(F.col("c")["_t"], F.lit("n")).alias("tipo"),
+                     F.nullif(F.col("c")["v"], F.lit("")).alias("v"), F.col("c")["is"].alias("is")))
+    texts = (sheets.select("archivo", F.posexplode(
+                 F.from_xml("textos", STRINGS, XML_OPTIONS)["si"]).alias("indice", "si"))
+             .select("archivo", "indice", _text(F.col("si")).alias("texto")))
+    shared = F.when(F.col("tipo") == "s", F.col("v").try_cast("int"))
+    number = F.col("v").try_cast("double")
+    whole = (number == F.floor(number)) & (F.abs(number) < 1e15)
+    value = (F.when(F.col("tipo") == "s", F.col("texto"))
+             .when(F.col("tipo") == "inlineStr", F.when(F.col("is").isNotNull(), _text(F.col("is"))))
+             .when(F.col("tipo") == "b", F.when(F.trim("v") == "1", "TRUE")
+                   .when(F.col("v").isNotNull(), "FALSE"))
+             .when(F.col("tipo").isin("str", "d"), F.col("v"))
+             .when(F.col("tipo") == "n", F.when(whole, number.try_cast("bigint").cast("string"))
+                   .otherwise(F.col("v"))))
+    return (cells.withColumn("indice", shared).join(texts, ["archivo", "indice"], "left")
+            .select("archivo", "hoja", "cabecera", "fila", "columna", value.alias("valor"))
+            .where(F.col("valor").isNotNull()))
 
 
 def read_workbooks(spark: SparkSession, folder: str, columns: Sequence[str],
@@ -229,16 +141,22 @@ def read_workbooks(spark: SparkSession, folder: str, columns: Sequence[str],
     ``archivo``, ``hoja`` and ``fila`` give the file, the sheet name and the
     row number in the sheet, so the load order is known; the requested
     ``columns`` follow as text (NULL where the sheet has no such header or
-    the cell is empty).  Subfolders are searched too.
+    the cell is empty).  Rows without any filled cell are left out.
+    Subfolders are searched too.  A workbook without the sheet is an error.
 
-    Files are packed into tasks by ``spark.sql.files.maxPartitionBytes``,
-    so a task holds at most that much workbook content (a single larger
-    workbook is read whole by one task); rows go back to Spark in batches
-    of :data:`BATCH_ROWS`.
+    A workbook is unzipped and its XML parsed by one task; from there on, its
+    cells are spread over the cluster.
     """
     files = (spark.read.format("binaryFile")
              .option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true")
              .load(folder)
              .select("path", "content"))
-    return files.mapInPandas(partial(_parse, list(columns), sheet), workbook_schema(columns))
+    cells = sheet_cells(_sheet_parts(files, sheet))
+    header = (cells.where("cabecera")
+              .select("archivo", "columna", F.lower(F.trim("valor")).alias("nombre")))
+    return (cells.where(~F.col("cabecera")).join(header, ["archivo", "columna"], "left")
+            .groupBy("archivo", "hoja", "fila")
+            .agg(*[F.max_by(F.when(F.col("nombre") == c.strip().lower(), F.col("valor")),
+                            F.when(F.col("nombre") == c.strip().lower(), F.col("columna"))).alias(c)
+                   for c in columns]))

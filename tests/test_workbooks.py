@@ -8,7 +8,7 @@ import zipfile
 import pytest
 
 from cooplens.plans import ledger
-from cooplens.sources.workbooks import read_workbooks, sheet_rows
+from cooplens.sources.workbooks import read_workbooks
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -64,22 +64,31 @@ def folder(scratch):
     return scratch
 
 
-def test_sheet_rows_decode_every_cell_kind(folder):
-    with open(os.path.join(folder, "b.xlsx"), "rb") as f:
-        rows = list(sheet_rows(f.read(), "hoja1"))
-    assert [(n, r) for _, n, r in rows] == [
-        (1, ["Area", " KEY ", "Descripcion", "Estado", "Otra"]),
-        (2, ["4", "  TAN ", "EXCLUIR", "TRUE", "3.75"]),
-        (3, []),
-        (5, [None, "PLC", None, None]),
+def test_every_cell_kind_is_decoded(spark, folder):
+    rows = read_workbooks(spark, folder, ["Area", "KEY", "Descripcion", "Estado", "Otra"], "hoja1",
+                          "b.xlsx").orderBy("fila").collect()
+    assert [tuple(r)[1:] for r in rows] == [
+        ("Hoja1", 2, "4", "  TAN ", "EXCLUIR", "TRUE", "3.75"),
+        ("Hoja1", 5, None, "PLC", None, None, None),
     ]
-    assert rows[0][0] == "Hoja1"
 
 
-def test_missing_sheet_is_an_error(folder):
-    with open(os.path.join(folder, "b.xlsx"), "rb") as f:
-        with pytest.raises(ValueError):
-            list(sheet_rows(f.read(), "Hoja9"))
+def test_missing_sheet_is_an_error(spark, folder):
+    with pytest.raises(Exception, match="no sheet Hoja9"):
+        read_workbooks(spark, folder, ["Area"], "Hoja9").collect()
+
+
+def test_cells_without_references_and_far_columns(spark, scratch):
+    """Places are counted where a sheet names none; column AB is the 28th."""
+    plain = ('<row><c t="inlineStr"><is><t>Area</t></is></c><c t="inlineStr"><is><t>Key</t></is></c></row>'
+             '<row><c><v>7</v></c><c t="str"><v>null</v></c></row>')
+    far = ('<row r="3"><c r="AB3" t="inlineStr"><is><t>Key</t></is></c></row>'
+           '<row r="9"><c r="B9"><v>1</v></c><c r="AB9"><v>1e3</v></c></row>')
+    write_xlsx(os.path.join(scratch, "a.xlsx"), {"Uno": plain}, [])
+    write_xlsx(os.path.join(scratch, "b.xlsx"), {"Dos": far}, [])
+    write_xlsx(os.path.join(scratch, "c.xlsx"), {"Vacia": ""}, [])
+    rows = read_workbooks(spark, scratch, ["Area", "Key"]).orderBy("archivo").collect()
+    assert [tuple(r)[1:] for r in rows] == [("Uno", 2, "7", "null"), ("Dos", 9, None, "1000")]
 
 
 def test_read_workbooks_maps_headers_and_keeps_origin(spark, folder):
@@ -115,7 +124,7 @@ def test_support_rows_reject_text_in_a_number_column(spark, folder):
         ledger.load_support_rows(sheets).collect()
 
 
-def test_strict_workbook_found_through_package_relationships(scratch):
+def test_strict_workbook_found_through_package_relationships(spark, scratch):
     strict = 'xmlns="http://purl.oclc.org/ooxml/spreadsheetml/main"'
     rel = 'xmlns:r="http://purl.oclc.org/ooxml/officeDocument/relationships"'
     doc = "http://purl.oclc.org/ooxml/officeDocument/relationships"
@@ -133,6 +142,5 @@ def test_strict_workbook_found_through_package_relationships(scratch):
                    '<row r="1"><c r="A1" t="s"><v>0</v></c></row>'
                    '<row r="2"><c r="A2"><v>12</v></c></row></sheetData></worksheet>')
         z.writestr("book/textos.xml", f"<sst {strict}><si><t>Area</t></si></sst>")
-    with open(path, "rb") as f:
-        rows = list(sheet_rows(f.read()))
-    assert rows == [("Hoja1", 1, ["Area"]), ("Hoja1", 2, ["12"])]
+    rows = read_workbooks(spark, scratch, ["Area"]).collect()
+    assert [tuple(r)[1:] for r in rows] == [("Hoja1", 2, "12")]
