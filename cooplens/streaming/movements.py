@@ -19,12 +19,14 @@ double counts rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from cooplens.functions.expressions import first_letter
@@ -183,6 +185,12 @@ def run_upserting(result: DataFrame, table_path: str, checkpoint: str, keys: Seq
 #: Partition column of the fact: the micro-batch that brought the rows.
 BATCH_PARTITION = "_lote"
 
+#: Its value for rows of merged micro-batches, before that of any micro-batch.
+MERGED_BATCH = -1
+
+#: The movement column whose month partitions the fact.
+MONTH_OF = "fechamovimiento"
+
 
 @dataclass
 class DailyReport:
@@ -190,7 +198,8 @@ class DailyReport:
 
     ``totals`` computes them from movements, ``day`` is the movement column
     whose date they are for, and ``keys`` (with the date in ``Fecha``) identify a
-    row of the table at ``path``.
+    row of the table at ``path``.  Totals by accounting date read only the
+    months of the fact that hold the days in question.
     """
 
     totals: Callable[[DataFrame], DataFrame]
@@ -199,18 +208,48 @@ class DailyReport:
     path: str
 
     def refresh(self, fact: DataFrame, new: DataFrame, batch_id: int) -> None:
-        """Compute the days of the ``new`` rows again, from all of the fact."""
-        day = F.to_date(self.day)
-        days = [r[0] for r in new.select(day).distinct().collect()]
+        """Compute the days of the ``new`` rows again, from the fact."""
+        days = [r[0] for r in new.select(F.to_date(self.day)).distinct().collect()
+                if r[0] is not None]
         if days:
-            rows = fact.where(entered_between(min(days), max(days), self.day) & day.isin(days))
+            rows = self.touched(fact, days).select(*source_schema("movements").fieldNames())
             upsert_into(self.path, self.keys, "Fecha")(self.totals(rows), batch_id)
 
+    def touched(self, fact: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+        """The fact's rows of the given days."""
+        if self.day == MONTH_OF:
+            fact = fact.where(F.col(MONTH_PARTITION).isin(sorted({f"{d:%Y-%m}" for d in days})))
+        return fact.where(entered_between(min(days), max(days), self.day)
+                          & F.to_date(self.day).isin(days))
+
+
+def stored_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The fact as stored, with its month and micro-batch."""
+    schema = StructType(source_schema("movements").fields
+                        + [StructField(MONTH_PARTITION, StringType()),
+                           StructField(BATCH_PARTITION, LongType())])
+    return spark.read.schema(schema).parquet(path)
+
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     """The movement fact kept by :func:`run_fact`: one row per till number."""
-    schema = source_schema("movements")
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return stored_fact(spark, path).select(*source_schema("movements").fieldNames())
+
+
+def merge_fact_files(spark: SparkSession, path: str, merged_path: str) -> None:
+    """Copy the fact at ``path`` to ``merged_path`` with few files a month.
+
+    A long stream leaves a folder per month and micro-batch.  The copy has one
+    for all micro-batches of a month but the stream's last.  That one stays
+    apart, since a stopped stream may repeat it.  Run this between two runs of
+    the stream and go on with ``merged_path`` and the same checkpoint.
+    """
+    fact = stored_fact(spark, path)
+    last = fact.agg(F.max(BATCH_PARTITION)).first()[0]
+    batch = F.when(F.col(BATCH_PARTITION) == last, F.col(BATCH_PARTITION)).otherwise(MERGED_BATCH)
+    write_partitions(fact.withColumn(BATCH_PARTITION, batch)
+                     .repartitionByRange(MONTH_PARTITION, BATCH_PARTITION, "numerocaja"),
+                     merged_path, [MONTH_PARTITION, BATCH_PARTITION])
 
 
 def run_fact(stream: DataFrame, path: str, checkpoint: str,
@@ -230,13 +269,13 @@ def run_fact(stream: DataFrame, path: str, checkpoint: str,
 
     def load(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.dropDuplicates(["numerocaja"])
-                .withColumn(MONTH_PARTITION, F.date_format("fechamovimiento", "yyyy-MM"))
+                .withColumn(MONTH_PARTITION, F.date_format(MONTH_OF, "yyyy-MM"))
                 .withColumn(BATCH_PARTITION, F.lit(batch_id))).persist()
         try:
             months = [r[0] for r in rows.select(MONTH_PARTITION).distinct().collect()]
             new = rows
             try:
-                known = batch.sparkSession.read.parquet(path)
+                known = stored_fact(batch.sparkSession, path)
             except AnalysisException:
                 known = None
             if known is not None:
@@ -248,7 +287,7 @@ def run_fact(stream: DataFrame, path: str, checkpoint: str,
             rows.unpersist()
         write_partitions(new, path, [MONTH_PARTITION, BATCH_PARTITION])
         for report in reports:
-            report.refresh(read_fact(spark, path), new, batch_id)
+            report.refresh(stored_fact(spark, path), new, batch_id)
 
     return (stream.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(load).trigger(availableNow=True).start())

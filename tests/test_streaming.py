@@ -135,3 +135,34 @@ def test_hourly_windows_follow_the_entry_time_in_any_session_zone(spark, scratch
         spark.conf.set("spark.sql.session.timeZone", keep)
     expected = [(dt.datetime(2024, 3, 1, 23, 0), 1), (dt.datetime(2024, 3, 2, 0, 0), 2)]
     assert out["UTC"] == out["Asia/Kolkata"] == out["America/Lima"] == expected
+
+
+def test_reports_by_accounting_date_read_only_their_months(spark, scratch):
+    fact = os.path.join(scratch, "fact")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    days = [dt.datetime(2024, month, 5, 10) for month in (1, 2, 3)]
+    _land(spark, landing, "a", [movement(i, day) for i, day in enumerate(days)], 100)
+    sm.run_fact(sm.read_movement_stream(spark, landing), fact, fact + "-progress").awaitTermination()
+    report = sm.DailyReport(sm.load_monitor, "fechamovimiento", ["Fecha"], "")
+    rows = report.touched(sm.stored_fact(spark, fact), [days[1].date()])
+    assert [r.numerocaja for r in rows.collect()] == [1]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "_mes" in plan.split("PartitionFilters:")[1].split("PushedFilters:")[0]
+
+
+def test_stream_goes_on_with_merged_fact_files(spark, scratch):
+    landing, fact = os.path.join(scratch, "landing"), os.path.join(scratch, "fact")
+    os.makedirs(landing)
+    day = dt.datetime(2024, 1, 2, 10)
+    for i in range(4):
+        _land(spark, landing, f"{i}", [movement(i, day), movement(i + 1, day)], 100 - i)
+    sm.run_fact(sm.read_movement_stream(spark, landing, 1), fact, fact + "-progress").awaitTermination()
+    merged = os.path.join(scratch, "merged")
+    sm.merge_fact_files(spark, fact, merged)
+    assert sorted(sm.read_fact(spark, merged).collect()) == sorted(sm.read_fact(spark, fact).collect())
+    folders = lambda path: [f for f in os.listdir(os.path.join(path, "_mes=2024-01")) if "_lote" in f]
+    assert len(folders(fact)) == 4 and len(folders(merged)) == 2
+    _land(spark, landing, "late", [movement(0, day), movement(4, day), movement(9, day)], 10)
+    sm.run_fact(sm.read_movement_stream(spark, landing, 1), merged, fact + "-progress").awaitTermination()
+    assert sorted(r.numerocaja for r in sm.read_fact(spark, merged).collect()) == [0, 1, 2, 3, 4, 9]
