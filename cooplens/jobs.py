@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cooplens.functions.rules import LENDING_SINCE
 from cooplens.operators.relational import as_date, latest_snapshot
 from cooplens.plans import dashboard as board
+from cooplens.plans import drift
 from cooplens.plans import fresh_money as fm
 from cooplens.plans import ingest as ing
 from cooplens.plans import ledger as led
@@ -581,6 +582,22 @@ def record_control_totals(spark, tables_dir, history_path, tables=None, run=None
                    ["TableName", "Fecha", "ColumnsName"], "Valor", "Corrida")
 
 
+#: Money and rate columns whose distributions are watched.
+DRIFT_COLUMNS = {"movements": ["importe1"], "accounts": ["saldoimporte1"],
+                 "loans": ["montodesembolso", "tasaadicional"]}
+
+
+def profile_drift(spark, tables_dir, history_path=None):
+    """How far each load's amounts and rates differ from those of the load before.
+
+    Loads that the history at ``history_path`` has no summary of are added to it."""
+    history_path = history_path or scratch_path(spark, f"load_profiles_{uuid.uuid4().hex[:8]}")
+    drift.record_summaries(spark, {
+        table: (read_table(spark, tables_dir, table), columns)
+        for table, columns in DRIFT_COLUMNS.items()}, history_path)
+    return drift.drift(spark.read.parquet(history_path))
+
+
 def recorded_control_totals(spark, tables_dir, history_path=None):
     """Record the movement totals of every load, each load date being a run, and
     return the stored history wide.  Totals already recorded are left alone."""
