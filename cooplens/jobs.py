@@ -21,6 +21,7 @@ from cooplens.plans import drift
 from cooplens.plans import fresh_money as fm
 from cooplens.plans import ingest as ing
 from cooplens.plans import ledger as led
+from cooplens.plans import keys
 from cooplens.plans import lending as lend
 from cooplens.plans import members as mem
 from cooplens.plans import outflows as out
@@ -582,6 +583,15 @@ def record_control_totals(spark, tables_dir, history_path, tables=None, run=None
                    ["TableName", "Fecha", "ColumnsName"], "Valor", "Corrida")
 
 
+def candidate_keys(spark, tables_dir, tables=("movements", "accounts", "persons", "members", "loans"),
+                   largest=3):
+    """The minimal sets of at most ``largest`` columns that identify a row of each table."""
+    ensure_checkpoint_dir(spark)
+    found = [(table, ", ".join(key), len(key)) for table in tables
+             for key in keys.candidate_keys(read_table(spark, tables_dir, table), largest)]
+    return spark.createDataFrame(found, "TableName string, Clave string, Columnas int")
+
+
 #: Money and rate columns whose distributions are watched.
 DRIFT_COLUMNS = {"movements": ["importe1"], "accounts": ["saldoimporte1"],
                  "loans": ["montodesembolso", "tasaadicional"]}
