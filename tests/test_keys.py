@@ -6,6 +6,7 @@ import random
 from itertools import combinations
 
 import pytest
+from cooplens.plans import keys as search
 from cooplens.plans.keys import candidate_keys
 
 
@@ -34,3 +35,16 @@ def test_null_in_different_columns_tells_rows_apart(spark):
     df = spark.createDataFrame([(None, 1), (1, None), (1, 1), (None, None)], "a int, b int")
     assert candidate_keys(df) == [("a", "b")]
     assert candidate_keys(df.limit(0)) == [("a",), ("b",)]
+
+
+def test_sets_with_a_nearly_unique_column_are_checked_on_few_rows(spark, monkeypatch):
+    chance = random.Random(5)
+    rows = [(n if n > 5 else n // 2, chance.randrange(60), chance.randrange(60), n % 2, n % 3)
+            for n in range(400)]
+    df = spark.createDataFrame(rows + rows[:9], "a int, b int, c int, d int, e int")
+    checked = []
+    hashed = search.hashed
+    monkeypatch.setattr(search, "PART_ROWS", 100)
+    monkeypatch.setattr(search, "hashed", lambda some: checked.append(some.distinct().count()) or hashed(some))
+    assert candidate_keys(df) == plain_keys(rows, df.columns, 3)
+    assert 6 in checked and max(checked) < len(rows)
