@@ -202,12 +202,14 @@ def load_completeness(fact: DataFrame, date_col: str, as_of: dt.date | str,
 def repeated_rows_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, distinct rows and repeats of each table (NULLs compare equal).
 
-    One aggregation per table: group on every column (map-side combined)
-    and then count groups and sum their sizes.
+    One aggregation per table: group on every column and then count groups and sum
+    their sizes.  Rows are shuffled before they are grouped: they seldom repeat, so
+    combining them first would only hold all rows of a task in memory.
     """
     parts = []
     for name, df in tables.items():
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        groups = (df.repartition(*df.columns).groupBy(*df.columns)
+                  .agg(F.count(F.lit(1)).alias("_n")))
         parts.append(groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("Filas"),
                                 F.count(F.lit(1)).alias("Distintas"))
                      .select(F.lit(name).alias("TableName"), "Filas", "Distintas",
