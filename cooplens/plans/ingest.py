@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cooplens.operators.relational import distinct_rows
 from cooplens.schemas import SOURCE_DDL, source_schema
 from cooplens.sources.sinks import LoadedTable, write_partitions
 
@@ -54,13 +55,13 @@ def _invalid() -> F.Column:
 
 def valid_movements(raw: DataFrame) -> DataFrame:
     """Valid delivered rows with exact repeats removed, columns unchanged."""
-    return raw.where(~_invalid()).distinct()
+    return distinct_rows(raw.where(~_invalid()))
 
 
 def movement_quarantine(raw: DataFrame) -> DataFrame:
     """Distinct delivered rows that break a rule, with the first rule broken."""
-    return (raw.distinct().withColumn("Motivo", _first_broken_rule())
-            .where(F.col("Motivo").isNotNull())
+    return (raw.withColumn("Motivo", _first_broken_rule())
+            .where(F.col("Motivo").isNotNull()).distinct()
             .select("numerocaja", "numerocuenta", "dw_fechacarga", "Motivo"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cooplens.plans import quality
+from cooplens.plans import ingest, quality
 from cooplens.schemas import source_schema
 
 
@@ -30,3 +30,10 @@ def test_repeated_rows_are_counted_after_a_shuffle(movements):
     assert audit.collect()[0][1:] == (43, 40, 3)
     assert "Exchange" in audit._jdf.queryExecution().sparkPlan().toString()
     assert "Aggregate" not in before_shuffles(audit)
+
+
+def test_valid_movements_are_compared_after_a_shuffle(movements):
+    valid = ingest.valid_movements(movements)
+    assert valid.count() == 40
+    assert "Exchange" in valid._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in before_shuffles(valid)
