@@ -252,6 +252,12 @@ def merge_fact_files(spark: SparkSession, path: str, merged_path: str) -> None:
                      merged_path, [MONTH_PARTITION, BATCH_PARTITION])
 
 
+def delivered_once(batch: DataFrame) -> DataFrame:
+    """One row per till number.  Few repeat, so rows are shuffled before they are
+    sorted: sorting all rows of the files first would only take memory."""
+    return batch.repartition("numerocaja").dropDuplicates(["numerocaja"])
+
+
 def run_fact(stream: DataFrame, path: str, checkpoint: str,
              reports: Sequence[DailyReport] = ()) -> StreamingQuery:
     """Append each movement of the stream once to the fact at ``path``, over the
@@ -268,7 +274,7 @@ def run_fact(stream: DataFrame, path: str, checkpoint: str,
     ensure_checkpoint_dir(spark)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.dropDuplicates(["numerocaja"])
+        rows = (delivered_once(batch)
                 .withColumn(MONTH_PARTITION, F.date_format(MONTH_OF, "yyyy-MM"))
                 .withColumn(BATCH_PARTITION, F.lit(batch_id))).persist()
         try:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cooplens.plans import ingest, quality
 from cooplens.schemas import source_schema
+from cooplens.streaming.movements import delivered_once
 
 
 @pytest.fixture
@@ -37,3 +38,10 @@ def test_valid_movements_are_compared_after_a_shuffle(movements):
     assert valid.count() == 40
     assert "Exchange" in valid._jdf.queryExecution().sparkPlan().toString()
     assert "Aggregate" not in before_shuffles(valid)
+
+
+def test_deliveries_are_compared_after_a_shuffle(movements):
+    once = delivered_once(movements)
+    assert once.count() == 40
+    assert "Exchange" in once._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in before_shuffles(once)
